@@ -43,8 +43,8 @@ def parse_amount(c: Column) -> Column:
 def parse_date(c: Column) -> Column:
     """Date text in day/month/year, else ISO year-month-day; whole value, else NULL."""
     t = strip_py(c)
-    dmy = F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(t, F.lit("d/M/yyyy")))
-    ymd = F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(t, F.lit("yyyy-M-d")))
+    dmy = F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(t, "d/M/yyyy"))
+    ymd = F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(t, "yyyy-M-d"))
     return F.coalesce(dmy, ymd)
 
 

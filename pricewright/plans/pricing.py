@@ -13,6 +13,8 @@ it needs, and its aggregation buffer holds at most nine distinct scores.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,14 @@ from pricewright.functions import grading, years
 from pricewright.operators.eligibility import eligible, fill_unknown, priced
 from pricewright.operators.lookups import enrich_color, lookup_year_code
 from pricewright.operators.stats import exact_median, median_scalar, value_counts
-from pricewright.schemas import MART_COLUMNS, MART_SCHEMA
+from pricewright.schemas import MART_COLUMNS
 from pricewright.session import lake_root
 from pricewright.sources.publish import publish
 from pricewright.sources.tables import read_table
 
+# The mart written independently in DuckDB SQL over the raw tables.
+PRICING_MART_SQL = (Path(__file__).parent / "pricing_mart.sql").read_text(encoding="utf-8")
+
 
 def with_generic_year(df: DataFrame, codes: DataFrame, year_col: str = "product_year",
                       stamp_col: str = "year_stamp_holo_dc") -> DataFrame:
@@ -39,8 +44,16 @@ def with_generic_year(df: DataFrame, codes: DataFrame, year_col: str = "product_
 def build_pricing_mart(contracts: DataFrame, colors: DataFrame, codes: DataFrame,
                        parse: str = "four_digit",
                        default_median: float = grading.DEFAULT_MEDIAN_SCORE) -> DataFrame:
-    """The 19-column gold pricing mart (unsorted; publishing sorts by form_id)."""
-    staged = (contracts.transform(eligible)
+    """The 19-column gold pricing mart of source contracts (unsorted; publishing
+    sorts by form_id)."""
+    return mart_from_bronze(contracts.transform(eligible), colors, codes, parse, default_median)
+
+
+def mart_from_bronze(bronze: DataFrame, colors: DataFrame, codes: DataFrame,
+                     parse: str = "four_digit",
+                     default_median: float = grading.DEFAULT_MEDIAN_SCORE) -> DataFrame:
+    """The mart of already eligible rows (bronze columns)."""
+    staged = (bronze
               .withColumn("condition", grading.keyword_grade(F.col("condition")))
               .withColumn("estimate_amount", F.coalesce(F.col("actual_price"), F.col("estimate_amount"))))
     colored = enrich_color(staged, colors)

@@ -47,3 +47,30 @@ def lake_root(spark: SparkSession) -> str:
 def new_version() -> str:
     """A sortable, unique version id (milliseconds, then a random suffix)."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+class RunLocked(RuntimeError):
+    """Another run holds the lock."""
+
+
+class run_lock:
+    """Exclusive lock for one job, as a marker file created atomically on the
+    shared file system (Hadoop ``createNewFile``). Only the run that created
+    the marker removes it."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_locks/{name}.lock")
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._held = False
+
+    def __enter__(self) -> "run_lock":
+        if not self._fs.createNewFile(self._path):
+            raise RunLocked(f"{self._path.toString()} is held by another run")
+        self._held = True
+        return self
+
+    def __exit__(self, *exc) -> None:
+        if self._held:
+            self._fs.delete(self._path, False)
+            self._held = False
