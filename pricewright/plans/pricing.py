@@ -41,6 +41,10 @@ def with_generic_year(df: DataFrame, codes: DataFrame, year_col: str = "product_
             .drop("_mapped_year"))
 
 
+# Mart columns fixed before scoring: everything except the score and its segment.
+PRE_SCORE_COLUMNS = MART_COLUMNS[:17]
+
+
 def build_pricing_mart(contracts: DataFrame, colors: DataFrame, codes: DataFrame,
                        parse: str = "four_digit",
                        default_median: float = grading.DEFAULT_MEDIAN_SCORE) -> DataFrame:
@@ -53,6 +57,18 @@ def mart_from_bronze(bronze: DataFrame, colors: DataFrame, codes: DataFrame,
                      parse: str = "four_digit",
                      default_median: float = grading.DEFAULT_MEDIAN_SCORE) -> DataFrame:
     """The mart of already eligible rows (bronze columns)."""
+    pre = unscored(bronze, colors, codes, parse)
+    return scored(pre, median_scalar(pre, "_score", default_median))
+
+
+def mart_before_scores(contracts: DataFrame, colors: DataFrame, codes: DataFrame,
+                       parse: str = "four_digit") -> DataFrame:
+    """Mart rows of source contracts before imputation: the first 17 mart columns
+    and the graded score ``_score`` (NULL when the grade has none)."""
+    return unscored(contracts.transform(eligible), colors, codes, parse)
+
+
+def unscored(bronze: DataFrame, colors: DataFrame, codes: DataFrame, parse: str = "four_digit") -> DataFrame:
     staged = (bronze
               .withColumn("condition", grading.keyword_grade(F.col("condition")))
               .withColumn("estimate_amount", F.coalesce(F.col("actual_price"), F.col("estimate_amount"))))
@@ -65,16 +81,15 @@ def mart_from_bronze(bronze: DataFrame, colors: DataFrame, codes: DataFrame,
                 .transform(lambda d: priced(d, "estimate_amount", "positive"))
                 .transform(lambda d: fill_unknown(d, ["product_year", "year_letter"]))
                 .withColumn("product_year_segment", years.year_segment(F.col("product_year"), parse))
-                .withColumn("_score", grading.grade_score(F.col("condition"))))
-    median = median_scalar(featured, "_score", default_median)
+                .withColumn("transaction_date", F.to_date(F.col("transaction_date"))))
+    return featured.select(*PRE_SCORE_COLUMNS, grading.grade_score(F.col("condition")).alias("_score"))
+
+
+def scored(pre: DataFrame, median) -> DataFrame:
+    """Final mart columns: the graded score, else ``median``, and its segment."""
     score = F.coalesce(F.col("_score"), median)
-    return featured.select(
-        F.col("contract_num"),
-        F.to_date(F.col("transaction_date")).alias("transaction_date"),
-        *[F.col(c) for c in MART_COLUMNS[2:17]],
-        score.alias("condition_score"),
-        grading.condition_segment(score).alias("condition_segment"),
-    )
+    return pre.select(*PRE_SCORE_COLUMNS, score.alias("condition_score"),
+                      grading.condition_segment(score).alias("condition_segment"))
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
