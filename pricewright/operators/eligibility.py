@@ -67,3 +67,12 @@ def priced(df: DataFrame, column: str = "estimate_amount", mode: str = "positive
 def fill_unknown(df: DataFrame, columns: Sequence[str], value: str = "Unknown") -> DataFrame:
     """Replace NULL in the given string columns by ``value``."""
     return df.fillna(value, subset=list(columns))
+
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``parallelism`` tasks (default: the cluster's
+    default parallelism) when it arrives in fewer partitions, so CPU-heavy
+    parsing of a few large rows uses every core. A no-op for inputs that are
+    already split at least that finely."""
+    n = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

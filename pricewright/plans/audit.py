@@ -60,7 +60,7 @@ def year_rule_disagreement(spark: SparkSession, root: str, brand: str = years.SH
     year_map = document_map(read_table(spark, root, "mapping_documents"), YEAR_CODE_DOC, "int")
     s = F.col("year_stamp_holo_dc")
     generic = with_generic_year(stamps.withColumn("product_year", F.lit(None).cast("string")), codes)
-    final, _ = years.finalize_year(F.col("product_year_resolved"), s)
+    final = F.col("product_year_final")
     audit_year = years.audit_year_mapping(s, years.audit_label(s))
     out = generic.select(
         "year_stamp_holo_dc", final.alias("generic_year"),

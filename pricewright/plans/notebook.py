@@ -74,9 +74,8 @@ def build_brand_rules_mart(silver: DataFrame, docs: DataFrame,
              .transform(lambda d: priced(d, "estimate_amount", "nonzero"))
              .withColumn("_score", grading.grade_score(F.col("condition"))))
     score = F.coalesce(F.col("_score"), median_scalar(dated, "_score", None))
-    return dated.select(*[c for c in BRAND_RULES_COLUMNS[:15]],
-                        score.alias("condition_score"),
-                        grading.condition_segment(score).alias("condition_segment"))
+    return (dated.select(*BRAND_RULES_COLUMNS[:15], score.alias("condition_score"))
+            .withColumn("condition_segment", grading.condition_segment(F.col("condition_score"))))
 
 
 def _active_loans(spark: SparkSession, root: str) -> DataFrame:

@@ -31,14 +31,28 @@ from pricewright.sources.tables import read_table
 PRICING_MART_SQL = (Path(__file__).parent / "pricing_mart.sql").read_text(encoding="utf-8")
 
 
+def with_stamp_parts(df: DataFrame, stamp_col: str = "year_stamp_holo_dc") -> DataFrame:
+    """Add the cleaned stamp ``_s``, its embedded year ``_explicit``, first letter
+    ``_letter`` and shape class ``_shape``, each computed once per row."""
+    s = years.stamp_clean(F.col(stamp_col))
+    return (df.withColumn("_s", s)
+            .withColumn("_explicit", years.stamp_explicit_year(F.col("_s")))
+            .withColumn("_letter", years.stamp_letter(F.col("_s")))
+            .withColumn("_shape", years.stamp_shape_of(F.col("_s"), F.col("_letter"))))
+
+
 def with_generic_year(df: DataFrame, codes: DataFrame, year_col: str = "product_year",
                       stamp_col: str = "year_stamp_holo_dc") -> DataFrame:
-    """Add ``product_year_resolved`` by the generic rules, using the year-code table."""
-    s = years.stamp_clean(F.col(stamp_col))
-    joined = lookup_year_code(df, codes, years.stamp_shape(s), years.stamp_letter(s), out="_mapped_year")
-    return (joined.withColumn("product_year_resolved",
-                              years.generic_year(F.col(year_col), F.col(stamp_col), F.col("_mapped_year")))
-            .drop("_mapped_year"))
+    """Add ``product_year_resolved`` by the generic rules, using the year-code table,
+    and ``product_year_final`` / ``year_letter_final`` by the final fallback rules."""
+    parts = with_stamp_parts(df, stamp_col).withColumn("_stated", F.nullif(F.trim(F.col(year_col)), F.lit("")))
+    joined = lookup_year_code(parts, codes, F.col("_shape"), F.col("_letter"), out="_mapped_year")
+    resolved = joined.withColumn("product_year_resolved", years.generic_year_of(
+        F.col("_stated"), F.col("_s"), F.col("_explicit"), F.col("_letter"), F.col("_mapped_year")))
+    year, letter = years.finalize_year_of(F.nullif(F.trim(F.col("product_year_resolved")), F.lit("")),
+                                          F.col("_s"), F.col("_explicit"))
+    return (resolved.withColumn("product_year_final", year).withColumn("year_letter_final", letter)
+            .drop("_s", "_explicit", "_letter", "_shape", "_stated", "_mapped_year"))
 
 
 # Mart columns fixed before scoring: everything except the score and its segment.
@@ -74,10 +88,9 @@ def unscored(bronze: DataFrame, colors: DataFrame, codes: DataFrame, parse: str
               .withColumn("estimate_amount", F.coalesce(F.col("actual_price"), F.col("estimate_amount"))))
     colored = enrich_color(staged, colors)
     resolved = with_generic_year(colored, codes)
-    final_year, final_letter = years.finalize_year(F.col("product_year_resolved"), F.col("year_stamp_holo_dc"))
     featured = (resolved
-                .withColumn("product_year", final_year)
-                .withColumn("year_letter", final_letter)
+                .withColumn("product_year", F.col("product_year_final"))
+                .withColumn("year_letter", F.col("year_letter_final"))
                 .transform(lambda d: priced(d, "estimate_amount", "positive"))
                 .transform(lambda d: fill_unknown(d, ["product_year", "year_letter"]))
                 .withColumn("product_year_segment", years.year_segment(F.col("product_year"), parse))
@@ -87,9 +100,8 @@ def unscored(bronze: DataFrame, colors: DataFrame, codes: DataFrame, parse: str
 
 def scored(pre: DataFrame, median) -> DataFrame:
     """Final mart columns: the graded score, else ``median``, and its segment."""
-    score = F.coalesce(F.col("_score"), median)
-    return pre.select(*PRE_SCORE_COLUMNS, score.alias("condition_score"),
-                      grading.condition_segment(score).alias("condition_segment"))
+    with_score = pre.select(*PRE_SCORE_COLUMNS, F.coalesce(F.col("_score"), median).alias("condition_score"))
+    return with_score.withColumn("condition_segment", grading.condition_segment(F.col("condition_score")))
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -104,9 +116,12 @@ def mart(spark: SparkSession, root: str) -> DataFrame:
 
 def pricing_mart(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Build the mart and publish it as ``gold.contract_pricing`` in form_id order,
-    replacing the previous version as a whole; returns the published table."""
-    df = mart(spark, root)
-    return publish(spark, df, lake or lake_root(spark), "gold", "contract_pricing",
+    replacing the previous version as a whole; returns the published table.
+
+    The median subquery reads only the columns it needs, so it costs less than
+    a pass over the whole mart.
+    """
+    return publish(spark, mart(spark, root), lake or lake_root(spark), "gold", "contract_pricing",
                    sort_within=["form_id"])
 
 
@@ -215,8 +230,8 @@ def resolve_year_generic(spark: SparkSession, root: str) -> DataFrame:
     c = read_table(spark, root, "contract_records").select("form_id", "year_stamp_holo_dc", "product_year")
     codes = read_table(spark, root, "year_codes")
     r = with_generic_year(c, codes)
-    year, letter = years.finalize_year(F.col("product_year_resolved"), F.col("year_stamp_holo_dc"))
+    year = F.col("product_year_final")
     return r.select("form_id", "year_stamp_holo_dc", F.col("product_year").alias("product_year_in"),
-                    year.alias("product_year"), letter.alias("year_letter"),
+                    year.alias("product_year"), F.col("year_letter_final").alias("year_letter"),
                     years.year_segment(year, "four_digit").alias("product_year_segment"),
                     years.year_segment(year, "any_int").alias("product_year_segment_any_int"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.operators.eligibility import spread
+
 # The envelope, down to the rows array. Elements are kept as raw JSON text
 # first, so that one element that is not an object cannot void the others.
 ENVELOPE_SCHEMA = "struct<query_result:struct<data:struct<rows:array<string>>>>"
@@ -33,8 +35,11 @@ def with_rows(responses: DataFrame) -> DataFrame:
 
 def feed_elements(responses: DataFrame) -> DataFrame:
     """One row per report element of every usable response, in arrival order:
-    response columns, ``position`` (0-based index in the array) and ``fields``."""
-    parsed = with_rows(responses).filter(F.col("reason").isNull())
+    response columns, ``position`` (0-based index in the array) and ``fields``.
+
+    Bodies are spread over all cores first when they arrive in few partitions.
+    """
+    parsed = with_rows(spread(responses)).filter(F.col("reason").isNull())
     return parsed.select(*RESPONSE_COLUMNS, F.posexplode("rows").alias("position", "fields"))
 
 
