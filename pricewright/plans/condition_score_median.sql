@@ -1,0 +1,10 @@
+-- Exact median keyword-grade score of eligible contracts.
+WITH graded AS (
+    SELECT {keyword_grade} AS grade
+    FROM contract_records
+    WHERE status = 1 AND actualprice_status = 1 AND actual_price > 0
+), scored AS (
+    SELECT {grade_score} AS score FROM graded
+)
+SELECT count(score) AS scored_rows, coalesce(quantile_cont(score, 0.5), 92.0) AS median
+FROM scored

@@ -169,18 +169,19 @@ def feed_daily_counts(spark: SparkSession, root: str) -> DataFrame:
                                           F.sum("approved_amount").alias("total_amount"))
 
 
-FEED_TARGET_CHECKS = [
-    Check.unique(KEY), Check.not_null(KEY), Check.not_null("transfer_date"), Check.not_null("approved_amount"),
-    Check.expression("approved_amount",
-                     F.when(F.isnan("approved_amount"), F.lit(False)).otherwise(F.col("approved_amount") > 0)),
-]
+def feed_target_check_list() -> list[Check]:
+    """Key unique and present, dates and amounts present, amounts positive (NaN fails)."""
+    amount = F.col("approved_amount")
+    return [Check.unique(KEY), Check.not_null(KEY), Check.not_null("transfer_date"),
+            Check.not_null("approved_amount"),
+            Check.expression("approved_amount", F.when(F.isnan(amount), F.lit(False)).otherwise(amount > 0))]
 
 
 def feed_target_checks(spark: SparkSession, root: str) -> DataFrame:
     """Post-upsert checks on the feed target; reports without stopping."""
     responses, target = _inputs(spark, root)
     m = merged(target, dedupe_batch(mapped_batch(responses)), dt.datetime.now(dt.timezone.utc))
-    return run_checks(m, FEED_TARGET_CHECKS)
+    return run_checks(m, feed_target_check_list())
 
 
 MAPPED_KEYS = [k for k, _ in FEED_KEY_MAP]

@@ -1,0 +1,2 @@
+-- Keyword grade of every contract.
+SELECT contract_num, form_id, condition, {keyword_grade} AS grade FROM contract_records

@@ -1,0 +1,2 @@
+-- Pattern grade of every loan.
+SELECT form_id, brand, condition, {pattern_grade} AS grade FROM loan_records

@@ -1,0 +1,8 @@
+-- Keyword and pattern grade pairs that differ on the same loan.
+WITH g AS (
+    SELECT {keyword_grade} AS keyword_grade, {pattern_grade} AS pattern_grade FROM loan_records
+)
+SELECT keyword_grade, pattern_grade, count(*) AS rows
+FROM g
+WHERE keyword_grade IS DISTINCT FROM pattern_grade
+GROUP BY 1, 2

@@ -1,0 +1,6 @@
+-- Score of a grade code (DuckDB expression over a column named grade).
+CASE grade
+    WHEN 'NEW' THEN 100.0 WHEN 'UNUSED' THEN 99.0 WHEN 'LIKE_NEW' THEN 97.0
+    WHEN 'GOOD' THEN 92.0 WHEN 'FAIR' THEN 87.0 WHEN 'POOR' THEN 82.0
+    WHEN 'DAMAGED' THEN 75.0 WHEN 'BREAKAGE' THEN 65.0 WHEN 'RECONSIDER' THEN 59.0
+END

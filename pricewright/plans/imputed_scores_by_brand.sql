@@ -1,0 +1,6 @@
+-- Mart rows per stored brand whose score was imputed.
+SELECT brand, count(*) AS rows,
+       count(*) FILTER (WHERE condition IS NULL OR condition = 'Unknown') AS imputed,
+       (count(*) FILTER (WHERE condition IS NULL OR condition = 'Unknown'))::DOUBLE / count(*) AS imputed_share
+FROM pricing_mart
+GROUP BY brand

@@ -24,12 +24,17 @@ from pricewright.session import lake_root, run_lock
 from pricewright.sources.publish import publish
 from pricewright.sources.tables import read_table
 
-STAGING_CHECKS = [Check.unique("form_id")] + [Check.not_null(c) for c in
-                                              ("brand", "model", "sub_model", "condition")]
-FEATURE_CHECKS = [Check.not_null(c) for c in (
-    "product_year", "estimate_amount", "color_segment", "year_letter", "product_year_segment",
-    "condition_score", "condition_segment")] + [
-    Check.expression("estimate_amount", F.col("estimate_amount") > 0)]
+def staging_checks() -> list[Check]:
+    """Load key unique; brand, model, sub-model and condition present."""
+    return [Check.unique("form_id")] + [Check.not_null(c) for c in ("brand", "model", "sub_model", "condition")]
+
+
+def feature_checks() -> list[Check]:
+    """Seven feature columns present and a positive amount."""
+    return [Check.not_null(c) for c in (
+        "product_year", "estimate_amount", "color_segment", "year_letter", "product_year_segment",
+        "condition_score", "condition_segment")] + [
+        Check.expression("estimate_amount", F.col("estimate_amount") > 0)]
 
 
 @dataclass
@@ -51,7 +56,7 @@ def publish_layers_from(spark: SparkSession, bronze: DataFrame, colors: DataFram
     to gold only when all 13 checks pass."""
     stg = staging(bronze)
     mart = mart_from_bronze(bronze, colors, codes)
-    results = run_checks(stg, STAGING_CHECKS).unionByName(run_checks(mart, FEATURE_CHECKS))
+    results = run_checks(stg, staging_checks()).unionByName(run_checks(mart, feature_checks()))
     # Thirteen small rows: materialise them once, so reporting and gating agree.
     rows = results.collect()
     results = spark.createDataFrame(rows, results.schema)

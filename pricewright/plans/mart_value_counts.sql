@@ -1,0 +1,7 @@
+-- Value counts of the three segment columns of the mart.
+SELECT 'condition_segment' AS "column", condition_segment AS value, count(*) AS count
+FROM pricing_mart GROUP BY condition_segment
+UNION ALL
+SELECT 'product_year_segment', product_year_segment, count(*) FROM pricing_mart GROUP BY product_year_segment
+UNION ALL
+SELECT 'color_segment', color_segment, count(*) FROM pricing_mart GROUP BY color_segment

@@ -1,0 +1,6 @@
+-- Monthly mart volume and value per normalised brand.
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, upper(trim(brand)) AS brand,
+       count(*) AS contracts, count(DISTINCT form_id) AS distinct_forms,
+       CAST(sum(estimate_amount) AS BIGINT) AS total_amount
+FROM pricing_mart
+GROUP BY 1, 2

@@ -1,0 +1,12 @@
+-- Approved price against estimate per keyword grade of eligible contracts.
+WITH g AS (
+    SELECT {keyword_grade} AS grade, estimate_amount, actual_price
+    FROM contract_records
+    WHERE status = 1 AND actualprice_status = 1 AND actual_price > 0 AND estimate_amount > 0
+)
+SELECT grade, count(*) AS rows, CAST(sum(estimate_amount) AS BIGINT) AS sum_estimate,
+       CAST(sum(actual_price) AS BIGINT) AS sum_actual,
+       CAST(sum(actual_price) AS DOUBLE) / CAST(sum(estimate_amount) AS DOUBLE) AS realisation,
+       count(*) FILTER (WHERE actual_price < estimate_amount) AS below_estimate
+FROM g
+GROUP BY grade

@@ -1,0 +1,12 @@
+-- Form ids a mart-against-snapshot comparison leaves out.
+WITH n AS (SELECT form_id, count(*) AS c FROM pricing_mart WHERE form_id IS NOT NULL GROUP BY form_id),
+     o AS (SELECT form_id, count(*) AS c FROM pricing_snapshot WHERE form_id IS NOT NULL GROUP BY form_id),
+     j AS (
+        SELECT coalesce(n.form_id, o.form_id) AS form_id, coalesce(n.c, 0) AS new_rows, coalesce(o.c, 0) AS old_rows
+        FROM n FULL OUTER JOIN o ON n.form_id = o.form_id
+     )
+SELECT form_id,
+       CASE WHEN old_rows = 0 THEN 'new_only' WHEN new_rows = 0 THEN 'old_only' ELSE 'repeated' END AS side,
+       new_rows, old_rows
+FROM j
+WHERE NOT (new_rows = 1 AND old_rows = 1)

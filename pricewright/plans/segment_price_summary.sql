@@ -1,0 +1,8 @@
+-- Mart price statistics per normalised brand, condition segment and year segment.
+SELECT upper(trim(brand)) AS brand, condition_segment, product_year_segment,
+       count(*) AS rows, CAST(sum(estimate_amount) AS BIGINT) AS total_amount,
+       CAST(sum(estimate_amount) AS DOUBLE) / count(*) AS avg_amount,
+       min(estimate_amount) AS min_amount, max(estimate_amount) AS max_amount,
+       quantile_cont(estimate_amount, 0.5) AS median_amount
+FROM pricing_mart
+GROUP BY 1, 2, 3

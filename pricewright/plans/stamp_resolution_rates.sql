@@ -1,0 +1,10 @@
+-- Mart rows per stored brand with a real year, a legacy code or no year.
+WITH c AS (
+    SELECT brand, count(*) AS rows,
+           count(*) FILTER (WHERE product_year = 'Unknown') AS unknown,
+           count(*) FILTER (WHERE lower(product_year) IN ('legacy code', 'metal plate')) AS legacy
+    FROM pricing_mart GROUP BY brand
+)
+SELECT brand, rows, rows - legacy - unknown AS dated, legacy, unknown,
+       (rows - legacy - unknown)::DOUBLE / rows AS dated_share
+FROM c
