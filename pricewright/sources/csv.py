@@ -29,13 +29,21 @@ def write_csv(df: DataFrame, path: str, null_value: str = "", mode: str = "error
      .csv(path))
 
 
+# Spark reads any field equal to its null marker as NULL, and a quoted empty
+# field reads as the empty string before that test. With an empty marker, the
+# reader is given this character instead (it does not occur in text), so an
+# unquoted empty field is NULL while a quoted one stays ''.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "",
              mode: str = "FAILFAST") -> DataFrame:
     """Read CSV with a header and an explicit schema, failing on a malformed line.
 
-    Quoted fields may span lines. ``null_value`` reads as NULL, a quoted empty
-    field as the empty string.
+    Quoted fields may span lines. ``null_value`` reads as NULL (with the empty
+    marker: an unquoted empty field), and a quoted empty field as ''.
     """
+    null_value = null_value or _UNQUOTED_EMPTY
     return (spark.read.schema(schema)
             .options(**_COMMON)
             .option("header", True)
