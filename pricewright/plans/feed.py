@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,16 +73,14 @@ def ingest(spark: SparkSession, responses: DataFrame, target: DataFrame, lake: s
     ``feed.contracts`` version; an empty or wholly invalid batch publishes nothing
     and returns ``target`` unchanged."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    # The deduplicated batch is small next to the target; keep it for the
-    # emptiness check and the merge.
-    batch = dedupe_batch(mapped_batch(responses)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if batch.limit(1).count() == 0:
-            return target.select(*FEED_TARGET_COLUMNS)
-        return publish(spark, merged(target, batch, now), lake, FEED_LAYER, FEED_TABLE,
-                       partition_by=["transfer_date"], sort_within=[KEY])
-    finally:
-        batch.unpersist()
+    # The deduplicated batch is written once (it is also the record of what
+    # was applied), so parsing and deduplication do not run again for the
+    # emptiness check and for both passes of the sorted target write.
+    batch = publish(spark, dedupe_batch(mapped_batch(responses)), lake, FEED_LAYER, "batches", register=False)
+    if batch.limit(1).count() == 0:
+        return target.select(*FEED_TARGET_COLUMNS)
+    return publish(spark, merged(target, batch, now), lake, FEED_LAYER, FEED_TABLE,
+                   partition_by=["transfer_date"], sort_within=[KEY])
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions import grading, years
-from pricewright.operators.eligibility import eligible, fill_unknown, priced
+from pricewright.operators.eligibility import eligible, fill_unknown, priced, spread
 from pricewright.operators.lookups import enrich_color, lookup_year_code
 from pricewright.operators.stats import exact_median, median_scalar, value_counts
 from pricewright.schemas import MART_COLUMNS
@@ -78,8 +78,11 @@ def mart_from_bronze(bronze: DataFrame, colors: DataFrame, codes: DataFrame,
 def mart_before_scores(contracts: DataFrame, colors: DataFrame, codes: DataFrame,
                        parse: str = "four_digit") -> DataFrame:
     """Mart rows of source contracts before imputation: the first 17 mart columns
-    and the graded score ``_score`` (NULL when the grade has none)."""
-    return unscored(contracts.transform(eligible), colors, codes, parse)
+    and the graded score ``_score`` (NULL when the grade has none).
+
+    Eligible rows are spread over all cores first when the source arrives in
+    fewer splits than that (a no-op for large inputs)."""
+    return unscored(spread(contracts.transform(eligible)), colors, codes, parse)
 
 
 def unscored(bronze: DataFrame, colors: DataFrame, codes: DataFrame, parse: str = "four_digit") -> DataFrame:
@@ -118,11 +121,15 @@ def pricing_mart(spark: SparkSession, root: str, lake: str | None = None) -> Dat
     """Build the mart and publish it as ``gold.contract_pricing`` in form_id order,
     replacing the previous version as a whole; returns the published table.
 
-    The median subquery reads only the columns it needs, so it costs less than
-    a pass over the whole mart.
+    The unscored rows are first written once to ``silver.contract_features``.
+    The median then reads a single column of that table, and the sorted gold
+    write (whose range partitioner makes a sampling pass of its own) reads the
+    written rows instead of evaluating the rules again.
     """
-    return publish(spark, mart(spark, root), lake or lake_root(spark), "gold", "contract_pricing",
-                   sort_within=["form_id"])
+    lake = lake or lake_root(spark)
+    staged = publish(spark, mart_before_scores(*_tables(spark, root)), lake, "silver", "contract_features")
+    gold = scored(staged, median_scalar(staged, "_score", grading.DEFAULT_MEDIAN_SCORE))
+    return publish(spark, gold, lake, "gold", "contract_pricing", sort_within=["form_id"])
 
 
 # ------------------------------------------------------------------ reports
