@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 # Cased letters: a word "run of letters" in Python's title-case sense.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
+# The characters Python's str.strip() removes: ASCII white space and the
+# separators \x1c-\x1f, then the Unicode space characters.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+
 
 def strip_py(c: Column) -> Column:
-    """Strip Unicode white space from both ends, like Python ``str.strip``."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Strip white space from both ends, like Python ``str.strip``."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_string(c: Column) -> Column:

@@ -71,5 +71,7 @@ def mart_incremental_merge(spark: SparkSession, root: str, lake: str | None = No
         published = read_table(spark, root, "pricing_snapshot")
     rebuilt = mart_before_scores(read_table(spark, root, "contract_records"),
                                  read_table(spark, root, "color_segments"), read_table(spark, root, "year_codes"))
+    # Written once: the fingerprints, the median and the merge all read it.
+    rebuilt = publish(spark, rebuilt, lake, "silver", "contract_features")
     merged = merge_mart(published.select(*MART_COLUMNS), rebuilt)
     return publish(spark, merged, lake, GOLD_LAYER, GOLD_TABLE, sort_within=[KEY])

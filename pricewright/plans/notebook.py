@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pricewright.functions import grading, years
 from pricewright.functions.text import tidy_text as tidy
 from pricewright.operators.eligibility import (active_items as select_active, conform_schema,
-                                               normalize_column_names, priced)
+                                               normalize_column_names, priced, spread)
 from pricewright.operators.lookups import bounded_broadcast, document_map
 from pricewright.operators.stats import amount_audit as audit_amount
 from pricewright.operators.stats import median_scalar
@@ -50,7 +50,7 @@ def build_brand_rules_mart(silver: DataFrame, docs: DataFrame,
         F.col("brand").alias("_p_brand"), F.col("color").alias("_p_color"),
         F.col("color_segment").alias("_p_segment")))
     year_map = document_map(docs, YEAR_CODE_DOC, "int")
-    graded = (silver
+    graded = (spread(silver)
               .withColumn("condition", grading.pattern_grade(F.col("brand"), F.col("condition"),
                                                              override_brand=override_brand))
               .withColumn("estimate_amount", F.coalesce(F.col("actual_price"), F.col("estimate_amount")))
