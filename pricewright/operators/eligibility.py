@@ -34,13 +34,25 @@ def active_items(df: DataFrame, item_type: str = "Bag", brand: str | None = None
     return df.filter(cond)
 
 
+def _strict_cast(name: str, source: T.DataType, target: T.DataType):
+    c = F.col(name)
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    if isinstance(target, integral) and isinstance(source, (T.DecimalType, T.FloatType, T.DoubleType)):
+        # A fractional value fails the job instead of being truncated,
+        # whatever the session's ANSI setting.
+        c = F.when(c.isNull() | (c == F.floor(c)), c).otherwise(
+            F.raise_error(F.concat(F.lit(f"{name}: not a whole number: "), c.cast("string"))))
+    return c.cast(target).alias(name)
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select, order and strictly cast columns to ``schema``.
 
-    Under ANSI mode a value that does not fit its type fails the job, so a
+    A value that does not fit its type fails the job (ANSI casts), and a
     fractional amount cast to an integer type is an error, not a truncation.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[_strict_cast(f.name, types[f.name], f.dataType) for f in schema.fields])
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:

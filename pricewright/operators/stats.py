@@ -26,12 +26,19 @@ def exact_percentile(c: Column, p: float) -> Column:
 
 
 def median_scalar(df: DataFrame, column: str, default: float | None) -> Column:
-    """Table-wide median of ``column`` as a scalar-subquery column, ``default`` if
-    there are no values. It is computed once, with no join."""
+    """Table-wide median of ``column`` as a constant column, ``default`` if there
+    are no values.
+
+    The one-value aggregate runs once, now, reading only the columns it needs
+    (its buffer holds one count per distinct value); the result enters the
+    plan as a literal, so no join is needed and later passes over the plan do
+    not evaluate it again.
+    """
     m = exact_median(F.col(column))
     if default is not None:
         m = F.coalesce(m, F.lit(float(default)))
-    return df.agg(m.alias("median")).scalar()
+    value = df.agg(m.alias("median")).first()[0]
+    return F.lit(value).cast("double")
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -168,3 +168,16 @@ def test_condition_median_approx_and_exact(spark):
     approx = pricing.approx_condition_median(spark, root).first()
     assert exact.scored_rows == approx.scored_rows
     assert not math.isnan(approx.median)
+
+
+def test_silver_refuses_fractional_amounts(spark):
+    from decimal import Decimal
+
+    from pricewright.plans.notebook import loan_silver
+
+    root = data_dir()
+    loans = spark.read.parquet(f"{root}/loan_records.parquet").filter("status = 1 AND type = 'Bag'")
+    assert loan_silver(loans).count() == loans.count()
+    bad = loans.limit(3).withColumn("estimate_amount", F.lit(Decimal("10.50")).cast("decimal(20,2)"))
+    with pytest.raises(Exception, match="not a whole number"):
+        loan_silver(bad).collect()
