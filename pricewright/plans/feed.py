@@ -300,7 +300,7 @@ def ingest_resumable(spark: SparkSession, responses: DataFrame, initial: DataFra
 
 
 def feed_resume_after_stop(spark: SparkSession, root: str, lake: str | None = None,
-                           batch_responses: int = 10, first_run_batches: int = 1) -> DataFrame:
+                           batch_responses: int = 50, first_run_batches: int = 1) -> DataFrame:
     """Run the resumable upsert, stop it after ``first_run_batches`` batches, and
     restart it with the same inputs until every response is applied."""
     responses, target = _inputs(spark, root)

@@ -181,3 +181,19 @@ def test_silver_refuses_fractional_amounts(spark):
     bad = loans.limit(3).withColumn("estimate_amount", F.lit(Decimal("10.50")).cast("decimal(20,2)"))
     with pytest.raises(Exception, match="not a whole number"):
         loan_silver(bad).collect()
+
+
+def test_run_lock_is_exclusive(spark):
+    from pricewright.session import RunLocked, run_lock
+
+    folder = tempfile.mkdtemp()
+    with run_lock(spark, folder, "job"):
+        with pytest.raises(RunLocked):
+            with run_lock(spark, folder, "job"):
+                pass
+    with run_lock(spark, folder, "job"):
+        pass
+    # A marker left by a run that died long ago is taken over.
+    with run_lock(spark, folder, "old", stale_after_seconds=3600):
+        with run_lock(spark, folder, "old", stale_after_seconds=-1):
+            pass
