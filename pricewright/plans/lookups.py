@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.eligibility import eligible
-from pricewright.operators.lookups import flatten_document
+from pricewright.operators.lookups import bounded_broadcast, flatten_document
 from pricewright.session import lake_root, new_version
 from pricewright.sources.csv import read_csv_text, write_csv
 from pricewright.sources.tables import read_table
@@ -99,6 +99,6 @@ def color_lookup_misses(spark: SparkSession, root: str) -> DataFrame:
         F.upper("brand").alias("brand_key"), F.upper("color").alias("color_key"))
     keys = read_table(spark, root, "color_segments").select(
         F.upper("brand").alias("_b"), F.upper("color").alias("_c"))
-    misses = c.join(F.broadcast(keys.distinct()),
+    misses = c.join(bounded_broadcast(keys.distinct()),
                     (F.col("brand_key") == F.col("_b")) & (F.col("color_key") == F.col("_c")), "left_anti")
     return misses.groupBy("brand_key", "color_key").agg(F.count(F.lit(1)).alias("rows"))
