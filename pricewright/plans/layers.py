@@ -69,12 +69,17 @@ def publish_layers_from(spark: SparkSession, bronze: DataFrame, colors: DataFram
     return LayerRun(results, True, gold.count())
 
 
-def publish_layers(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+def publish_layers(spark: SparkSession, root: str, lake: str | None = None,
+                   raise_on_failure: bool = False) -> DataFrame:
     """Run the layer checks over eligible contracts under ``root``; publish when all
-    pass. Returns the 13 check results either way."""
+    pass. Returns the 13 check results; with ``raise_on_failure`` a failed check
+    raises after the results are computed (nothing is published either way)."""
     bronze = extract_eligible(read_table(spark, root, "contract_records"))
     run = publish_layers_from(spark, bronze, read_table(spark, root, "color_segments"),
                               read_table(spark, root, "year_codes"), lake or lake_root(spark))
+    if raise_on_failure and not run.passed:
+        failed = [f"{r['check']}({r['column']})={r['failures']}" for r in run.results.collect() if not r["passed"]]
+        raise QualityCheckFailed("layer checks failed: " + ", ".join(failed))
     return run.results
 
 

@@ -199,3 +199,26 @@ def test_shape_and_serial_decoding(spark, scale):
             want[(r["form_id"], r["year_stamp_holo_dc"], y,
                   "metal plate" if y == "metal plate" else "not metal plate")] += 1
     assert Counter(tuple(r) for r in notebook.decode_serial_year(spark, root).collect()) == want
+
+
+def tidy(x):
+    """Python statement of the text tidy rule."""
+    if x is None:
+        return None
+    s = re.sub(r"\s+", " ", x.strip())
+    s = re.sub(r"\s*([/\-.])\s*", r"\1", s)
+    return " ".join(w if w.isupper() else w.lower().title() for w in s.split(" "))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tidy_text_matches_python(spark, scale):
+    root = data_dir(scale)
+    cols = ("model", "color", "hardware", "material")
+    want = Counter((r["form_id"],) + tuple(tidy(r[c]) for c in cols)
+                   for r in pq.read_table(f"{root}/loan_records.parquet").to_pylist())
+    assert Counter(tuple(r) for r in notebook.tidy_text(spark, root).collect()) == want
+
+
+def test_year_rules_disagree_only_where_they_differ(spark):
+    rows = audit.year_rule_disagreement(spark, data_dir()).collect()
+    assert rows and all(len({r.generic_year, r.shape_year, r.audit_year}) > 1 for r in rows)

@@ -197,3 +197,11 @@ def test_run_lock_is_exclusive(spark):
     with run_lock(spark, folder, "old", stale_after_seconds=3600):
         with run_lock(spark, folder, "old", stale_after_seconds=-1):
             pass
+
+
+def test_publish_layers_can_fail_loudly(spark):
+    root = data_dir("odd")
+    results = {(r.check, r.column): r.passed for r in layers.publish_layers(spark, root, tempfile.mkdtemp()).collect()}
+    if not all(results.values()):
+        with pytest.raises(QualityCheckFailed):
+            layers.publish_layers(spark, root, tempfile.mkdtemp(), raise_on_failure=True)
