@@ -38,6 +38,7 @@ def audit_row(audit: DataFrame, form_id: int) -> DataFrame:
 
 
 def stamp_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of the shape-rule brand's active bag loans: label, year and whether it resolved."""
     return audit_stamps(read_table(spark, root, "loan_records"))
 
 

@@ -107,10 +107,12 @@ def feed_bad_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_batch_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """The mapped report batch with one row per contract number, the last arrival winning."""
     return dedupe_batch(mapped_batch(read_table(spark, root, "feed_responses")))
 
 
 def feed_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Upsert every landed response into the feed target and publish the new target version."""
     responses, target = _inputs(spark, root)
     return ingest(spark, responses, target, lake or lake_root(spark))
 
@@ -123,6 +125,7 @@ def feed_ingest_as_of(spark: SparkSession, root: str, as_of: dt.date = dt.date(2
 
 
 def feed_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Source, skipped, duplicate, upserted, inserted and updated counts of the full batch."""
     responses, target = _inputs(spark, root)
     return ingest_stats(mapped_batch(responses), target, KEY)
 

@@ -31,10 +31,12 @@ def year_code_rows(docs: DataFrame) -> DataFrame:
 
 
 def flatten_palette(spark: SparkSession, root: str) -> DataFrame:
+    """The palette document under ``root`` as (brand, color, color_segment) rows."""
     return palette_rows(read_table(spark, root, "mapping_documents"))
 
 
 def flatten_year_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The year-code document under ``root`` as (shape_type, letter, year) rows."""
     return year_code_rows(read_table(spark, root, "mapping_documents"))
 
 
@@ -57,6 +59,7 @@ def export_lookups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def export_lookups_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Export both lookup documents as CSV seed files under the lake (or ``folder``) and return them read back."""
     out = folder or f"{lake_root(spark)}/exports/lookups/{new_version()}"
     return export_lookups(spark, read_table(spark, root, "mapping_documents"), out)
 

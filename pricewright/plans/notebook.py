@@ -121,6 +121,7 @@ def loan_silver_snapshot(spark: SparkSession, root: str, lake: str | None = None
 
 
 def grade_by_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Pattern grade of every loan's condition, with the shape-rule brand always graded LIKE_NEW."""
     loans = read_table(spark, root, "loan_records")
     return loans.select("form_id", "brand", "condition",
                         grading.pattern_grade(F.col("brand"), F.col("condition")).alias("grade"))

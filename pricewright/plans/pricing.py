@@ -86,6 +86,7 @@ def mart_before_scores(contracts: DataFrame, colors: DataFrame, codes: DataFrame
 
 
 def unscored(bronze: DataFrame, colors: DataFrame, codes: DataFrame, parse: str = "four_digit") -> DataFrame:
+    """Mart rows of eligible (bronze) rows before imputation, with the graded score ``_score``."""
     staged = (bronze
               .withColumn("condition", grading.keyword_grade(F.col("condition")))
               .withColumn("estimate_amount", F.coalesce(F.col("actual_price"), F.col("estimate_amount"))))

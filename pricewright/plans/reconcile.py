@@ -52,6 +52,7 @@ def reconcile_snapshot(spark: SparkSession, root: str, folder: str | None = None
 
 
 def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Shared keys, differing keys and differing cells of the two-mart reconciliation."""
     new, old = mart(spark, root), brand_rules_rows(spark, root)
     return diff_summary(new, old, KEY, diff_cells(new, old, KEY))
 
@@ -63,6 +64,7 @@ def reconcile_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def reconcile_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Differing cells and keys per column of the two-mart reconciliation."""
     d = marts_diff(spark, root)
     return d.groupBy("column").agg(F.count(F.lit(1)).alias("differing_cells"),
                                    F.count_distinct(KEY).alias("differing_keys"))

@@ -80,6 +80,7 @@ class FeedStream:
 
 
 def start_feed_stream(responses: DataFrame, handler, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Start a checkpointed stream of responses through ``handler`` (``foreachBatch``)."""
     writer = responses.writeStream.foreachBatch(handler).option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -84,6 +84,7 @@ class MartStream:
 
 
 def start_mart_stream(contracts: DataFrame, handler: MartStream, available_now: bool = True) -> StreamingQuery:
+    """Start a checkpointed stream of contracts through the mart handler (``foreachBatch``)."""
     writer = (contracts.writeStream.foreachBatch(handler)
               .option("checkpointLocation", f"{handler.folder}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
