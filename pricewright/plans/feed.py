@@ -311,3 +311,36 @@ def feed_resume_after_stop(spark: SparkSession, root: str, lake: str | None = No
     name = new_version()
     ingest_resumable(spark, responses, target, lake, name, batch_responses, max_batches=first_run_batches)
     return ingest_resumable(spark, responses, target, lake, name, batch_responses)
+
+
+# ----------------------------------------------------- partition-scoped upsert
+
+def ingest_partitions(spark: SparkSession, responses: DataFrame, table_path: str, staging: str,
+                      now: dt.datetime | None = None) -> int:
+    """Upsert responses into the day-partitioned target at ``table_path``,
+    rewriting only the days the batch touches.
+
+    Touched days are the batch rows' days and the current days of the keys it
+    replaces (so a key that moves leaves its old day). Those days are rebuilt
+    into ``staging`` first and then swapped in with dynamic partition
+    overwrite; every other day is left as it is. Returns the number of days
+    rewritten (0 for an empty or wholly invalid batch).
+    """
+    now = now or dt.datetime.now(dt.timezone.utc)
+    batch = dedupe_batch(mapped_batch(responses))
+    batch.write.mode("errorifexists").parquet(f"{staging}/batch")
+    batch = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
+    if batch.limit(1).count() == 0:
+        return 0
+    current = spark.read.schema(FEED_TARGET_SCHEMA).parquet(table_path).select(*FEED_TARGET_COLUMNS)
+    moved_from = current.join(batch.select(KEY), KEY, "left_semi").select("transfer_date")
+    days = batch.select("transfer_date").unionByName(moved_from).distinct()
+    touched = current.join(days, current["transfer_date"].eqNullSafe(days["transfer_date"]), "left_semi")
+    rebuilt = merged(touched, batch, now)
+    rebuilt.write.mode("errorifexists").partitionBy("transfer_date").parquet(f"{staging}/days")
+    staged = spark.read.schema(FEED_TARGET_SCHEMA).parquet(f"{staging}/days").select(*FEED_TARGET_COLUMNS)
+    n_days = days.count()
+    (staged.repartitionByRange("transfer_date", KEY).sortWithinPartitions("transfer_date", KEY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("transfer_date").parquet(table_path))
+    return n_days

@@ -220,3 +220,25 @@ def test_resume_after_stop_matches_full_run(spark):
     resumed = Counter(tuple(norm(x) for x in r)
                       for r in feed.feed_resume_after_stop(spark, root, batch_responses=30).select(*cols).collect())
     assert resumed == full
+
+
+def test_partition_scoped_upsert_matches_full_ingest(spark):
+    import tempfile
+
+    from pricewright.plans.feed import ingest_partitions
+
+    root = data_dir("sf0.01")
+    table = tempfile.mkdtemp() + "/target"
+    target = spark.read.parquet(f"{root}/feed_target.parquet")
+    target.write.partitionBy("transfer_date").parquet(table)
+    responses = spark.read.parquet(f"{root}/feed_responses.parquet")
+    cut = sorted(r.response_id for r in responses.select("response_id").collect())[40]
+    half = responses.filter(f"response_id < {cut}")
+    rest = responses.filter(f"response_id >= {cut}")
+    ingest_partitions(spark, half, table, tempfile.mkdtemp() + "/s")
+    days = ingest_partitions(spark, rest, table, tempfile.mkdtemp() + "/s")
+    assert days > 0
+    cols = FEED_TARGET_COLUMNS[:-1]
+    got = Counter(tuple(norm(x) for x in r) for r in spark.read.parquet(table).select(*cols).collect())
+    want = Counter(tuple(norm(x) for x in r) for r in feed.feed_ingest(spark, root).select(*cols).collect())
+    assert got == want
