@@ -1,8 +1,8 @@
 """Notebook jobs checked against a plain-Python statement of the brand rules.
 
-The reference functions below use Python's own regular expressions and string
-methods, so they also check that word boundaries, white space and case rules
-carry over to Spark's regex dialect.
+The plain-Python functions below use Python's own regular expressions and
+string methods, so they also check that word boundaries, white space and case
+rules carry over to Spark's regex dialect.
 """
 
 import json
