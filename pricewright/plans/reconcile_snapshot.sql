@@ -1,0 +1,39 @@
+-- Cell differences of the mart against the published snapshot, keys unique on both sides.
+WITH n AS (
+    SELECT * FROM pricing_mart
+    WHERE form_id IN (SELECT form_id FROM pricing_mart WHERE form_id IS NOT NULL GROUP BY form_id HAVING count(*) = 1)
+), o AS (
+    SELECT * FROM pricing_snapshot
+    WHERE form_id IN (SELECT form_id FROM pricing_snapshot WHERE form_id IS NOT NULL GROUP BY form_id HAVING count(*) = 1)
+), pairs AS (
+    SELECT n.form_id,
+        [coalesce(trim(CAST(n.contract_num AS VARCHAR)), ''), coalesce(trim(CAST(n.transaction_date AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.brand AS VARCHAR)), ''), coalesce(trim(CAST(n.model AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.sub_model AS VARCHAR)), ''), coalesce(trim(CAST(n.size AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.color AS VARCHAR)), ''), coalesce(trim(CAST(n.hardware AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.material AS VARCHAR)), ''), coalesce(trim(CAST(n.picture_url AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.condition AS VARCHAR)), ''), coalesce(trim(CAST(n.product_year AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.estimate_amount AS VARCHAR)), ''), coalesce(trim(CAST(n.color_segment AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.year_letter AS VARCHAR)), ''), coalesce(trim(CAST(n.product_year_segment AS VARCHAR)), ''),
+         coalesce(trim(CAST(n.condition_score AS VARCHAR)), ''), coalesce(trim(CAST(n.condition_segment AS VARCHAR)), '')
+        ] AS nv,
+        [coalesce(trim(CAST(o.contract_num AS VARCHAR)), ''), coalesce(trim(CAST(o.transaction_date AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.brand AS VARCHAR)), ''), coalesce(trim(CAST(o.model AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.sub_model AS VARCHAR)), ''), coalesce(trim(CAST(o.size AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.color AS VARCHAR)), ''), coalesce(trim(CAST(o.hardware AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.material AS VARCHAR)), ''), coalesce(trim(CAST(o.picture_url AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.condition AS VARCHAR)), ''), coalesce(trim(CAST(o.product_year AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.estimate_amount AS VARCHAR)), ''), coalesce(trim(CAST(o.color_segment AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.year_letter AS VARCHAR)), ''), coalesce(trim(CAST(o.product_year_segment AS VARCHAR)), ''),
+         coalesce(trim(CAST(o.condition_score AS VARCHAR)), ''), coalesce(trim(CAST(o.condition_segment AS VARCHAR)), '')
+        ] AS ov
+    FROM n JOIN o ON n.form_id = o.form_id
+), cells AS (
+    SELECT form_id, unnest(['contract_num', 'transaction_date', 'brand', 'model', 'sub_model', 'size', 'color',
+                            'hardware', 'material', 'picture_url', 'condition', 'product_year', 'estimate_amount',
+                            'color_segment', 'year_letter', 'product_year_segment', 'condition_score',
+                            'condition_segment']) AS "column",
+           unnest(nv) AS new_value, unnest(ov) AS old_value
+    FROM pairs
+)
+SELECT form_id, "column", new_value, old_value FROM cells WHERE new_value <> old_value

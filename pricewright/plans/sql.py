@@ -13,7 +13,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 SNIPPETS = ("keyword_grade", "pattern_grade", "grade_score")
 OVER_MART = {"mart_value_counts", "imputed_scores_by_brand", "stamp_resolution_rates", "monthly_volume",
-             "segment_price_summary", "reconcile_key_coverage"}
+             "segment_price_summary", "reconcile_key_coverage", "reconcile_snapshot"}
 
 
 def _text(name: str) -> str:
