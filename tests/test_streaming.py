@@ -5,7 +5,6 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from pricewright.plans import bronze, feed, pricing
