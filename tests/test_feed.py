@@ -242,3 +242,51 @@ def test_partition_scoped_upsert_matches_full_ingest(spark):
     got = Counter(tuple(norm(x) for x in r) for r in spark.read.parquet(table).select(*cols).collect())
     want = Counter(tuple(norm(x) for x in r) for r in feed.feed_ingest(spark, root).select(*cols).collect())
     assert got == want
+
+
+def test_as_of_window_and_moves(spark):
+    root = data_dir("sf0.01")
+    responses = pq.read_table(f"{root}/feed_responses.parquet").to_pylist()
+    as_of = max(r["date_to"] for r in responses)
+    window = {r["response_id"] for r in responses if as_of - dt.timedelta(days=1) <= r["date_to"] <= as_of}
+    best = {}
+    for rid, _, pos, fields in elements(root):
+        m = mapped(fields)
+        if rid in window and m["contract_no"] is not None:
+            if m["contract_no"] not in best or (rid, pos) > best[m["contract_no"]][0]:
+                best[m["contract_no"]] = ((rid, pos), m)
+    target = {r["contract_no"]: r for r in pq.read_table(f"{root}/feed_target.parquet").to_pylist()}
+    out = feed.feed_ingest_as_of(spark, root, as_of=as_of, days=2).collect()
+    assert len(out) == len(set(target) | set(best))
+    got = {r.contract_no: r.transfer_date for r in out}
+    for k, (_, m) in best.items():
+        assert got[k] == m["transfer_date"]
+    moves = {r.contract_no: (r.old_transfer_date, r.new_transfer_date)
+             for r in feed.feed_partition_moves(spark, root).collect()}
+    full = batch(root)
+    want = {k: (target[k]["transfer_date"], m["transfer_date"]) for k, m in full.items()
+            if k in target and target[k]["transfer_date"] != m["transfer_date"]}
+    assert moves == want
+    with pytest.raises(ValueError):
+        feed.window_responses(spark.read.parquet(f"{root}/feed_responses.parquet"), as_of, 0)
+
+
+def test_daily_counts_match_python(spark):
+    root = data_dir("sf0.01")
+    target = {r["contract_no"]: r for r in pq.read_table(f"{root}/feed_target.parquet").to_pylist()}
+    b = batch(root)
+    rows = {k: (r["transfer_date"], r["approved_amount"], False) for k, r in target.items() if k not in b}
+    rows.update({k: (m["transfer_date"], m["approved_amount"], True) for k, m in b.items()})
+    want = {}
+    for d, amount, from_batch in rows.values():
+        c, f, s = want.get(d, (0, 0, None))
+        if amount is not None:
+            s = amount if s is None else s + amount
+        want[d] = (c + 1, f + from_batch, s)
+    got = {r.transfer_date: (r.contracts, r.from_batch, r.total_amount)
+           for r in feed.feed_daily_counts(spark, root).collect()}
+    assert set(got) == set(want)
+    for d in want:
+        assert got[d][:2] == want[d][:2]
+        a, e = got[d][2], want[d][2]
+        assert (a is None and e is None) or (math.isnan(e) and math.isnan(a)) or abs(a - e) <= 1e-6 * max(1.0, abs(e))
