@@ -6,15 +6,14 @@ with its segment, and scores the condition, imputing missing scores with the
 exact median score of the mart.
 
 Plan shape: one scan of the contracts, two broadcast lookups (both are small,
-with a checked row bound) and a one-value scalar subquery for the median, so
-the mart itself needs no shuffle. The median subquery reads only the columns
-it needs, and its aggregation buffer holds at most nine distinct scores.
+with a checked row bound) and a one-value median aggregate, so the mart itself
+needs no shuffle beyond spreading a too-coarsely split input over the cores.
+The median reads only the columns it needs, and its aggregation buffer holds
+at most nine distinct scores.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +26,6 @@ from pricewright.session import lake_root
 from pricewright.sources.publish import publish
 from pricewright.sources.tables import read_table
 
-# The mart written independently in DuckDB SQL over the raw tables.
-PRICING_MART_SQL = (Path(__file__).parent / "pricing_mart.sql").read_text(encoding="utf-8")
-
-
 def with_stamp_parts(df: DataFrame, stamp_col: str = "year_stamp_holo_dc") -> DataFrame:
     """Add the cleaned stamp ``_s``, its embedded year ``_explicit``, first letter
     ``_letter`` and shape class ``_shape``, each computed once per row."""
