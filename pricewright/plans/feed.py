@@ -344,3 +344,20 @@ def ingest_partitions(spark: SparkSession, responses: DataFrame, table_path: str
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("transfer_date").parquet(table_path))
     return n_days
+
+
+def feed_key_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every element with a contract number, in arrival terms (response id,
+    position), with its transfer date and amount and whether it is the element
+    the upsert keeps for that contract number (the latest one).
+
+    The winner per key comes from a partially merged ``max_by``, so a key
+    repeated many times is reduced before it is joined back.
+    """
+    m = mapped_batch(read_table(spark, root, "feed_responses")).filter(F.col(KEY).isNotNull())
+    winners = (m.groupBy(KEY).agg(F.max_by(F.struct("response_id", "position"),
+                                           F.struct("response_id", "position")).alias("_w"))
+               .select(KEY, F.col("_w.response_id").alias("_wr"), F.col("_w.position").alias("_wp")))
+    return (m.join(winners, KEY, "inner")
+            .select(KEY, "response_id", "position", "transfer_date", "approved_amount",
+                    ((F.col("response_id") == F.col("_wr")) & (F.col("position") == F.col("_wp"))).alias("won")))

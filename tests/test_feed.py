@@ -290,3 +290,18 @@ def test_daily_counts_match_python(spark):
         assert got[d][:2] == want[d][:2]
         a, e = got[d][2], want[d][2]
         assert (a is None and e is None) or (math.isnan(e) and math.isnan(a)) or abs(a - e) <= 1e-6 * max(1.0, abs(e))
+
+
+def test_key_history_marks_the_latest_element(spark):
+    root = data_dir("odd")
+    els = [(rid, pos, mapped(f)) for rid, _, pos, f in elements(root)]
+    last = {}
+    for rid, pos, m in els:
+        k = m["contract_no"]
+        if k is not None and (k not in last or (rid, pos) > last[k]):
+            last[k] = (rid, pos)
+    want = Counter((m["contract_no"], rid, pos, last[m["contract_no"]] == (rid, pos))
+                   for rid, pos, m in els if m["contract_no"] is not None)
+    got = Counter((r.contract_no, r.response_id, r.position, r.won)
+                  for r in feed.feed_key_history(spark, root).collect())
+    assert got == want
