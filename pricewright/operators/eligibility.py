@@ -91,3 +91,29 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
         return df
     n = parallelism or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+def coerce_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Lenient casts for loading: a value that does not parse becomes NULL.
+
+    Timestamps are cut to whole seconds; integer targets accept whole numbers
+    written with a fraction ('1.0' becomes 1) and turn any other fraction into
+    NULL. Columns not named keep their values.
+    """
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        target = types.get(f.name)
+        if target is None:
+            out.append(c)
+            continue
+        if isinstance(target, (T.TimestampType, T.TimestampNTZType)):
+            ts = c if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else c.try_cast(target)
+            out.append(F.date_trunc("second", ts).cast(target).alias(f.name))
+        elif isinstance(target, integral):
+            d = c.try_cast("double")
+            out.append(F.when(d == F.floor(d), d).try_cast(target).alias(f.name))
+        else:
+            out.append(c.try_cast(target).alias(f.name))
+    return df.select(*out)

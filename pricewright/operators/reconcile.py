@@ -36,6 +36,11 @@ def folded(df: DataFrame, key: str, columns: Sequence[str],
             .groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.any_value(cells).alias("_row")))
 
 
+def common_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Distinct key values present in both tables."""
+    return a.select(key).intersect(b.select(key))
+
+
 def shared_columns(new: DataFrame, old: DataFrame, key: str) -> list[str]:
     """Columns of ``new`` (in its order) that ``old`` also has, without the key."""
     return [c for c in new.columns if c != key and c in old.columns]

@@ -53,6 +53,12 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
 
 
+def value_count_column(df: DataFrame, column: str) -> DataFrame:
+    """``count(column)`` per value of one column, ascending by count; the NULL
+    group counts 0 because ``count`` skips NULLs."""
+    return df.groupBy(column).agg(F.count(F.col(column)).alias("count")).orderBy("count", column)
+
+
 def amount_audit(df: DataFrame, column: str) -> DataFrame:
     """Totals, NULLs, zeros and usable (not NULL, not 0) values of one amount column."""
     c = F.col(column)
