@@ -68,19 +68,20 @@ def merged(target: DataFrame, batch: DataFrame, now: dt.datetime, flag: str | No
 
 
 def ingest(spark: SparkSession, responses: DataFrame, target: DataFrame, lake: str,
-           now: dt.datetime | None = None) -> DataFrame:
+           now: dt.datetime | None = None, layer: str = FEED_LAYER, table: str = FEED_TABLE,
+           register: bool = True) -> DataFrame:
     """Upsert the responses into ``target`` and publish the result as the new
-    ``feed.contracts`` version; an empty or wholly invalid batch publishes nothing
-    and returns ``target`` unchanged."""
+    version of ``layer.table`` (by default ``feed.contracts``); an empty or
+    wholly invalid batch publishes nothing and returns ``target`` unchanged."""
     now = now or dt.datetime.now(dt.timezone.utc)
     # The deduplicated batch is written once (it is also the record of what
     # was applied), so parsing and deduplication do not run again for the
     # emptiness check and for both passes of the sorted target write.
-    batch = publish(spark, dedupe_batch(mapped_batch(responses)), lake, FEED_LAYER, "batches", register=False)
+    batch = publish(spark, dedupe_batch(mapped_batch(responses)), lake, layer, f"{table}_batches", register=False)
     if batch.limit(1).count() == 0:
         return target.select(*FEED_TARGET_COLUMNS)
-    return publish(spark, merged(target, batch, now), lake, FEED_LAYER, FEED_TABLE,
-                   partition_by=["transfer_date"], sort_within=[KEY])
+    return publish(spark, merged(target, batch, now), lake, layer, table,
+                   partition_by=["transfer_date"], sort_within=[KEY], register=register)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -291,10 +292,7 @@ def ingest_resumable(spark: SparkSession, responses: DataFrame, initial: DataFra
         state = read_current(spark, lake, layer, FEED_TABLE, FEED_TARGET_SCHEMA)
         state = initial if state is None else state
         part = responses.filter(F.col("response_id").isin(ids))
-        batch = dedupe_batch(mapped_batch(part))
-        if batch.limit(1).count() > 0:
-            publish(spark, merged(state, batch, dt.datetime.now(dt.timezone.utc)), lake, layer, FEED_TABLE,
-                    partition_by=["transfer_date"], sort_within=[KEY], register=False)
+        ingest(spark, part, state, lake, layer=layer, register=False)
         spark.createDataFrame([(i, str(ids[-1])) for i in ids], done_schema).coalesce(1) \
             .write.mode("append").parquet(progress)
         done_count += 1
