@@ -53,6 +53,14 @@ class FeedStream:
         last = current_version(self.spark, self.folder, self.layer, "contracts")
         if last is not None and last[0] >= _batch_version(batch_id):
             return  # already applied
+        # The micro-batch feeds the quarantine and the merge; parse it once.
+        responses = responses.persist()
+        try:
+            self._apply(responses, batch_id)
+        finally:
+            responses.unpersist()
+
+    def _apply(self, responses: DataFrame, batch_id: int) -> None:
         (bad_responses(responses).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.folder}/quarantine"))

@@ -61,7 +61,10 @@ class MartStream:
         (pre.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{self.folder}/rows"))
         previous = self.last_commit(before=batch_id)
-        hist = pre.groupBy("_score").agg(F.count(F.lit(1)).alias("n"))
+        # The histogram reads the rows just written rather than re-running the rules.
+        written = (self.spark.read.schema(ROWS_SCHEMA).parquet(f"{self.folder}/rows")
+                   .filter(F.col("batch_id") == F.lit(batch_id)))
+        hist = written.groupBy("_score").agg(F.count(F.lit(1)).alias("n"))
         if previous is not None:
             prior = self.spark.read.schema(HIST_SCHEMA).parquet(f"{self.folder}/hist/batch_id={previous['batch_id']}")
             hist = hist.unionByName(prior).groupBy("_score").agg(F.sum("n").alias("n"))
