@@ -359,3 +359,17 @@ def feed_key_history(spark: SparkSession, root: str) -> DataFrame:
     return (m.join(winners, KEY, "inner")
             .select(KEY, "response_id", "position", "transfer_date", "approved_amount",
                     ((F.col("response_id") == F.col("_wr")) & (F.col("position") == F.col("_wp"))).alias("won")))
+
+
+def feed_day_upsert(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The day-scoped upsert end to end: the feed target is laid out as a
+    day-partitioned table (once, when the job's table is new), then every
+    landed response is applied rewriting only the days it touches. Ends equal
+    to ``feed_ingest``."""
+    base = f"{lake or lake_root(spark)}/feed_days/{new_version()}"
+    table = f"{base}/target"
+    target = read_table(spark, root, "feed_target").select(*FEED_TARGET_COLUMNS)
+    (target.repartitionByRange("transfer_date", KEY).sortWithinPartitions("transfer_date", KEY)
+     .write.mode("errorifexists").partitionBy("transfer_date").parquet(table))
+    ingest_partitions(spark, read_table(spark, root, "feed_responses"), table, f"{base}/staging")
+    return spark.read.schema(FEED_TARGET_SCHEMA).parquet(table).select(*FEED_TARGET_COLUMNS)

@@ -305,3 +305,11 @@ def test_key_history_marks_the_latest_element(spark):
     got = Counter((r.contract_no, r.response_id, r.position, r.won)
                   for r in feed.feed_key_history(spark, root).collect())
     assert got == want
+
+
+def test_feed_day_upsert_equals_ingest(spark):
+    root = data_dir("odd")
+    cols = FEED_TARGET_COLUMNS[:-1]
+    got = Counter(tuple(norm(x) for x in r) for r in feed.feed_day_upsert(spark, root).select(*cols).collect())
+    want = Counter(tuple(norm(x) for x in r) for r in feed.feed_ingest(spark, root).select(*cols).collect())
+    assert got == want
