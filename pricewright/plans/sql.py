@@ -12,6 +12,8 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 SNIPPETS = ("keyword_grade", "pattern_grade", "grade_score")
+# Inserted as {ws}: the white-space characters stripped from feed values.
+WHITE_SPACE = "white_space"
 OVER_MART = {"mart_value_counts", "imputed_scores_by_brand", "stamp_resolution_rates", "monthly_volume",
              "segment_price_summary", "reconcile_key_coverage", "reconcile_snapshot"}
 
@@ -29,6 +31,7 @@ def query_sql(name: str) -> str:
     sql = _without_comments(_text(name))
     for snippet in SNIPPETS:
         sql = sql.replace("{" + snippet + "}", "(" + _without_comments(_text(snippet)) + ")")
+    sql = sql.replace("{ws}", "(" + _without_comments(_text(WHITE_SPACE)) + ")")
     if name in OVER_MART:
         mart = f"pricing_mart AS (\n{_without_comments(_text('pricing_mart'))}\n)"
         if sql[:4].upper() == "WITH":
@@ -40,4 +43,4 @@ def query_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the jobs that have a SQL statement."""
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in SNIPPETS)
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in SNIPPETS and p.stem != WHITE_SPACE)
