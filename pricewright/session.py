@@ -56,27 +56,26 @@ class RunLocked(RuntimeError):
 class run_lock:
     """Exclusive lock for one job, as a marker file created atomically on the
     shared file system (Hadoop ``createNewFile``). Only the run that created
-    the marker removes it. A marker older than ``stale_after_seconds`` was left
-    by a run that died; it is replaced once."""
+    the marker removes it; a marker left by a run that died must be cleared by
+    an operator, and the error says how old it is."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, stale_after_seconds: float = 6 * 3600):
+    def __init__(self, spark: SparkSession, folder: str, name: str):
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_locks/{name}.lock")
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._stale_ms = stale_after_seconds * 1000
         self._held = False
 
-    def _stale(self) -> bool:
+    def _age_seconds(self) -> float | None:
         try:
-            modified = self._fs.getFileStatus(self._path).getModificationTime()
+            return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
         except Exception:
-            return False
-        return time.time() * 1000 - modified > self._stale_ms
+            return None
 
     def __enter__(self) -> "run_lock":
         if not self._fs.createNewFile(self._path):
-            if not (self._stale() and self._fs.delete(self._path, False) and self._fs.createNewFile(self._path)):
-                raise RunLocked(f"{self._path.toString()} is held by another run")
+            age = self._age_seconds()
+            held = f" for {age:.0f} s" if age is not None else ""
+            raise RunLocked(f"{self._path.toString()} is held by another run{held}")
         self._held = True
         return self
 

@@ -193,10 +193,6 @@ def test_run_lock_is_exclusive(spark):
                 pass
     with run_lock(spark, folder, "job"):
         pass
-    # A marker left by a run that died long ago is taken over.
-    with run_lock(spark, folder, "old", stale_after_seconds=3600):
-        with run_lock(spark, folder, "old", stale_after_seconds=-1):
-            pass
 
 
 def test_publish_layers_can_fail_loudly(spark):
