@@ -3,9 +3,9 @@
 Every document's normalised text (A-Z lower-cased, null read as empty) is
 reduced to a digest. A stream keeps, per digest and without expiry, the largest
 document id, the place of that row in the staged table and the number of rows;
-the state lives in RocksDB on disk. Rows whose digest was seen more than once
-are then compared with the text at the remembered place, byte for byte, so a
-digest collision never merges different texts.
+the state lives in RocksDB on disk. The full texts of all rows whose digest was
+seen more than once are then compared byte for byte, so a digest collision never
+merges different texts.
 """
 
 from __future__ import annotations
@@ -57,18 +57,27 @@ def _seen(path: str, staged: DataFrame) -> DataFrame:
     return kept.select("key.digest", F.col(f"value.{best}").alias("best"), F.col(f"value.{rows}").alias("rows"))
 
 
+def _marked(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """The rows whose digest may be among ``digests``, told by a bitmap of 2**27
+    digest hashes: at most 4096 rows of 4 KB, so it is broadcast whatever the
+    number of digests. Only what passes needs a shuffle."""
+    place = F.pmod(F.xxhash64("digest"), F.lit(1 << 27)) + 1
+    bitmap = (digests.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(position div 8 + 1 as int), 1)")), 16, 10).cast("long")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(place)).withColumn("position", position)
+            .join(F.broadcast(bitmap), "bucket")
+            .where(F.getbit(byte, (F.col("position") % 8).cast("int")) == 1).drop("bucket", "position", "bits"))
+
+
 def _decide(path: str, staged: DataFrame, text_col: str) -> DataFrame:
     """One row per staged row: row, id, digest, keep (struct of id and row), rows."""
     groups = settle(_seen(path, staged), "exact-groups")
     raw = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
-    first = (staged.select("row", raw.alias("first_text"))
-             .join(groups.where("rows > 1").select(F.col("best.row").alias("row"), F.col("digest").alias("of")), "row")
-             .select("of", "first_text"))
-    hits = (staged.join(groups.where("rows > 1").select("digest"), "digest", "left_semi")
-            .select("digest", raw.alias("text")))
-    same = (F.col("text") == F.col("first_text")) | (ascii_lower(F.col("text")) == ascii_lower(F.col("first_text")))
-    clashes = settle(hits.join(first, F.col("digest") == F.col("of")).where(~same).select("digest").distinct(),
-                     "exact-clashes")
+    hits = _marked(staged, groups.where("rows > 1").select("digest")).select("digest", ascii_lower(raw).alias("text"))
+    clashes = settle(hits.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+                     .where("a != b").select("digest"), "exact-clashes")
     plain = staged.select("row", "id", "digest").join(groups, "digest").select(
         "row", "id", "digest", F.col("best").alias("keep"), "rows")
     if clashes.isEmpty():
