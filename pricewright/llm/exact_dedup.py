@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.common import ascii_lower, new_folder, read_table, settle
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep the stream's state on disk, without reserving log space for every small store ahead.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -42,8 +46,9 @@ def _seen(path: str, staged: DataFrame) -> DataFrame:
     digest, rows and best (id and row of the document that stays)."""
     spark = staged.sparkSession
     state = new_folder(spark, "exact-state")
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = (spark.readStream.schema(staged.schema).parquet(path)
                  .groupBy("digest").agg(F.max(F.struct("id", "row")).alias("best"), F.count("*").alias("rows"))
@@ -52,7 +57,8 @@ def _seen(path: str, staged: DataFrame) -> DataFrame:
         query.awaitTermination()
         kept = spark.read.format("statestore").load(state)
     finally:
-        spark.conf.set(STATE_PROVIDER, before) if before else spark.conf.unset(STATE_PROVIDER)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     best, rows = kept.schema["value"].dataType.names
     return kept.select("key.digest", F.col(f"value.{best}").alias("best"), F.col(f"value.{rows}").alias("rows"))
 
