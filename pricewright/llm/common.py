@@ -38,3 +38,17 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def likely_members(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be among those of ``keys``, told by a bitmap of
+    2**27 key hashes: at most 4096 rows of 4 KB, so it is broadcast whatever the
+    number of keys. Every true member passes; an exact step then needs to shuffle
+    little else."""
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 27)) + 1
+    bitmap = (keys.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_position div 8 + 1 as int), 1)")), 16, 10).cast("long")
+    return (rows.withColumn("_bucket", F.bitmap_bucket_number(place)).withColumn("_position", F.bitmap_bit_position(place))
+            .join(F.broadcast(bitmap), "_bucket")
+            .where(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1).drop("_bucket", "_position", "_bits"))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.common import ascii_lower, new_folder, read_table, settle
+from pricewright.llm.common import ascii_lower, likely_members, new_folder, read_table, settle
 
 #: Keep the stream's state on disk, without reserving log space for every small store ahead.
 STATE_CONF = {
@@ -63,25 +63,11 @@ def _seen(path: str, staged: DataFrame) -> DataFrame:
     return kept.select("key.digest", F.col(f"value.{best}").alias("best"), F.col(f"value.{rows}").alias("rows"))
 
 
-def _marked(rows: DataFrame, digests: DataFrame) -> DataFrame:
-    """The rows whose digest may be among ``digests``, told by a bitmap of 2**27
-    digest hashes: at most 4096 rows of 4 KB, so it is broadcast whatever the
-    number of digests. Only what passes needs a shuffle."""
-    place = F.pmod(F.xxhash64("digest"), F.lit(1 << 27)) + 1
-    bitmap = (digests.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    position = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.expr("substring(bits, cast(position div 8 + 1 as int), 1)")), 16, 10).cast("long")
-    return (rows.withColumn("bucket", F.bitmap_bucket_number(place)).withColumn("position", position)
-            .join(F.broadcast(bitmap), "bucket")
-            .where(F.getbit(byte, (F.col("position") % 8).cast("int")) == 1).drop("bucket", "position", "bits"))
-
-
 def _decide(path: str, staged: DataFrame, text_col: str) -> DataFrame:
     """One row per staged row: row, id, digest, keep (struct of id and row), rows."""
     groups = settle(_seen(path, staged), "exact-groups")
     raw = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
-    hits = _marked(staged, groups.where("rows > 1").select("digest")).select("digest", ascii_lower(raw).alias("text"))
+    hits = likely_members(staged, groups.where("rows > 1").select("digest"), "digest").select("digest", ascii_lower(raw).alias("text"))
     clashes = settle(hits.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
                      .where("a != b").select("digest"), "exact-clashes")
     plain = staged.select("row", "id", "digest").join(groups, "digest").select(
