@@ -41,14 +41,26 @@ def ascii_lower(text: Column) -> Column:
 
 
 def likely_members(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` may be among those of ``keys``, told by a bitmap of
-    2**27 key hashes: at most 4096 rows of 4 KB, so it is broadcast whatever the
-    number of keys. Every true member passes; an exact step then needs to shuffle
-    little else."""
+    """``rows`` with the column ``likely``: whether their ``key`` may be among those
+    of ``keys``.
+
+    A bitmap of 2**27 key hashes tells; it has at most 4096 rows of 4 KB, so it is
+    broadcast whatever the number of keys. It is right about every true member, so
+    an exact step needs to shuffle little besides those."""
     place = F.pmod(F.xxhash64(key), F.lit(1 << 27)) + 1
     bitmap = (keys.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
     byte = F.conv(F.hex(F.expr("substring(_bits, cast(_position div 8 + 1 as int), 1)")), 16, 10).cast("long")
     return (rows.withColumn("_bucket", F.bitmap_bucket_number(place)).withColumn("_position", F.bitmap_bit_position(place))
-            .join(F.broadcast(bitmap), "_bucket")
-            .where(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1).drop("_bucket", "_position", "_bits"))
+            .join(F.broadcast(bitmap), "_bucket", "left")
+            .withColumn("likely", F.coalesce(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1, F.lit(False)))
+            .drop("_bucket", "_position", "_bits"))
+
+
+def without(docs: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
+    """The documents whose id is not in the column ``gone``; null ids stay. Only
+    likely members are shuffled, the others pass at once."""
+    rows = docs.select(F.col(f"`{id_col}`").alias("gone"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    marked = likely_members(rows, gone, "gone")
+    return (marked.where("not likely").select("doc.*")
+            .unionByName(marked.where("likely").join(gone, "gone", "left_anti").select("doc.*")))

@@ -30,27 +30,16 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _stage(docs: DataFrame, id_col: str, text_col: str, digest: Callable[[Column], Column]) -> tuple[str, DataFrame]:
-    """Store the documents with a row number and their digest; the folder and the table."""
-    path = new_folder(docs.sparkSession, "exact-docs")
-    text = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
-    staged = (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-              .select(F.monotonically_increasing_id().alias("row"), F.col(f"doc.{id_col}").alias("id"),
-                      digest(ascii_lower(text)).alias("digest"), "doc"))
-    staged.write.parquet(path)
-    return path, docs.sparkSession.read.schema(staged.schema).parquet(path)
-
-
-def _seen(path: str, staged: DataFrame) -> DataFrame:
-    """Run the stream over the staged rows and read its keyed state:
-    digest, rows and best (id and row of the document that stays)."""
-    spark = staged.sparkSession
+def _seen(prints: DataFrame, path: str) -> DataFrame:
+    """Run the stream over the fingerprints in ``path`` and read its keyed state:
+    digest, rows and best (id and fingerprint row of the document that stays)."""
+    spark = prints.sparkSession
     state = new_folder(spark, "exact-state")
     before = {key: spark.conf.get(key, None) for key in STATE_CONF}
     for key, value in STATE_CONF.items():
         spark.conf.set(key, value)
     try:
-        query = (spark.readStream.schema(staged.schema).parquet(path)
+        query = (spark.readStream.schema(prints.schema).parquet(path)
                  .groupBy("digest").agg(F.max(F.struct("id", "row")).alias("best"), F.count("*").alias("rows"))
                  .writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
@@ -60,25 +49,26 @@ def _seen(path: str, staged: DataFrame) -> DataFrame:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     best, rows = kept.schema["value"].dataType.names
-    return kept.select("key.digest", F.col(f"value.{best}").alias("best"), F.col(f"value.{rows}").alias("rows"))
-
-
-def _decide(path: str, staged: DataFrame, text_col: str) -> DataFrame:
-    """One row per staged row: row, id, digest, keep (struct of id and row), rows."""
-    groups = settle(_seen(path, staged), "exact-groups")
-    raw = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
-    hits = likely_members(staged, groups.where("rows > 1").select("digest"), "digest").select("digest", ascii_lower(raw).alias("text"))
-    clashes = settle(hits.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    return settle(kept.select("key.digest", F.col(f"value.{best}").alias("best"), F.col(f"value.{rows}").alias("rows")),
+                  "exact-groups")
+
+
+def _compare(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Fingerprints (row, id, digest), groups, the documents with digest, normalised
+    text and ``likely`` (the digest may repeat), and digests that different texts share.
+
+    ``docs`` has id and text, and may have more columns."""
+    text = ascii_lower(F.coalesce("text", F.lit("")))
+    docs = docs.withColumn("lower", text).withColumn("digest", digest(F.col("lower")))
+    path = new_folder(docs.sparkSession, "exact-prints")
+    prints = docs.select(F.monotonically_increasing_id().alias("row"), "id", "digest")
+    prints.write.parquet(path)
+    prints = docs.sparkSession.read.schema(prints.schema).parquet(path)
+    groups = _seen(prints, path)
+    marked = likely_members(docs, groups.where("rows > 1"), "digest")
+    clashes = settle(marked.where("likely").groupBy("digest").agg(F.min("lower").alias("a"), F.max("lower").alias("b"))
                      .where("a != b").select("digest"), "exact-clashes")
-    plain = staged.select("row", "id", "digest").join(groups, "digest").select(
-        "row", "id", "digest", F.col("best").alias("keep"), "rows")
-    if clashes.isEmpty():
-        return plain
-    # Different texts under one digest: group those rows by the text itself.
-    mixed = staged.join(clashes, "digest", "left_semi").select("row", "id", "digest", ascii_lower(raw).alias("text"))
-    by_text = mixed.groupBy("text").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("rows"))
-    return plain.join(clashes, "digest", "left_anti").unionByName(
-        mixed.join(by_text, "text").select("row", "id", "digest", "keep", "rows"))
+    return prints, groups, marked, clashes
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -91,18 +81,35 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     row of each group, also when rows repeat in full) and ``digest``. An empty
     table gives an empty result; other columns are ignored."""
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    path, staged = _stage(docs, "id", "text", digest)
-    return _decide(path, staged, "text").select(
-        F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), F.col("rows").alias("group_size"),
-        (F.col("row") == F.col("keep.row")).alias("kept"), "digest")
-
-
-def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    prints, groups, marked, clashes = _compare(docs, digest)
+    found = prints.join(groups, "digest").select("row", "id", "digest", "best", "rows")
+    if not clashes.isEmpty():  # different texts under one digest: group those rows by the text itself
+        mixed = settle(marked.join(clashes, "digest", "left_semi")
+                       .select(F.monotonically_increasing_id().alias("row"), "id", "digest", "lower"), "exact-mixed")
+        by_text = mixed.groupBy("lower").agg(F.max(F.struct("id", "row")).alias("best"), F.count("*").alias("rows"))
+        found = found.join(clashes, "digest", "left_anti").unionByName(
+            mixed.join(by_text, "lower").select("row", "id", "digest", "best", "rows"))
+    return found.select(F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), F.col("rows").alias("group_size"),
+                        (F.col("row") == F.col("best.row")).alias("kept"), "digest")
+
+
+def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """The documents, with all their columns, without the copies that
-    ``exact_copies`` drops."""
-    path, staged = _stage(docs, id_col, text_col, sha256)
-    kept = _decide(path, staged, text_col).where(F.col("row") == F.col("keep.row")).select("row")
-    return staged.join(kept, "row").select("doc.*")
+    ``exact_copies`` drops. Only texts whose digest repeats are stored and shuffled."""
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    _, _, marked, clashes = _compare(rows, digest)
+    repeated = settle(marked.where("likely").select(F.monotonically_increasing_id().alias("row"), "id", "digest", "doc"),
+                      "exact-repeated")
+    best = F.max(F.struct("id", "row")).alias("best")
+    kept = repeated.groupBy("digest").agg(best)
+    if not clashes.isEmpty():
+        text = ascii_lower(F.coalesce(F.col(f"doc.`{text_col}`"), F.lit("")))
+        kept = kept.join(clashes, "digest", "left_anti").select("best").unionByName(
+            repeated.join(clashes, "digest", "left_semi").groupBy(text.alias("lower")).agg(best).select("best"))
+    return (marked.where("not likely").select("doc.*")
+            .unionByName(repeated.join(settle(kept.select("best.row"), "exact-kept"), "row").select("doc.*")))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

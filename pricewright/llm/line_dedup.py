@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.common import read_table, settle
+from pricewright.llm.common import likely_members, read_table, settle
 
 SPACE = b" \t\n\x0b\x0c\r"
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -150,11 +150,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = settle(suspects.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"),
                                                   F.max(F.col("id").isNull()).alias("unnumbered"))
                       .where("first < last or (first is not null and unnumbered)").select("key", "first"), "line-repeats")
-    drops = (suspects.join(repeated, "key").where("id is null or id > first")
-             .groupBy("id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("drops")))
-    d = drops.select(F.col("id").alias("d_id"), F.col("text_hash").alias("d_hash"), "drops")
-    return (docs.join(d, F.col("id").eqNullSafe(F.col("d_id")) & (F.col("text_hash") == F.col("d_hash")), "left")
-            .select("id", "text", "drops")
+    drops = settle(suspects.join(repeated, "key").where("id is null or id > first")
+                   .groupBy(F.col("id").alias("d_id"), F.col("text_hash").alias("d_hash"))
+                   .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("drops")), "line-drops")
+    marked = likely_members(docs, drops.select(F.col("d_hash").alias("text_hash")), "text_hash")
+    same = F.col("id").eqNullSafe(F.col("d_id")) & (F.col("text_hash") == F.col("d_hash"))
+    return (marked.where("not likely").select("id", "text", F.lit(None).cast("array<int>").alias("drops"))
+            .unionByName(marked.where("likely").join(drops, same, "left").select("id", "text", "drops"))
             .mapInArrow(_drop_lines, "id long, text string, n_lines long, n_dropped long")
             .withColumnRenamed("id", id_col))
 

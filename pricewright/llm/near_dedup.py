@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import tokens
-from pricewright.llm.common import read_table, settle
+from pricewright.llm.common import likely_members, read_table, settle, without
 from pricewright.llm.components import connected_components
 
 WORDS = 5
@@ -166,7 +166,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .join(bands.where("n > 2").select("band", "a"), "band").select("a", F.col("node").alias("b")))
     family = connected_components(bands.select("a", F.col("z").alias("b")).unionByName(more))
 
-    members = (texts.join(classes.join(family, "node"), "node")
+    known = settle(classes.join(family, "node").drop("set_key"), "near-families")
+    members = (likely_members(texts, known, "node").where("likely").join(known, "node")
                .dropDuplicates(["node"]).select("component", "node", "n_shingles", "registers", "text"))
     members = settle(members, "near-members")
     blocks = settle(members.groupBy("component").agg(
@@ -197,7 +198,7 @@ def keep_one_near_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     links to one with a smaller id."""
     gone = settle(near_copies(docs, id_col, text_col, percent).where(~F.col("kept") & F.col(id_col).isNotNull())
                   .select(F.col(id_col).alias("gone")).distinct(), "near-gone")
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col("gone"), "left_anti")
+    return without(docs, gone, id_col)
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import tokens
-from pricewright.llm.common import likely_members, read_table, settle
+from pricewright.llm.common import likely_members, read_table, settle, without
 
 ORDER, SYMBOLS = 4, 32
 GRAMS = SYMBOLS ** ORDER
@@ -88,22 +88,22 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 def _fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     counts = np.zeros(GRAMS, np.int64)
     counts[table["gram"].to_numpy()] = table["n"].to_numpy()
-    logs = np.log(kneser_ney(counts.reshape((SYMBOLS,) * ORDER))).astype(np.float32).ravel()
-    entropy = -float((counts * logs).sum() / counts.sum())
+    logs = np.log(kneser_ney(counts.reshape((SYMBOLS,) * ORDER))).astype(np.float16).ravel()
+    entropy = -float((counts * logs.astype(float)).sum() / counts.sum())
     return pa.table({"model": [key[0].as_py()], "entropy": [entropy], "logs": pa.array([logs.tobytes()], pa.binary())})
 
 
 def train(trusted: DataFrame, lang_col: str = "lang", text_col: str = "text", max_languages: int = 32) -> dict:
     """Models by language: average surprise per symbol and log probabilities.
 
-    The ``max_languages`` languages with most trusted documents get a model of 4 MB
+    The ``max_languages`` languages with most trusted documents get a model of 2 MB
     each; a pooled model of all trusted texts serves the others."""
     named = trusted.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().orderBy(F.desc("count"), lang_col)
     languages = frozenset(r[0] for r in named.limit(max_languages).collect())
     counts = (trusted.select(lang_col, text_col).mapInArrow(lambda it: _count(it, languages), "model string, gram int, n long")
               .groupBy("model", "gram").agg(F.sum("n").alias("n")))
     models = counts.groupBy("model").applyInArrow(_fit, "model string, entropy double, logs binary")
-    return {r.model: (r.entropy, np.frombuffer(r.logs, np.float32)) for r in models.toLocalIterator()}
+    return {r.model: (r.entropy, np.frombuffer(r.logs, np.float16)) for r in models.toLocalIterator()}
 
 
 def _score(batches: Iterator[pa.RecordBatch], models: dict) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def text_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"),
                        F.col(f"`{text_col}`").alias("text"))
     trusted_ids = trusted_ids.where(F.col("id").isNotNull()).select("id").distinct()
-    trusted = likely_members(docs, trusted_ids, "id").join(trusted_ids, "id", "left_semi")
+    trusted = likely_members(docs, trusted_ids, "id").where("likely").join(trusted_ids, "id", "left_semi")
     models = docs.sparkSession.sparkContext.broadcast(train(trusted))
     scores = settle(docs.mapInArrow(lambda it: _score(it, models.value), "id long, lang string, perplexity double"),
                     "quality-scores")
@@ -161,7 +161,7 @@ def keep_good_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     rated = text_quality(docs, trusted_ids).where("doc_id is not null")
     gone = settle(rated.groupBy(F.col("doc_id").alias("gone")).agg(F.max("kept").alias("kept"))
                   .where("not kept").select("gone"), "quality-gone")
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    return without(docs, gone, "doc_id")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,9 +26,15 @@ def test_groups_equal_a_plain_grouping(spark):
 
 
 def test_full_texts_decide_when_digests_collide(spark):
+    def weak(text):
+        return F.encode(F.length(text).cast("string"), "utf-8")
+
     docs = made_up_docs(60)
-    got = exact_dedup.exact_copies(spark.createDataFrame(docs, SCHEMA),
-                                   digest=lambda t: F.encode(F.length(t).cast("string"), "utf-8")).collect()
+    df = spark.createDataFrame(docs, SCHEMA)
+    got = exact_dedup.exact_copies(df, digest=weak).collect()
+    kept = exact_dedup.keep_one_copy(df, digest=weak)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, e in expected(docs).items() if e[2])
+    assert kept.columns == df.columns
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got} == expected(docs) and len(got) == len(docs)
 
 
