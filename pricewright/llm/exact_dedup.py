@@ -53,9 +53,15 @@ def _seen(prints: DataFrame, path: str) -> DataFrame:
                   "exact-groups")
 
 
-def _compare(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Fingerprints (row, id, digest), groups, the documents with digest, normalised
-    text and ``likely`` (the digest may repeat), and digests that different texts share.
+def _clashes(rows: DataFrame) -> DataFrame:
+    """Digests that different normalised texts (``lower``) share."""
+    return settle(rows.groupBy("digest").agg(F.min("lower").alias("a"), F.max("lower").alias("b"))
+                  .where("a != b").select("digest"), "exact-clashes")
+
+
+def _compare(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fingerprints (row, id, digest), groups, and the documents with digest,
+    normalised text and ``likely`` (the digest may repeat).
 
     ``docs`` has id and text, and may have more columns."""
     text = ascii_lower(F.coalesce("text", F.lit("")))
@@ -65,10 +71,7 @@ def _compare(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataF
     prints.write.parquet(path)
     prints = docs.sparkSession.read.schema(prints.schema).parquet(path)
     groups = _seen(prints, path)
-    marked = likely_members(docs, groups.where("rows > 1"), "digest")
-    clashes = settle(marked.where("likely").groupBy("digest").agg(F.min("lower").alias("a"), F.max("lower").alias("b"))
-                     .where("a != b").select("digest"), "exact-clashes")
-    return prints, groups, marked, clashes
+    return prints, groups, likely_members(docs, groups.where("rows > 1"), "digest")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -81,7 +84,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     row of each group, also when rows repeat in full) and ``digest``. An empty
     table gives an empty result; other columns are ignored."""
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    prints, groups, marked, clashes = _compare(docs, digest)
+    prints, groups, marked = _compare(docs, digest)
+    clashes = _clashes(marked.where("likely"))
     found = prints.join(groups, "digest").select("row", "id", "digest", "best", "rows")
     if not clashes.isEmpty():  # different texts under one digest: group those rows by the text itself
         mixed = settle(marked.join(clashes, "digest", "left_semi")
@@ -99,13 +103,14 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``exact_copies`` drops. Only texts whose digest repeats are stored and shuffled."""
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
                        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    _, _, marked, clashes = _compare(rows, digest)
+    _, _, marked = _compare(rows, digest)
     repeated = settle(marked.where("likely").select(F.monotonically_increasing_id().alias("row"), "id", "digest", "doc"),
                       "exact-repeated")
+    text = ascii_lower(F.coalesce(F.col(f"doc.`{text_col}`"), F.lit("")))
+    clashes = _clashes(repeated.select("digest", text.alias("lower")))
     best = F.max(F.struct("id", "row")).alias("best")
     kept = repeated.groupBy("digest").agg(best)
     if not clashes.isEmpty():
-        text = ascii_lower(F.coalesce(F.col(f"doc.`{text_col}`"), F.lit("")))
         kept = kept.join(clashes, "digest", "left_anti").select("best").unionByName(
             repeated.join(clashes, "digest", "left_semi").groupBy(text.alias("lower")).agg(best).select("best"))
     return (marked.where("not likely").select("doc.*")

@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 22  # bytes handled together
+CHUNK = 1 << 20  # bytes handled together
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
