@@ -94,9 +94,7 @@ def train(plain: list[str], each: int = 200, rounds: int = 300, seed: int = 3) -
             gradient += 1e-3 * weights[f]
             squares[f] += gradient ** 2
             weights[f] -= 0.3 * gradient / np.sqrt(squares[f])
-    best = scores(slots, rows, len(texts), weights)[held_out]
-    right = best.argmax(1) == labels[held_out]
-    wrong = best.max(1)[~right]
+    wrong = scores(slots, rows, len(texts), weights)[held_out & (labels == len(FAMILIES))].max(1)
     return weights.astype(np.float32), float(max(0.0, np.quantile(wrong, 0.999) if len(wrong) else 0.0))
 
 

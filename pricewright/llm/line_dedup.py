@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.llm import tokens
 from pricewright.llm.common import likely_members, read_table, settle
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -60,7 +61,7 @@ def _fill(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBat
                                           ["segment", "once", "twice"])
 
     held: list[int] = []
-    for batch in batches:
+    for batch in tokens.small(batches, 0):
         for text in batch.column(0).cast(pa.binary()).to_pylist():
             held += [xxhash.xxh3_64_intdigest(k) for k in set(line_keys(text)) if long_enough(k)]
             if len(held) >= FLUSH:
@@ -99,7 +100,7 @@ def repeat_filter(docs: DataFrame, text_col: str, bits: int) -> np.ndarray:
 def _suspects(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Lines whose key the filter knows: id, text_hash, key and its line numbers."""
     bits = len(packed) * 8
-    for batch in batches:
+    for batch in tokens.small(batches, 2):
         ids, hashes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         owner, keys, lines = [], [], []
         for i, text in enumerate(batch.column(2).cast(pa.binary()).to_pylist()):
@@ -121,7 +122,7 @@ def _suspects(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in tokens.small(batches, 1):
         texts, totals, dropped = [], [], []
         for text, drops in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
             lines, gone = (text or b"").split(b"\n"), set(drops or ())

@@ -58,7 +58,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in tokens.small(batches, 1):
         sets = shingle_sets(batch.column(1))
         keys = [np.array([s.sum(), tokens.mixed(s ^ np.uint64(tokens.BASE)).sum()], np.uint64).tobytes() for s in sets]
         yield pa.RecordBatch.from_arrays([

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewright.llm import tokens
 from pricewright.llm.common import read_table, settle
 
 SIZE = 1024
@@ -51,7 +52,7 @@ def token_ids(text: str | None, folder: str) -> np.ndarray:
 def _pieces(batches: Iterator[pa.RecordBatch], folder: str, size: int) -> Iterator[pa.RecordBatch]:
     """Pieces of each document, each with its rank among this task's pieces of that length."""
     part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-    for batch in batches:
+    for batch in tokens.small(batches, 1):
         rows = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             ids = token_ids(text, folder)

@@ -54,7 +54,7 @@ def grams(data: np.ndarray, bounds: np.ndarray, first: int, last: int) -> tuple[
 def _count(batches: Iterator[pa.RecordBatch], languages: frozenset[str]) -> Iterator[pa.RecordBatch]:
     """Sequence counts of this task's texts by language, and over all of them."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in tokens.small(batches, 1):
         names = np.array([x if x in languages else POOLED for x in batch.column(0).to_pylist()], object)
         data, bounds = tokens.text_buffer(batch.column(1))
         for first, last in tokens.row_chunks(bounds):
@@ -107,7 +107,7 @@ def train(trusted: DataFrame, lang_col: str = "lang", text_col: str = "text", ma
 
 
 def _score(batches: Iterator[pa.RecordBatch], models: dict) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in tokens.small(batches, 2):
         names = [x if x in models else POOLED for x in batch.column(1).to_pylist()]
         data, bounds = tokens.text_buffer(batch.column(2))
         out = np.ones(len(batch))

@@ -7,12 +7,13 @@ cost is a few array operations however many words there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 20  # bytes handled together
+CHUNK = 1 << 19  # bytes handled together
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -56,6 +57,14 @@ def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed((sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
 
 
+def small(batches: Iterator[pa.RecordBatch], column: int, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about ``limit`` bytes of text in ``column``, so that
+    what a task makes of them stays small."""
+    for batch in batches:
+        for first, last in row_chunks(text_buffer(batch.column(column))[1], limit):
+            yield batch.slice(first, last - first)
+
+
 def row_chunks(bounds: np.ndarray, limit: int = CHUNK):
     """Ranges of rows with about ``limit`` bytes together; a longer row is alone."""
     first = 0
