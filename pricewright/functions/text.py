@@ -36,13 +36,11 @@ _DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def parse_amount(c: Column) -> Column:
     """Amount text to double: thousands commas dropped, a decimal literal with an
-    optional exponent, 'NaN' and 'Infinity' accepted; anything else is NULL."""
+    optional exponent or 'NaN'; anything else, infinity too, is NULL."""
     t = strip_py(F.regexp_replace(c, ",", ""))
     low = F.lower(t)
     return (F.when(t.rlike(_DECIMAL_LITERAL), t.try_cast("double"))
             .when(low.rlike(r"^[+-]?nan\z"), F.lit(float("nan")))
-            .when(low.rlike(r"^\+?inf(inity)?\z"), F.lit(float("inf")))
-            .when(low.rlike(r"^-inf(inity)?\z"), F.lit(float("-inf")))
             .otherwise(F.lit(None).cast("double")))
 
 

@@ -1,9 +1,7 @@
 """DuckDB SQL that states what several jobs return, kept beside the jobs.
 
 Each ``NAME.sql`` file in this folder is a second, independent statement of the
-job ``NAME`` over the raw tables, used to test it. Shared expression snippets
-are written once and inserted by name; jobs over the gold mart read it as a
-common table expression named ``pricing_mart``.
+job ``NAME`` over the raw tables, used to test it.
 """
 
 from __future__ import annotations
@@ -11,36 +9,20 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SNIPPETS = ("keyword_grade", "pattern_grade", "grade_score")
 # Inserted as {ws}: the white-space characters stripped from feed values.
 WHITE_SPACE = "white_space"
-OVER_MART = {"mart_value_counts", "imputed_scores_by_brand", "stamp_resolution_rates", "monthly_volume",
-             "segment_price_summary", "reconcile_key_coverage", "reconcile_snapshot"}
 
 
 def _text(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def _without_comments(sql: str) -> str:
+    sql = (HERE / f"{name}.sql").read_text(encoding="utf-8")
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
 def query_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
-    sql = _without_comments(_text(name))
-    for snippet in SNIPPETS:
-        sql = sql.replace("{" + snippet + "}", "(" + _without_comments(_text(snippet)) + ")")
-    sql = sql.replace("{ws}", "(" + _without_comments(_text(WHITE_SPACE)) + ")")
-    if name in OVER_MART:
-        mart = f"pricing_mart AS (\n{_without_comments(_text('pricing_mart'))}\n)"
-        if sql[:4].upper() == "WITH":
-            sql = f"WITH {mart},\n{sql[4:].lstrip()}"
-        else:
-            sql = f"WITH {mart}\n{sql}"
-    return sql
+    return _text(name).replace("{ws}", "(" + _text(WHITE_SPACE) + ")")
 
 
 def available() -> list[str]:
     """Names of the jobs that have a SQL statement."""
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in SNIPPETS and p.stem != WHITE_SPACE)
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != WHITE_SPACE)

@@ -40,10 +40,6 @@ def amount(v):
     low = t.lower()
     if low in ("nan", "+nan", "-nan"):
         return float("nan")
-    if low in ("inf", "+inf", "infinity", "+infinity"):
-        return float("inf")
-    if low in ("-inf", "-infinity"):
-        return float("-inf")
     return None
 
 
@@ -313,3 +309,12 @@ def test_feed_day_upsert_equals_ingest(spark):
     got = Counter(tuple(norm(x) for x in r) for r in feed.feed_day_upsert(spark, root).select(*cols).collect())
     want = Counter(tuple(norm(x) for x in r) for r in feed.feed_ingest(spark, root).select(*cols).collect())
     assert got == want
+
+
+def test_infinite_amounts_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from pricewright.functions.text import parse_amount
+
+    rows = spark.createDataFrame([("inf",), ("-Infinity",), ("1,234.5",), ("12d",)], "a string")
+    assert [r[0] for r in rows.select(parse_amount(F.col("a"))).collect()] == [None, None, 1234.5, None]
