@@ -81,18 +81,6 @@ def fill_unknown(df: DataFrame, columns: Sequence[str], value: str = "Unknown")
     return df.fillna(value, subset=list(columns))
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``parallelism`` tasks (default: the cluster's
-    default parallelism) when it arrives in fewer partitions, so CPU-heavy
-    parsing of a few large rows uses every core. A no-op for inputs that are
-    already split at least that finely, and for streams (whose micro-batches
-    are sized by the source)."""
-    if df.isStreaming:
-        return df
-    n = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
 def coerce_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     """Lenient casts for loading: a value that does not parse becomes NULL.
 

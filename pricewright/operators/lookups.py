@@ -1,31 +1,13 @@
-"""Lookup enrichment with size-checked broadcasts."""
+"""Lookup enrichment by equality joins; Spark broadcasts a lookup that is small enough."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup that is broadcast to every task. Larger lookups fall back to
-# a shuffle join chosen by the optimizer.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-class LookupTooLarge(ValueError):
-    """A lookup used as a literal map exceeds its row bound."""
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    a lookup unexpectedly grows.
-    """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
 
 def enrich_color(df: DataFrame, lookup: DataFrame, case_insensitive: bool = True,
-                 default: str = "Unknown", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 default: str = "Unknown") -> DataFrame:
     """Add ``color_segment`` by a left join on (brand, color).
 
     Keys are compared upper-cased and untrimmed (or exactly, when
@@ -36,7 +18,6 @@ def enrich_color(df: DataFrame, lookup: DataFrame, case_insensitive: bool = True
     right = lookup.select(norm(F.col("brand")).alias("_lk_brand"),
                           norm(F.col("color")).alias("_lk_color"),
                           F.col("color_segment").alias("_lk_segment"))
-    right = bounded_broadcast(right, max_rows)
     left = df.withColumn("_lk_b", norm(F.col("brand"))).withColumn("_lk_c", norm(F.col("color")))
     joined = left.join(right, (F.col("_lk_b") == F.col("_lk_brand"))
                        & (F.col("_lk_c") == F.col("_lk_color")), "left")
@@ -45,11 +26,10 @@ def enrich_color(df: DataFrame, lookup: DataFrame, case_insensitive: bool = True
 
 
 def lookup_year_code(df: DataFrame, codes: DataFrame, shape: Column, letter: Column,
-                     out: str = "mapped_year", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     out: str = "mapped_year") -> DataFrame:
     """Add ``out`` = year of the (shape, letter) row of the year-code table, by left join."""
     right = codes.select(F.col("shape_type").alias("_yc_shape"), F.col("letter").alias("_yc_letter"),
                          F.col("year").alias(out))
-    right = bounded_broadcast(right, max_rows)
     left = df.withColumn("_yc_s", shape).withColumn("_yc_l", letter)
     joined = left.join(right, (F.col("_yc_s") == F.col("_yc_shape"))
                        & (F.col("_yc_l") == F.col("_yc_letter")), "left")
@@ -63,22 +43,6 @@ def nested_document(docs: DataFrame, doc_name: str, value_type: str) -> DataFram
             .select(F.from_json("body", f"map<string, map<string, {value_type}>>").alias("doc")))
 
 
-def document_map(docs: DataFrame, doc_name: str, value_type: str,
-                 max_bytes: int = 16 << 20) -> Column:
-    """The named nested document as a constant map column (a scalar subquery).
-
-    The subquery runs once and its single value is shipped with the plan, so
-    no join is needed. The document's size is checked first.
-    """
-    size = (docs.filter(F.col("doc_name") == F.lit(doc_name))
-            .agg(F.count("*").alias("n"), F.max(F.length("body")).alias("len")).first())
-    if size["n"] > 1:
-        raise LookupTooLarge(f"document {doc_name!r} is listed {size['n']} times")
-    if size["len"] is not None and size["len"] > max_bytes:
-        raise LookupTooLarge(f"document {doc_name!r} holds {size['len']} characters")
-    return nested_document(docs, doc_name, value_type).select("doc").scalar()
-
-
 def flatten_document(docs: DataFrame, doc_name: str, value_type: str,
                      k1: str, k2: str, value: str) -> DataFrame:
     """Two-level JSON document to (k1, k2, value) rows, keys exactly as written."""

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import years
 from pricewright.operators.eligibility import active_items
-from pricewright.operators.lookups import document_map
-from pricewright.plans.lookups import YEAR_CODE_DOC
+from pricewright.plans.lookups import with_shape_year
 from pricewright.plans.pricing import with_generic_year
 from pricewright.sources.tables import read_table
 
@@ -58,14 +57,14 @@ def year_rule_disagreement(spark: SparkSession, root: str, brand: str = years.SH
     loans = read_table(spark, root, "loan_records").filter(F.col("brand") == F.lit(brand))
     stamps = loans.groupBy("year_stamp_holo_dc").agg(F.count(F.lit(1)).alias("rows"))
     codes = read_table(spark, root, "year_codes")
-    year_map = document_map(read_table(spark, root, "mapping_documents"), YEAR_CODE_DOC, "int")
     s = F.col("year_stamp_holo_dc")
     generic = with_generic_year(stamps.withColumn("product_year", F.lit(None).cast("string")), codes)
+    generic = with_shape_year(generic, read_table(spark, root, "mapping_documents"))
     final = F.col("product_year_final")
     audit_year = years.audit_year_mapping(s, years.audit_label(s))
     out = generic.select(
         "year_stamp_holo_dc", final.alias("generic_year"),
-        years.shape_decode(s, year_map).getField("product_year").alias("shape_year"),
+        F.col("_shape.product_year").alias("shape_year"),
         F.coalesce(audit_year.cast("string"), F.lit(years.UNKNOWN)).alias("audit_year"), "rows")
     same = ((F.col("generic_year") == F.col("shape_year")) & (F.col("shape_year") == F.col("audit_year")))
     return out.filter(~same)

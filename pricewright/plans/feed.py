@@ -205,7 +205,7 @@ def feed_value_audit(spark: SparkSession, root: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, k in enumerate(MAPPED_KEYS):
         v = _value(k)
-        has = F.map_contains_key("fields", F.lit(k))
+        has = F.coalesce(F.map_contains_key("fields", F.lit(k)), F.lit(False))
         blank = v.isNotNull() & (strip_py(v) == "")
         if k == FEED_AMOUNT_KEY:
             bad = v.isNotNull() & ~blank & parse_amount(v).isNull()
@@ -311,37 +311,68 @@ def feed_resume_after_stop(spark: SparkSession, root: str, lake: str | None = No
     return ingest_resumable(spark, responses, target, lake, name, batch_responses)
 
 
-# ----------------------------------------------------- partition-scoped upsert
+# ----------------------------------------------------------- day-scoped upsert
 
-def ingest_partitions(spark: SparkSession, responses: DataFrame, table_path: str, staging: str,
-                      now: dt.datetime | None = None) -> int:
-    """Upsert responses into the day-partitioned target at ``table_path``,
-    rewriting only the days the batch touches.
+DAY_LOG_SCHEMA = "version string, day date, path string"
 
-    Touched days are the batch rows' days and the current days of the keys it
-    replaces (so a key that moves leaves its old day). Those days are rebuilt
-    into ``staging`` first and then swapped in with dynamic partition
-    overwrite; every other day is left as it is. Returns the number of days
-    rewritten (0 for an empty or wholly invalid batch).
-    """
+
+def _day_folders(spark: SparkSession, table_path: str) -> list[tuple[dt.date | None, str]]:
+    """The folder of every day in the latest committed version of a day table."""
+    try:
+        log = spark.read.schema(DAY_LOG_SCHEMA).parquet(f"{table_path}/_days")
+    except AnalysisException:
+        return []
+    latest = log.agg(F.max("version")).first()[0]
+    return [(r.day, r.path) for r in log.filter(F.col("version") == latest).collect() if r.path]
+
+
+def _read_folders(spark: SparkSession, folders: list[tuple[dt.date | None, str]]) -> DataFrame:
+    paths = [path for _, path in folders]
+    rows = spark.read.schema(FEED_TARGET_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], FEED_TARGET_SCHEMA)
+    return rows.select(*FEED_TARGET_COLUMNS)
+
+
+def read_days(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest committed rows of a day table."""
+    return _read_folders(spark, _day_folders(spark, table_path))
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, table_path: str, days: set[dt.date | None]) -> None:
+    """Replace the given ``days`` of a day table by ``rows``, all at once.
+
+    Each day's rows lie in a folder of their own. New folders are written beside
+    the old ones and count once a list of all current folders is stored, so readers
+    see the whole change or nothing of it, and a day without rows is no longer listed."""
+    version = new_version()
+    data = f"{table_path}/v={version}"
+    (rows.withColumn("day", F.col("transfer_date")).repartitionByRange("day", KEY).sortWithinPartitions("day", KEY)
+     .write.mode("errorifexists").partitionBy("day").parquet(data))
+    filled = [r[0] for r in rows.select("transfer_date").distinct().collect()]
+    folders = [(d, path) for d, path in _day_folders(spark, table_path) if d not in days]
+    folders += [(d, f"{data}/day={d or '__HIVE_DEFAULT_PARTITION__'}") for d in filled]
+    log = [(version, d, path) for d, path in folders] or [(version, None, None)]
+    spark.createDataFrame(log, DAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/_days")
+
+
+def ingest_days(spark: SparkSession, responses: DataFrame, table_path: str, now: dt.datetime | None = None) -> int:
+    """Upsert responses into the day table at ``table_path``, rewriting only the days
+    the batch touches: those of its rows and those that its contracts leave.
+
+    Returns the number of days rewritten (0 for an empty or wholly invalid batch)."""
     now = now or dt.datetime.now(dt.timezone.utc)
+    folder = f"{table_path}/_batches/{new_version()}"
     batch = dedupe_batch(mapped_batch(responses))
-    batch.write.mode("errorifexists").parquet(f"{staging}/batch")
-    batch = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
-    if batch.limit(1).count() == 0:
-        return 0
-    current = spark.read.schema(FEED_TARGET_SCHEMA).parquet(table_path).select(*FEED_TARGET_COLUMNS)
-    moved_from = current.join(batch.select(KEY), KEY, "left_semi").select("transfer_date")
-    days = batch.select("transfer_date").unionByName(moved_from).distinct()
-    touched = current.join(days, current["transfer_date"].eqNullSafe(days["transfer_date"]), "left_semi")
-    rebuilt = merged(touched, batch, now)
-    rebuilt.write.mode("errorifexists").partitionBy("transfer_date").parquet(f"{staging}/days")
-    staged = spark.read.schema(FEED_TARGET_SCHEMA).parquet(f"{staging}/days").select(*FEED_TARGET_COLUMNS)
-    n_days = days.count()
-    (staged.repartitionByRange("transfer_date", KEY).sortWithinPartitions("transfer_date", KEY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("transfer_date").parquet(table_path))
-    return n_days
+    batch.write.mode("errorifexists").parquet(f"{folder}/new")
+    batch = spark.read.schema(batch.schema).parquet(f"{folder}/new")
+    folders = _day_folders(spark, table_path)
+    left = _read_folders(spark, folders).join(batch.select(KEY), KEY, "left_semi").select("transfer_date")
+    days = {r[0] for r in batch.select("transfer_date").unionByName(left).distinct().collect()}
+    if days:
+        touched = _read_folders(spark, [(d, path) for d, path in folders if d in days])
+        merged(touched, batch, now).write.mode("errorifexists").parquet(f"{folder}/merged")
+        rebuilt = spark.read.schema(FEED_TARGET_SCHEMA).parquet(f"{folder}/merged").select(*FEED_TARGET_COLUMNS)
+        replace_days(spark, rebuilt, table_path, days)
+    return len(days)
 
 
 def feed_key_history(spark: SparkSession, root: str) -> DataFrame:
@@ -362,14 +393,11 @@ def feed_key_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_day_upsert(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """The day-scoped upsert end to end: the feed target is laid out as a
-    day-partitioned table (once, when the job's table is new), then every
-    landed response is applied rewriting only the days it touches. Ends equal
-    to ``feed_ingest``."""
-    base = f"{lake or lake_root(spark)}/feed_days/{new_version()}"
-    table = f"{base}/target"
-    target = read_table(spark, root, "feed_target").select(*FEED_TARGET_COLUMNS)
-    (target.repartitionByRange("transfer_date", KEY).sortWithinPartitions("transfer_date", KEY)
-     .write.mode("errorifexists").partitionBy("transfer_date").parquet(table))
-    ingest_partitions(spark, read_table(spark, root, "feed_responses"), table, f"{base}/staging")
-    return spark.read.schema(FEED_TARGET_SCHEMA).parquet(table).select(*FEED_TARGET_COLUMNS)
+    """The day-scoped upsert end to end: the feed target is laid out as a day
+    table, then every landed response is applied, rewriting only the days it
+    touches. Ends equal to ``feed_ingest``."""
+    table = f"{lake or lake_root(spark)}/feed_days/{new_version()}"
+    responses, target = _inputs(spark, root)
+    replace_days(spark, target.select(*FEED_TARGET_COLUMNS), table, set())
+    ingest_days(spark, responses, table)
+    return read_days(spark, table)

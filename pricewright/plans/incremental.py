@@ -28,7 +28,8 @@ GOLD_LAYER, GOLD_TABLE = "gold", "contract_pricing_incremental"
 
 def fingerprints(df: DataFrame) -> DataFrame:
     """Per form: row count and two independent sums of row hashes."""
-    cols = [F.col(c) for c in PRE_SCORE_COLUMNS]
+    # Hashes skip NULLs, so a flag beside each value keeps its column apart from the next.
+    cols = [part for c in PRE_SCORE_COLUMNS for part in (F.col(c), F.col(c).isNull())]
     h1 = F.xxhash64(*cols)
     h2 = F.hash(*cols).cast("bigint")
     return df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"), F.sum(h1.cast("decimal(38,0)")).alias("h1"),

@@ -8,6 +8,7 @@ bronze load and then the layers, one run at a time.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 
@@ -21,9 +22,10 @@ from pricewright.plans.bronze import extract_eligible, load_bronze_from
 from pricewright.plans.pricing import mart_from_bronze
 from pricewright.schemas import BRONZE_SCHEMA
 from pricewright.session import lake_root, run_lock
-from pricewright.sources.publish import publish
+from pricewright.sources.publish import publish, read_current
 from pricewright.sources.tables import read_table
 
+
 def staging_checks() -> list[Check]:
     """Load key unique; brand, model, sub-model and condition present."""
     return [Check.unique("form_id")] + [Check.not_null(c) for c in ("brand", "model", "sub_model", "condition")]
@@ -50,23 +52,37 @@ def staging(bronze: DataFrame) -> DataFrame:
     return bronze.transform(lambda d: conform_schema(d, BRONZE_SCHEMA))
 
 
-def publish_layers_from(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame,
-                        lake: str) -> LayerRun:
-    """Check staging and mart; publish lookups and staging to silver and the mart
-    to gold only when all 13 checks pass."""
-    stg = staging(bronze)
-    mart = mart_from_bronze(bronze, colors, codes)
-    results = run_checks(stg, staging_checks()).unionByName(run_checks(mart, feature_checks()))
+def check_layers(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame) -> LayerRun:
+    """Run the 13 checks over the staging rows and the mart; writes nothing."""
+    results = run_checks(staging(bronze), staging_checks()).unionByName(
+        run_checks(mart_from_bronze(bronze, colors, codes), feature_checks()))
     # Thirteen small rows: materialise them once, so reporting and gating agree.
     rows = results.collect()
-    results = spark.createDataFrame(rows, results.schema)
-    if not all(r["passed"] for r in rows):
-        return LayerRun(results, False)
+    return LayerRun(spark.createDataFrame(rows, results.schema), all(r["passed"] for r in rows))
+
+
+def publish_silver(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame, lake: str) -> None:
+    """Publish the lookups and the staging rows."""
     publish(spark, colors, lake, "silver", "color_segments")
     publish(spark, codes, lake, "silver", "year_codes")
-    publish(spark, stg, lake, "silver", "stg_contract_records")
-    gold = publish(spark, mart, lake, "gold", "contract_pricing", sort_within=["form_id"])
-    return LayerRun(results, True, gold.count())
+    publish(spark, staging(bronze), lake, "silver", "stg_contract_records")
+
+
+def publish_gold(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame, lake: str) -> int:
+    """Publish the mart; returns its number of rows."""
+    return publish(spark, mart_from_bronze(bronze, colors, codes), lake, "gold", "contract_pricing",
+                   sort_within=["form_id"]).count()
+
+
+def publish_layers_from(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame,
+                        lake: str) -> LayerRun:
+    """Check staging and mart; publish lookups and staging to silver and the mart
+    to gold only when all 13 checks pass."""
+    run = check_layers(spark, bronze, colors, codes)
+    if run.passed:
+        publish_silver(spark, bronze, colors, codes, lake)
+        run.gold_rows = publish_gold(spark, bronze, colors, codes, lake)
+    return run
 
 
 def publish_layers(spark: SparkSession, root: str, lake: str | None = None,
@@ -102,30 +118,40 @@ def _with_retries(fn, retries: int, wait_seconds: float):
 
 def daily_refresh(spark: SparkSession, root: str, lake: str | None = None, retries: int = 2,
                   wait_seconds: float = 1.0) -> DataFrame:
-    """One scheduled run: bronze load, then checks, then gold, under a run lock.
+    """One scheduled run: bronze load, then checks, then silver and gold, under a run lock.
 
-    Returns one row per stage with status 'ok', 'failed' or 'skipped'.
+    Only the step that failed is retried. Returns one row per stage with status
+    'ok', 'failed' or 'skipped' and the rows it wrote (13 for the checks).
     """
     lake = lake or lake_root(spark)
-    out = []
+    contracts, colors, codes = (read_table(spark, root, t) for t in ("contract_records", "color_segments", "year_codes"))
+
+    def load() -> int:
+        return load_bronze_from(spark, contracts, lake).count()
+
+    def bronze() -> DataFrame:
+        return read_current(spark, lake, "bronze", "contract_records", BRONZE_SCHEMA)
+
+    def check() -> int:
+        if not check_layers(spark, bronze(), colors, codes).passed:
+            raise QualityCheckFailed("layer checks failed")
+        return 13
+
+    def gold() -> int:
+        _with_retries(lambda: publish_silver(spark, bronze(), colors, codes, lake), retries, wait_seconds)
+        return _with_retries(lambda: publish_gold(spark, bronze(), colors, codes, lake), retries, wait_seconds)
+
+    stages = {"bronze": lambda: _with_retries(load, retries, wait_seconds),
+              "checks": lambda: _with_retries(check, retries, wait_seconds), "gold": gold}
+    out: list[tuple[str, str, int]] = []
     with run_lock(spark, lake, "daily_refresh"):
-        contracts = read_table(spark, root, "contract_records")
-        try:
-            bronze = _with_retries(lambda: load_bronze_from(spark, contracts, lake), retries, wait_seconds)
-            out.append(("bronze", "ok", bronze.count()))
-        except Exception:
-            out += [("bronze", "failed", 0), ("checks", "skipped", 0), ("gold", "skipped", 0)]
-            return spark.createDataFrame(out, STAGE_SCHEMA)
-        colors = read_table(spark, root, "color_segments")
-        codes = read_table(spark, root, "year_codes")
-        try:
-            run = _with_retries(lambda: publish_layers_from(spark, bronze, colors, codes, lake),
-                                retries, wait_seconds)
-        except Exception:
-            out += [("checks", "failed", 0), ("gold", "skipped", 0)]
-            return spark.createDataFrame(out, STAGE_SCHEMA)
-        if not run.passed:
-            out += [("checks", "failed", 0), ("gold", "skipped", 0)]
-        else:
-            out += [("checks", "ok", 13), ("gold", "ok", run.gold_rows)]
+        for stage, step in stages.items():
+            if any(status != "ok" for _, status, _ in out):
+                out.append((stage, "skipped", 0))
+                continue
+            try:
+                out.append((stage, "ok", step()))
+            except Exception:
+                logging.getLogger(__name__).exception("stage %s failed", stage)
+                out.append((stage, "failed", 0))
     return spark.createDataFrame(out, STAGE_SCHEMA)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions import years
 from pricewright.operators.eligibility import eligible
-from pricewright.operators.lookups import bounded_broadcast, flatten_document
+from pricewright.operators.lookups import flatten_document, lookup_year_code
 from pricewright.session import lake_root, new_version
 from pricewright.sources.csv import read_csv_text, write_csv
 from pricewright.sources.tables import read_table
@@ -30,6 +31,15 @@ def year_code_rows(docs: DataFrame) -> DataFrame:
     return flatten_document(docs, YEAR_CODE_DOC, "int", "shape_type", "letter", "year")
 
 
+def with_shape_year(df: DataFrame, docs: DataFrame, stamp: str = "year_stamp_holo_dc") -> DataFrame:
+    """Add ``_shape``, the product year and letter that the year-code document
+    gives a letter-and-shape stamp."""
+    codes = year_code_rows(docs).dropDuplicates(["shape_type", "letter"])
+    code = years.shape_code(F.col(stamp))
+    dated = lookup_year_code(df, codes, code.getField("shape"), code.getField("letter"), "_listed_year")
+    return dated.withColumn("_shape", years.shape_decode(F.col(stamp), F.col("_listed_year"))).drop("_listed_year")
+
+
 def flatten_palette(spark: SparkSession, root: str) -> DataFrame:
     """The palette document under ``root`` as (brand, color, color_segment) rows."""
     return palette_rows(read_table(spark, root, "mapping_documents"))
@@ -102,6 +112,6 @@ def color_lookup_misses(spark: SparkSession, root: str) -> DataFrame:
         F.upper("brand").alias("brand_key"), F.upper("color").alias("color_key"))
     keys = read_table(spark, root, "color_segments").select(
         F.upper("brand").alias("_b"), F.upper("color").alias("_c"))
-    misses = c.join(bounded_broadcast(keys.distinct()),
+    misses = c.join(keys,
                     (F.col("brand_key") == F.col("_b")) & (F.col("color_key") == F.col("_c")), "left_anti")
     return misses.groupBy("brand_key", "color_key").agg(F.count(F.lit(1)).alias("rows"))

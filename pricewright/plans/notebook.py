@@ -17,11 +17,10 @@ from pyspark.sql import types as T
 from pricewright.functions import grading, years
 from pricewright.functions.text import tidy_text as tidy
 from pricewright.operators.eligibility import (active_items as select_active, conform_schema,
-                                               normalize_column_names, priced, spread)
-from pricewright.operators.lookups import bounded_broadcast, document_map
+                                               normalize_column_names, priced)
 from pricewright.operators.stats import amount_audit as audit_amount
 from pricewright.operators.stats import median_scalar
-from pricewright.plans.lookups import YEAR_CODE_DOC, palette_rows
+from pricewright.plans.lookups import palette_rows, with_shape_year
 from pricewright.schemas import BRAND_RULES_COLUMNS, LOAN_SILVER_COLUMNS, LOAN_SILVER_TEXT
 from pricewright.session import lake_root
 from pricewright.sources.publish import publish
@@ -46,11 +45,10 @@ def build_brand_rules_mart(silver: DataFrame, docs: DataFrame,
                            serial_brand: str = years.SERIAL_RULE_BRAND,
                            shape_brand: str = years.SHAPE_RULE_BRAND) -> DataFrame:
     """The 17-column notebook gold table from silver loans and the lookup documents."""
-    palette = bounded_broadcast(palette_rows(docs).select(
+    palette = palette_rows(docs).select(
         F.col("brand").alias("_p_brand"), F.col("color").alias("_p_color"),
-        F.col("color_segment").alias("_p_segment")))
-    year_map = document_map(docs, YEAR_CODE_DOC, "int")
-    graded = (spread(silver)
+        F.col("color_segment").alias("_p_segment"))
+    graded = (silver
               .withColumn("condition", grading.pattern_grade(F.col("brand"), F.col("condition"),
                                                              override_brand=override_brand))
               .withColumn("estimate_amount", F.coalesce(F.col("actual_price"), F.col("estimate_amount")))
@@ -60,10 +58,8 @@ def build_brand_rules_mart(silver: DataFrame, docs: DataFrame,
                .withColumn("color_segment", F.coalesce(F.col("_p_segment"), F.lit(grading.UNKNOWN)))
                .drop("_p_brand", "_p_color", "_p_segment"))
     serial = years.serial_year(F.col("brand"), F.col("product_year"), F.col("year_stamp_holo_dc"), serial_brand)
-    shape = years.shape_decode(F.col("year_stamp_holo_dc"), year_map)
     is_shape = F.coalesce(F.col("brand") == F.lit(shape_brand), F.lit(False))
-    dated = (colored.withColumn("product_year", serial)
-             .withColumn("_shape", shape)
+    dated = (with_shape_year(colored, docs).withColumn("product_year", serial)
              .withColumn("year_letter", F.when(is_shape, F.col("_shape.year_letter")))
              .withColumn("product_year", F.when(is_shape, F.col("_shape.product_year"))
                          .otherwise(F.col("product_year")))
@@ -150,10 +146,8 @@ def decode_serial_year(spark: SparkSession, root: str, brand: str = years.SERIAL
 def decode_shape_year(spark: SparkSession, root: str, brand: str = years.SHAPE_RULE_BRAND) -> DataFrame:
     """Letter-and-shape decoding of the shape-rule brand's loans with the year-code document."""
     loans = read_table(spark, root, "loan_records").filter(F.col("brand") == F.lit(brand))
-    year_map = document_map(read_table(spark, root, "mapping_documents"), YEAR_CODE_DOC, "int")
-    d = years.shape_decode(F.col("year_stamp_holo_dc"), year_map)
-    return loans.select("form_id", "year_stamp_holo_dc", d.getField("product_year").alias("product_year"),
-                        d.getField("year_letter").alias("year_letter"))
+    dated = with_shape_year(loans, read_table(spark, root, "mapping_documents"))
+    return dated.select("form_id", "year_stamp_holo_dc", "_shape.product_year", "_shape.year_letter")
 
 
 def tidy_text(spark: SparkSession, root: str) -> DataFrame:

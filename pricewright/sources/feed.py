@@ -8,11 +8,9 @@ element becomes a ``map<string, string>`` of its keys to their values as text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.eligibility import spread
-
 # The envelope, down to the rows array. Elements are kept as raw JSON text
 # first, so that one element that is not an object cannot void the others.
 ENVELOPE_SCHEMA = "struct<query_result:struct<data:struct<rows:array<string>>>>"
@@ -21,25 +19,33 @@ ELEMENT_SCHEMA = "map<string, string>"
 RESPONSE_COLUMNS = ["response_id", "requested_at", "date_from", "date_to"]
 
 
+def is_json(body: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser stops at the end of the first value, so the text is read as the
+    member of an array and of an object: text that follows it breaks at least one."""
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string, string>")
+    return in_array.isNotNull() & in_object.isNotNull()
+
+
 def with_rows(responses: DataFrame) -> DataFrame:
     """Add ``rows`` (array of element maps, NULL when there is no rows array) and
     ``reason`` ('unparseable', 'no_rows', 'empty', or NULL for a usable response)."""
-    raw = F.from_json(F.col("body"), ENVELOPE_SCHEMA).getField("query_result").getField("data").getField("rows")
+    envelope = F.when(is_json(F.col("body")), F.from_json(F.col("body"), ENVELOPE_SCHEMA))
+    raw = envelope.getField("query_result").getField("data").getField("rows")
     rows = F.transform(raw, lambda e: F.from_json(e, ELEMENT_SCHEMA))
     reason = (F.when(raw.isNotNull() & (F.size(raw) > 0), F.lit(None).cast("string"))
               .when(raw.isNotNull(), F.lit("empty"))
-              .when(F.try_parse_json(F.col("body")).isNull(), F.lit("unparseable"))
-              .otherwise(F.lit("no_rows")))
+              .when(is_json(F.col("body")), F.lit("no_rows"))
+              .otherwise(F.lit("unparseable")))
     return responses.withColumn("rows", rows).withColumn("reason", reason)
 
 
 def feed_elements(responses: DataFrame) -> DataFrame:
     """One row per report element of every usable response, in arrival order:
-    response columns, ``position`` (0-based index in the array) and ``fields``.
-
-    Bodies are spread over all cores first when they arrive in few partitions.
-    """
-    parsed = with_rows(spread(responses)).filter(F.col("reason").isNull())
+    response columns, ``position`` (0-based index in the array) and ``fields``."""
+    parsed = with_rows(responses).filter(F.col("reason").isNull())
     return parsed.select(*RESPONSE_COLUMNS, F.posexplode("rows").alias("position", "fields"))
 
 

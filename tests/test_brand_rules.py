@@ -1,224 +1,91 @@
-"""Notebook jobs checked against a plain-Python statement of the brand rules.
+"""Brand-rule jobs on a small loan table with results worked out by hand.
 
-The plain-Python functions below use Python's own regular expressions and
-string methods, so they also check that word boundaries, white space and case
-rules carry over to Spark's regex dialect.
-"""
+The loans, brands and lookup documents are made up for these tests. The stamp
+rules themselves are covered stamp by stamp in test_rules.py."""
 
 import json
-import re
-import statistics
-from collections import Counter
+import tempfile
+from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 
 from pricewright.plans import audit, notebook
-from conftest import _norm, data_dir
-
-UNKNOWN_TOKENS = {"ไม่ระบุ", "จำไม่ได้", "ไม่ทราบ", "ไม่แน่ใจ"}
-WS = "[ \t\n\r\f\v]"
-# Percentages before the percent sign; '~' stands for a dash between two numbers.
-PATTERNS = [("NEW", "100"), ("UNUSED", "99"), ("LIKE_NEW", "95~98"), ("GOOD", "94~90"), ("FAIR", "89~(85|80)"),
-            ("POOR", "84~80"), ("DAMAGED", "79~70"), ("BREAKAGE", "69~60"), ("RECONSIDER", "(5[0-9]|[0-4][0-9])")]
-SCORES = {"NEW": 100, "UNUSED": 99, "LIKE_NEW": 97, "GOOD": 92, "FAIR": 87, "POOR": 82, "DAMAGED": 75,
-          "BREAKAGE": 65, "RECONSIDER": 59}
-PREFIX = {"11": "2006", "12": "2008", "13": "2009", "14": "2010", "15": "2011", "16": "2012", "17": "2012",
-          "18": "2013", "19": "2014", "20": "2014", "21": "2015", "22": "2016", "23": "2017", "24": "2017",
-          "25": "2018", "26": "2018", "27": "2019", "28": "2019", "29": "2020", "30": "2021", "31": "2021",
-          "32": "2022"}
-
-
-def pattern_grade(brand, condition):
-    if brand is not None and brand.upper() == "HASKARI":
-        return "LIKE_NEW"
-    if condition is None:
-        return None
-    for grade, p in PATTERNS:
-        rx = p.replace("~", f"{WS}*[-–]{WS}*") + f"{WS}*[%％]"
-        if re.search(rx, condition):
-            return grade
-    return "Unknown"
-
-
-def serial(stamp):
-    t = stamp.strip(" ")
-    if t == "" or re.fullmatch(r"-+", t) or t.lower() in ("n/a", "na") or t in UNKNOWN_TOKENS:
-        return None
-    if re.search(rf"metal{WS}*plate", stamp.lower()):
-        return "metal plate"
-    m = re.search(rf"\({WS}*((?:19|20)[0-9]{{2}})", stamp)
-    if m:
-        return m.group(1)
-    if re.fullmatch(r"(19|20)[0-9]{2}", stamp):
-        return stamp
-    if "holo" in stamp.lower() or t.lower() == "microchip" or re.fullmatch(r"[A-Za-z0-9]{6,9}", stamp):
-        return "metal plate"
-    m = re.search(r"[0-9]{8}", stamp)
-    if m:
-        return PREFIX.get(m.group(0)[:2], "metal plate")
-    return "metal plate"
-
-
-def shape(stamp, ymap):
-    if stamp is None:
-        return ("Unknown", "Unknown")
-    s = stamp.upper().strip()
-    s = re.sub(r"[()\[\]*]", " ", s)
-    s = re.sub(r"SQAURE|SQUAER|SQURE", "SQUARE", s)
-    s = re.sub(r"\s+", " ", s).strip()
-    if s in {"", "NAN"} | UNKNOWN_TOKENS:
-        return ("Unknown", "Unknown")
-    m = re.search(r"[A-Z]", s)
-    letter = m.group(0) if m else None
-    if re.search(r"2008\s*/\s*\[?L\]?", s):
-        return ("2018", "2018")
-    m = re.search(r"\b(19|20)\d{2}\b", s)
-    if m:
-        return (m.group(0), m.group(0))
-    for word, key, label in (("SQUARE", "square_shape", "Square"), ("CIRCLE", "circle_shape", "Circle")):
-        m = re.search(rf"([A-Z])\s*{word}", s)
-        if m:
-            y = ymap.get(key, {}).get(m.group(1))
-            return (str(y) if y else "Unknown", f"{m.group(1)} {label}")
-    if letter and re.search(r"\d", s):
-        y = ymap.get("without_shape_new", {}).get(letter)
-        if y:
-            return (str(y), f"{letter} {y}")
-    if re.fullmatch(r"[A-Z]", s):
-        y = ymap.get("without_shape_new", {}).get(s)
-        return (str(y), f"{s} {y}") if y else ("Unknown", s)
-    return ("Unknown", "Unknown")
-
-
-def audit_row(stamp):
-    if stamp is None:
-        return (None, None)
-    m = re.search(r"\b(19\d{2}|20\d{2})\b", stamp)
-    year = int(m.group(1)) if m else None
-    label = None
-    s = stamp.strip()
-    if s:
-        s = re.sub(r"\s+", " ", s)
-        m = re.search(r"\b(square|circle)\b", s, flags=re.IGNORECASE)
-        if m:
-            word = "Square" if m.group(1).lower() == "square" else "Circle"
-            before = re.findall(r"\b([A-Za-z])\b", s[:m.start()].strip())
-            after = re.search(r"\b([A-Za-z])\b", s[m.end():].strip())
-            if before:
-                label = f"{before[-1].upper()} {word}"
-            elif after:
-                label = f"{after.group(1).upper()} {word}"
-        else:
-            for i, ch in enumerate(s):
-                if "A" <= ch <= "Z" and not (i > 0 and s[i - 1].isdigit()) \
-                        and not (i + 1 < len(s) and s[i + 1].isdigit()):
-                    label = ch
-                    break
-    if year is None and label is not None:
-        square = {ch: 1997 + i for i, ch in enumerate("ABCDEFGHIJKLMNOPQR")}
-        circle = {ch: 1971 + i for i, ch in enumerate("ABCDEFGHIJKLMNOPQRSTUVWXYZ")}
-        bare = {ch: 2015 + i for i, ch in enumerate("TXACDYZUBWK")}
-        if label.endswith("Square"):
-            year = square.get(label.replace("Square", "").strip())
-        elif label.endswith("Circle"):
-            year = circle.get(label.replace("Circle", "").strip())
-        elif len(label) == 1:
-            year = bare.get(label)
-    return (year, label)
-
-
-def docs(root):
-    rows = pq.read_table(f"{root}/mapping_documents.parquet").to_pylist()
-    return {r["doc_name"]: json.loads(r["body"]) for r in rows}
-
-
-def expected_mart(root):
-    d = docs(root)
-    palette = {(b, c): seg for b, cs in d["brand_palette"].items() for c, seg in cs.items()}
-    out = []
-    for r in pq.read_table(f"{root}/loan_records.parquet").to_pylist():
-        if r["type"] != "Bag" or r["status"] != 1:
-            continue
-        amount = r["actual_price"] if r["actual_price"] is not None else (
-            int(r["estimate_amount"]) if r["estimate_amount"] is not None else None)
-        year, letter = r["product_year"], None
-        if r["brand"] == "ORVELLE" and year is None and r["year_stamp_holo_dc"] is not None:
-            year = serial(r["year_stamp_holo_dc"])
-        if r["brand"] == "HASKARI":
-            year, letter = shape(r["year_stamp_holo_dc"], d["year_code_map"])
-        seg = ("metal plate" if year == "metal plate" else "not metal plate") if r["brand"] == "ORVELLE" else "Unknown"
-        if amount is None or amount == 0:
-            continue
-        grade = pattern_grade(r["brand"], r["condition"])
-        out.append([r["contract_num"], r["form_id"], r["brand"], r["model"], r["sub_model"], r["size"], r["color"],
-                    r["hardware"], r["material"], grade, year if year is not None else "Unknown", amount,
-                    palette.get((r["brand"], r["color"]), "Unknown"), letter if letter is not None else "Unknown",
-                    seg, SCORES.get(grade)])
-    scores = [row[-1] for row in out if row[-1] is not None]
-    median = statistics.median(scores) if scores else None
-    for row in out:
-        s = row[-1] if row[-1] is not None else median
-        row[-1] = float(s) if s is not None else None
-        row.append("Unknown" if s is None else "Low Condition" if s < 82.54416876904165
-                   else "Medium Condition" if s < 94.21111748929775 else "High Condition")
-    return Counter(tuple(_norm(v) for v in row) for row in out)
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_brand_rules_mart(spark, scale):
-    root = data_dir(scale)
-    got = Counter(tuple(_norm(v) for v in r) for r in notebook.brand_rules_rows(spark, root).collect())
-    assert got == expected_mart(root)
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_stamp_audit(spark, scale):
-    root = data_dir(scale)
-    want = Counter()
-    for r in pq.read_table(f"{root}/loan_records.parquet").to_pylist():
-        if r["type"] == "Bag" and r["status"] == 1 and r["brand"] == "HASKARI":
-            year, label = audit_row(r["year_stamp_holo_dc"])
-            want[(r["form_id"], r["year_stamp_holo_dc"], label, year, year is not None)] += 1
-    got = Counter(tuple(r) for r in audit.stamp_audit(spark, root).collect())
-    assert got == want
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_shape_and_serial_decoding(spark, scale):
-    root = data_dir(scale)
-    ymap = docs(root)["year_code_map"]
-    loans = pq.read_table(f"{root}/loan_records.parquet").to_pylist()
-    want = Counter((r["form_id"], r["year_stamp_holo_dc"]) + shape(r["year_stamp_holo_dc"], ymap)
-                   for r in loans if r["brand"] == "HASKARI")
-    assert Counter(tuple(r) for r in notebook.decode_shape_year(spark, root).collect()) == want
-    want = Counter()
-    for r in loans:
-        if r["brand"] == "ORVELLE" and r["product_year"] is None and r["year_stamp_holo_dc"] is not None:
-            y = serial(r["year_stamp_holo_dc"])
-            want[(r["form_id"], r["year_stamp_holo_dc"], y,
-                  "metal plate" if y == "metal plate" else "not metal plate")] += 1
-    assert Counter(tuple(r) for r in notebook.decode_serial_year(spark, root).collect()) == want
-
-
-def tidy(x):
-    """Python statement of the text tidy rule."""
-    if x is None:
-        return None
-    s = re.sub(r"\s+", " ", x.strip())
-    s = re.sub(r"\s*([/\-.])\s*", r"\1", s)
-    return " ".join(w if w.isupper() else w.lower().title() for w in s.split(" "))
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_tidy_text_matches_python(spark, scale):
-    root = data_dir(scale)
-    cols = ("model", "color", "hardware", "material")
-    want = Counter((r["form_id"],) + tuple(tidy(r[c]) for c in cols)
-                   for r in pq.read_table(f"{root}/loan_records.parquet").to_pylist())
-    assert Counter(tuple(r) for r in notebook.tidy_text(spark, root).collect()) == want
-
-
-def test_year_rules_disagree_only_where_they_differ(spark):
-    rows = audit.year_rule_disagreement(spark, data_dir()).collect()
-    assert rows and all(len({r.generic_year, r.shape_year, r.audit_year}) > 1 for r in rows)
+from pricewright.schemas import DOCUMENT_SCHEMA, TABLE_SCHEMAS
+
+DOCUMENTS = {"brand_palette": {"ORVELLE": {"red": "popular"}, "HASKARI": {"red": "limited"}},
+             "year_code_map": {"square_shape": {"B": 2019}, "circle_shape": {"B": 2011}, "without_shape_new": {"D": 2024}}}
+BAG = {"type": "Bag", "status": 1, "color": "red", "estimate_amount": Decimal(50)}
+LOANS = [
+    BAG | {"form_id": 1, "brand": "ORVELLE", "condition": "99%", "year_stamp_holo_dc": "no. 25123456", "actual_price": 80},
+    BAG | {"form_id": 2, "brand": "ORVELLE", "condition": "94 - 90 %", "year_stamp_holo_dc": "Holo", "color": "Red"},
+    BAG | {"form_id": 3, "brand": "HASKARI", "year_stamp_holo_dc": "[b] sqaure", "product_year": "1999", "actual_price": -5},
+    BAG | {"form_id": 4, "brand": "SELMORA", "condition": "worn", "product_year": "2011"},
+    BAG | {"form_id": 5, "brand": "ORVELLE", "condition": "100%", "actual_price": 0},
+    BAG | {"form_id": 6, "brand": "ORVELLE", "condition": "100%", "status": 2},
+    BAG | {"form_id": 7, "brand": "ORVELLE", "condition": "100%", "type": "bag"},
+    BAG | {"form_id": 8, "brand": "HASKARI", "year_stamp_holo_dc": "Q"},
+    BAG | {"form_id": 9, "brand": "HASKARI", "year_stamp_holo_dc": "Q"},
+    BAG | {"form_id": 10, "brand": "HASKARI"},
+    BAG | {"form_id": 11, "brand": "HASKARI", "year_stamp_holo_dc": "D"},
+]
+
+
+@pytest.fixture(scope="module")
+def root(spark):
+    folder = tempfile.mkdtemp()
+    schema = TABLE_SCHEMAS["loan_records"]
+    spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in LOANS], schema).write.parquet(
+        f"{folder}/loan_records.parquet")
+    spark.createDataFrame([(n, "1", json.dumps(d)) for n, d in DOCUMENTS.items()], DOCUMENT_SCHEMA).write.parquet(
+        f"{folder}/mapping_documents.parquet")
+    spark.createDataFrame([("without_shape_old", "D", 2004)], TABLE_SCHEMAS["year_codes"]).write.parquet(
+        f"{folder}/year_codes.parquet")
+    return folder
+
+
+def test_brand_rules_mart(spark, root):
+    rows = notebook.brand_rules_rows(spark, root).select(
+        "form_id", "condition", "condition_score", "condition_segment", "estimate_amount", "color_segment",
+        "product_year", "year_letter", "product_year_segment").orderBy("form_id").collect()
+    high, shape = "High Condition", ("LIKE_NEW", 97.0, "High Condition", 50, "limited")
+    assert [tuple(r) for r in rows] == [
+        (1, "UNUSED", 99.0, high, 80, "popular", "2018", "Unknown", "not metal plate"),
+        (2, "GOOD", 92.0, "Medium Condition", 50, "Unknown", "metal plate", "Unknown", "metal plate"),
+        (3, "LIKE_NEW", 97.0, high, -5, "limited", "2019", "B Square", "Unknown"),
+        (4, "Unknown", 97.0, high, 50, "Unknown", "2011", "Unknown", "Unknown"),
+        (8, *shape, "Unknown", "Q", "Unknown"),
+        (9, *shape, "Unknown", "Q", "Unknown"),
+        (10, *shape, "Unknown", "Unknown", "Unknown"),
+        (11, *shape, "2024", "D 2024", "Unknown"),
+    ]
+
+
+def test_year_decoding_jobs(spark, root):
+    serial = notebook.decode_serial_year(spark, root).orderBy("form_id").collect()
+    assert [tuple(r) for r in serial] == [(1, "no. 25123456", "2018", "not metal plate"),
+                                          (2, "Holo", "metal plate", "metal plate")]
+    shape = {r.form_id: (r.product_year, r.year_letter) for r in notebook.decode_shape_year(spark, root).collect()}
+    assert shape == {3: ("2019", "B Square"), 8: ("Unknown", "Q"), 9: ("Unknown", "Q"), 10: ("Unknown", "Unknown"),
+                     11: ("2024", "D 2024")}
+
+
+def test_grades_of_both_rule_sets(spark, root):
+    grades = {r.form_id: r.grade for r in notebook.grade_by_patterns(spark, root).collect()}
+    assert grades == {1: "UNUSED", 2: "GOOD", 3: "LIKE_NEW", 4: "Unknown", 5: "NEW", 6: "NEW", 7: "NEW", 8: "LIKE_NEW",
+                      9: "LIKE_NEW", 10: "LIKE_NEW", 11: "LIKE_NEW"}
+
+
+def test_stamp_audit(spark, root):
+    rows = audit.stamp_audit(spark, root).orderBy("form_id").collect()
+    assert [tuple(r) for r in rows] == [(3, "[b] sqaure", None, None, False), (8, "Q", "Q", None, False),
+                                        (9, "Q", "Q", None, False), (10, None, None, None, False),
+                                        (11, "D", "D", 2019, True)]
+    stamps = {tuple(r) for r in audit.unresolved_stamps(spark, root).collect()}
+    assert stamps == {("[b] sqaure", None, 1), ("Q", "Q", 2), (None, None, 1)}
+
+
+def test_year_rules_that_disagree(spark, root):
+    rows = {r.year_stamp_holo_dc: (r.generic_year, r.shape_year, r.audit_year, r["rows"])
+            for r in audit.year_rule_disagreement(spark, root).collect()}
+    assert rows == {"[b] sqaure": ("legacy code", "2019", "Unknown", 1), "Q": ("legacy code", "Unknown", "Unknown", 2),
+                    "D": ("2004", "2024", "2019", 1)}

@@ -1,9 +1,11 @@
 """Feed jobs checked against a plain-Python reading of the same responses."""
 
+import calendar
 import datetime as dt
 import json
 import math
 import re
+import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -11,11 +13,13 @@ import pytest
 
 from pricewright.plans import feed
 from pricewright.schemas import FEED_KEY_MAP, FEED_TARGET_COLUMNS
+from pricewright.sources.feed import bad_responses, feed_elements
 
 from conftest import data_dir
 
 AMOUNT_KEY, DATE_KEY, NO_KEY = "วงเงินอนุมัติ", "วันที่โอน", "เลขที่สัญญา"
 DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
+DATE = re.compile(r"\s*(?:(\d\d?)/(\d\d?)/(\d{4})|(\d{4})-(\d\d?)-(\d\d?))\s*")
 
 
 def as_text(v):
@@ -24,35 +28,17 @@ def as_text(v):
     return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
 
 
-def clean(v):
-    if v is None:
-        return None
-    t = v.strip()
-    return t or None
-
-
 def amount(v):
-    if v is None:
-        return None
-    t = v.replace(",", "").strip()
-    if DECIMAL.fullmatch(t):
-        return float(t)
-    low = t.lower()
-    if low in ("nan", "+nan", "-nan"):
-        return float("nan")
-    return None
+    digits = (v or "").replace(",", "").strip()
+    return float(digits) if DECIMAL.fullmatch(digits) or digits.lower().lstrip("+-") == "nan" else None
 
 
 def date(v):
-    if not v:
-        return None
-    t = v.strip()
-    for fmt in ("%d/%m/%Y", "%Y-%m-%d"):
-        try:
-            return dt.datetime.strptime(t, fmt).date()
-        except ValueError:
-            pass
-    return None
+    m = DATE.fullmatch(v or "")
+    parts = [int(x) for x in m.groups() if x] if m else []
+    year, month, day = parts if m and m[4] else parts[::-1] or (1, 0, 0)
+    known = 0 < month < 13 and year and 0 < day <= calendar.monthrange(year, month)[1]
+    return dt.date(year, month, day) if known else None
 
 
 def elements(root):
@@ -78,7 +64,7 @@ def mapped(fields):
     row = {}
     for key, col in FEED_KEY_MAP:
         v = (fields or {}).get(key)
-        row[col] = amount(v) if key == AMOUNT_KEY else date(v) if key == DATE_KEY else clean(v)
+        row[col] = amount(v) if key == AMOUNT_KEY else date(v) if key == DATE_KEY else (v or "").strip() or None
     return row
 
 
@@ -172,7 +158,7 @@ def test_empty_batch_changes_nothing(spark):
 
 def test_rejected_late_and_bad(spark, root):
     els = elements(root)
-    rejected = {(rid, pos) for rid, _, pos, f in els if clean((f or {}).get(NO_KEY)) is None}
+    rejected = {(rid, pos) for rid, _, pos, f in els if not ((f or {}).get(NO_KEY) or "").strip()}
     assert {(r.response_id, r.position) for r in feed.feed_rejected_rows(spark, root).collect()} == rejected
     late = {}
     for rid, date_from, pos, f in els:
@@ -218,28 +204,52 @@ def test_resume_after_stop_matches_full_run(spark):
     assert resumed == full
 
 
-def test_partition_scoped_upsert_matches_full_ingest(spark):
-    import tempfile
-
-    from pricewright.plans.feed import ingest_partitions
-
+def test_day_scoped_upsert_matches_full_ingest(spark):
     root = data_dir("sf0.01")
     table = tempfile.mkdtemp() + "/target"
-    target = spark.read.parquet(f"{root}/feed_target.parquet")
-    target.write.partitionBy("transfer_date").parquet(table)
+    feed.replace_days(spark, spark.read.parquet(f"{root}/feed_target.parquet"), table, set())
     responses = spark.read.parquet(f"{root}/feed_responses.parquet")
     cut = sorted(r.response_id for r in responses.select("response_id").collect())[40]
-    half = responses.filter(f"response_id < {cut}")
-    rest = responses.filter(f"response_id >= {cut}")
-    ingest_partitions(spark, half, table, tempfile.mkdtemp() + "/s")
-    days = ingest_partitions(spark, rest, table, tempfile.mkdtemp() + "/s")
-    assert days > 0
+    feed.ingest_days(spark, responses.filter(f"response_id < {cut}"), table)
+    assert feed.ingest_days(spark, responses.filter(f"response_id >= {cut}"), table) > 0
     cols = FEED_TARGET_COLUMNS[:-1]
-    got = Counter(tuple(norm(x) for x in r) for r in spark.read.parquet(table).select(*cols).collect())
+    got = Counter(tuple(norm(x) for x in r) for r in feed.read_days(spark, table).select(*cols).collect())
     want = Counter(tuple(norm(x) for x in r) for r in feed.feed_ingest(spark, root).select(*cols).collect())
     assert got == want
 
 
+def response(spark, number, rows):
+    """A landed response with the given (contract number, transfer date) elements, made up for these tests."""
+    body = {"query_result": {"data": {"rows": [{NO_KEY: k, DATE_KEY: d} for k, d in rows]}}}
+    return spark.createDataFrame([(number, None, None, None, json.dumps(body))],
+                                 "response_id long, requested_at timestamp, date_from date, date_to date, body string")
+
+
+def test_contract_that_leaves_a_day_empty_is_kept_once(spark):
+    table = tempfile.mkdtemp() + "/target"
+    feed.ingest_days(spark, response(spark, 1, [("A", "2025-03-01"), ("B", "2025-03-02"), ("C", None)]), table)
+    first = {r.contract_no: r.ingested_at for r in feed.read_days(spark, table).collect()}
+    assert feed.ingest_days(spark, response(spark, 2, [("A", "2025-03-05")]), table) == 2
+    rows = feed.read_days(spark, table).collect()
+    assert sorted((r.contract_no, str(r.transfer_date)) for r in rows) == [("A", "2025-03-05"), ("B", "2025-03-02"),
+                                                                           ("C", "None")]
+    assert {r.contract_no: r.ingested_at for r in rows}["B"] == first["B"]
+    assert feed.ingest_days(spark, response(spark, 3, []), table) == 0
+
+
+def test_only_whole_json_texts_are_read(spark):
+    usable = '{"query_result": {"data": {"rows": [1, {"a": "x"}]}}}'
+    # Deliberately damaged bodies, made up for this test.
+    bodies = {1: usable, 2: usable + " tail", 3: '{"error": 1, "error": 2}', 4: '{"a": 1}, {"a": 2}', 5: "1], [2",
+              6: "1} x {", 7: "", 8: "null", 9: '{"query_result": {"data": {"rows": []}}}', 10: usable + "]"}
+    rows = spark.createDataFrame([(i, None, None, None, b) for i, b in bodies.items()],
+                                 "response_id long, requested_at timestamp, date_from date, date_to date, body string")
+    bad = {r.response_id: r.reason for r in bad_responses(rows).collect()}
+    assert bad == {2: "unparseable", 3: "no_rows", 4: "unparseable", 5: "unparseable", 6: "unparseable",
+                   7: "unparseable", 8: "no_rows", 9: "empty", 10: "unparseable"}
+    assert [(r.response_id, r.position, r.fields) for r in feed_elements(rows).collect()] == [(1, 0, None), (1, 1, {"a": "x"})]
+
+
 def test_as_of_window_and_moves(spark):
     root = data_dir("sf0.01")
     responses = pq.read_table(f"{root}/feed_responses.parquet").to_pylist()

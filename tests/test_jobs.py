@@ -71,14 +71,51 @@ def test_bronze_refuses_empty_extract_and_keeps_previous(spark):
     assert kept.count() == first.count()
 
 
-def test_daily_refresh_reports_stages(spark):
-    out = {r.stage: (r.status, r.rows) for r in layers.daily_refresh(spark, data_dir(), tempfile.mkdtemp()).collect()}
-    assert list(out) == ["bronze", "checks", "gold"]
-    assert out["bronze"][0] == "ok"
-    if out["checks"][0] == "failed":
-        assert out["gold"] == ("skipped", 0)
-    else:
-        assert out["checks"] == ("ok", 13)
+def test_merge_sees_a_value_that_moves_between_columns(spark):
+    rebuilt = pricing.mart_before_scores(*tables(spark, data_dir())).limit(20)
+    before = rebuilt.withColumn("hardware", F.lit("Gold")).withColumn("material", F.lit(None).cast("string"))
+    after = before.withColumn("material", F.col("hardware")).withColumn("hardware", F.lit(None).cast("string"))
+    published = before.withColumns({"condition_score": F.lit(1.0), "condition_segment": F.lit("x")})
+    merged = incremental.merge_mart(published, after)
+    assert {(r.hardware, r.material) for r in merged.collect()} == {(None, "Gold")}
+
+
+@pytest.fixture
+def clean_root(spark):
+    """Tables whose contracts pass every check."""
+    root = tempfile.mkdtemp()
+    c, colors, codes = tables(spark, data_dir())
+    known = F.lit(True)
+    for column in ("form_id", "brand", "model", "sub_model", "condition"):
+        known &= F.col(column).isNotNull()
+    c.filter(known).dropDuplicates(["form_id"]).write.parquet(f"{root}/contract_records.parquet")
+    colors.write.parquet(f"{root}/color_segments.parquet")
+    codes.write.parquet(f"{root}/year_codes.parquet")
+    return root
+
+
+def stages(df):
+    return [(r.stage, r.status, r.rows) for r in df.collect()]
+
+
+def test_daily_refresh_reports_stages(spark, clean_root, monkeypatch):
+    lake = tempfile.mkdtemp()
+    good = stages(layers.daily_refresh(spark, clean_root, lake))
+    assert [s[:2] for s in good] == [("bronze", "ok"), ("checks", "ok"), ("gold", "ok")]
+    assert good[1][2] == 13 and good[0][2] > 0 and good[2][2] > 0
+    published, calls = current_path(spark, lake, "gold", "contract_pricing"), []
+
+    def broken(*args):
+        calls.append(args)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(layers, "publish_gold", broken)
+    failed = stages(layers.daily_refresh(spark, clean_root, lake, wait_seconds=0))
+    assert failed == [good[0], ("checks", "ok", 13), ("gold", "failed", 0)] and len(calls) == 3
+    assert current_path(spark, lake, "gold", "contract_pricing") == published
+    monkeypatch.undo()
+    unchecked = stages(layers.daily_refresh(spark, data_dir(), lake, wait_seconds=0))
+    assert unchecked[1:] == [("checks", "failed", 0), ("gold", "skipped", 0)]
 
 
 def test_publish_is_sorted_and_partitioned(spark):

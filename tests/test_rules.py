@@ -104,18 +104,18 @@ STAMPS = [
 
 
 def test_stamp_rules(spark):
+    from pricewright.operators.lookups import lookup_year_code
     from pricewright.plans.pricing import with_generic_year
 
     df = spark.createDataFrame([(i, s, None) for i, (s, *_) in enumerate(STAMPS)],
                                "i int, year_stamp_holo_dc string, product_year string")
     codes = spark.createDataFrame(CODES, "shape_type string, letter string, year int")
-    year_map = codes.groupBy("shape_type").agg(F.map_from_entries(F.collect_list(F.struct("letter", "year"))).alias("m")) \
-        .agg(F.map_from_entries(F.collect_list(F.struct("shape_type", "m")))).scalar()
     s = F.col("year_stamp_holo_dc")
-    out = (with_generic_year(df, codes)
+    code = years.shape_code(s)
+    out = (lookup_year_code(with_generic_year(df, codes), codes, code.getField("shape"), code.getField("letter"), "listed")
            .select("i", "product_year_resolved",
                    years.serial_year(F.lit("ORVELLE"), F.lit(None).cast("string"), s).alias("serial"),
-                   years.shape_decode(s, year_map).alias("shape"),
+                   years.shape_decode(s, F.col("listed")).alias("shape"),
                    years.audit_label(s).alias("label"))
            .orderBy("i").collect())
     audit_rows = (df.select("i", years.audit_year_mapping(s, years.audit_label(s)).alias("y"),
