@@ -73,7 +73,7 @@ def _notices(rng: np.random.Generator, each: int) -> tuple[list[str], list[int]]
     return texts, labels
 
 
-def train(plain: list[str], each: int = 200, rounds: int = 300, seed: int = 3) -> tuple[np.ndarray, float]:
+def train(plain: list[str], each: int = 200, passes: int = 12, seed: int = 3) -> tuple[np.ndarray, float]:
     """Weights of all families and the calibrated least log odds.
 
     ``plain`` are paragraphs of the collection; those with words that only notices
@@ -84,16 +84,24 @@ def train(plain: list[str], each: int = 200, rounds: int = 300, seed: int = 3) -
     texts, labels = texts + plain, np.array(labels + [len(FAMILIES)] * len(plain))
     held_out = rng.random(len(texts)) < 0.25
     slots, rows = features(pa.array(texts, pa.string()))
-    length = np.maximum(np.bincount(rows, minlength=len(texts)), 1) ** 0.5
+    slots, rows = slots[np.argsort(rows, kind="stable")], np.sort(rows)
+    cuts = np.searchsorted(rows, np.arange(len(texts) + 1))
     weights, squares = np.zeros((len(FAMILIES), SLOTS + 1)), np.full((len(FAMILIES), SLOTS + 1), 1e-6)
-    for _ in range(rounds):  # full-batch gradient steps with a rate for each weight
-        error = 1 / (1 + np.exp(-scores(slots, rows, len(texts), weights))) - (labels[:, None] == np.arange(len(FAMILIES)))
-        error[held_out] = 0
-        for f in range(len(FAMILIES)):
-            gradient = np.append(np.bincount(slots, (error[:, f] / length)[rows], SLOTS), error[:, f].sum())
-            gradient += 1e-3 * weights[f]
-            squares[f] += gradient ** 2
-            weights[f] -= 0.3 * gradient / np.sqrt(squares[f])
+    examples = np.flatnonzero(~held_out)
+    for _ in range(passes):  # steps over 128 paragraphs, with a rate for each weight
+        for part in np.array_split(rng.permutation(examples), len(examples) // 128 + 1):
+            counts = np.diff(cuts)[part]
+            own = np.repeat(np.arange(len(part)), counts)
+            seen = slots[np.arange(len(own)) + np.repeat(cuts[part] - np.cumsum(counts) + counts, counts)]
+            error = 1 / (1 + np.exp(-scores(seen, own, len(part), weights))) - (labels[part, None] == np.arange(len(FAMILIES)))
+            shares = error / np.maximum(counts, 1)[:, None] ** 0.5
+            used, place = np.unique(seen, return_inverse=True)
+            gradient = np.stack([np.append(np.bincount(place, shares[own, f], len(used)), error[:, f].sum())
+                                 for f in range(len(FAMILIES))])
+            used = np.append(used, SLOTS)
+            gradient += 1e-3 * weights[:, used]
+            squares[:, used] += gradient ** 2
+            weights[:, used] -= 0.3 * gradient / np.sqrt(squares[:, used])
     wrong = scores(slots, rows, len(texts), weights)[held_out & (labels == len(FAMILIES))].max(1)
     return weights.astype(np.float32), float(max(0.0, np.quantile(wrong, 0.999) if len(wrong) else 0.0))
 
@@ -106,37 +114,36 @@ def _word_sets(texts: list[str]) -> list[set[int]]:
 def _scan(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, float], overlap: float) -> Iterator[pa.RecordBatch]:
     weights, least = model
     templates = [_word_sets(TEMPLATES[f]) for f in FAMILIES]
-    for batch in batches:
+    for batch in tokens.small(batches, 1):
         ids, out = batch.column(0).to_pylist(), []
-        texts = [(t or "").split("\n") for t in batch.column(1).to_pylist()]
-        for first in range(0, len(texts), 500):
-            lines = [(first + i, n, line) for i, t in enumerate(texts[first:first + 500]) for n, line in enumerate(t)]
-            odds = scores(*features(pa.array([x[2] for x in lines], pa.string())), len(lines), weights)
-            for at in np.flatnonzero(odds.max(1) > least).tolist():
-                row, number, line = lines[at]
-                family, words = int(odds[at].argmax()), _word_sets([line])[0]
-                share = max(len(t & words) / len(t) for t in templates[family])
-                if share >= overlap / 3:
-                    out.append((ids[row], number, FAMILIES[family] if share >= overlap else "unknown",
-                                float(odds[at].max()), share, line))
+        lines = [(i, n, line) for i, t in enumerate(batch.column(1).to_pylist()) for n, line in enumerate((t or "").split("\n"))]
+        odds = scores(*features(pa.array([x[2] for x in lines], pa.string())), len(lines), weights)
+        for at in np.flatnonzero(odds.max(1) > least).tolist():
+            row, number, line = lines[at]
+            family, words = int(odds[at].argmax()), _word_sets([line])[0]
+            share = max(len(t & words) / len(t) for t in templates[family])
+            if share >= overlap / 3:
+                out.append((ids[row], number, FAMILIES[family] if share >= overlap else "unknown",
+                            float(odds[at].max()), share, line))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 6, (
             pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()))],
             ["id", "line", "family", "log_odds", "template_share", "text"])
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 500,
-                    overlap: float = 0.6) -> DataFrame:
+                    sample_lines: int = 5000, overlap: float = 0.6) -> DataFrame:
     """Paragraphs of every document that read like a licence notice.
 
-    ``sample_docs`` bounds the documents whose paragraphs serve as examples of other
-    text (those with the smallest hash). Returns one row per notice: ``id_col``, line
+    Up to ``sample_lines`` paragraphs of ``sample_docs`` documents serve as examples of
+    other text (those with the smallest hashes). Returns one row per notice: ``id_col``, line
     (from 0), family, log_odds, template_share and text. The family is "unknown"
     where no template shares ``overlap`` of its words; with less than a third of
     that it is no notice. Null and empty texts have no
     notices; other columns are ignored; an empty table gives an empty result."""
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sample = docs.where("text is not null").orderBy(F.xxhash64("id", "text")).limit(sample_docs)
-    plain = [r[0] for r in sample.select(F.explode(F.slice(F.split("text", "\n"), 1, 20))).collect()]
+    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) != ''")
+    plain = [r.line for r in lines.orderBy(F.xxhash64("line"), "line").limit(sample_lines).collect()]
     model = docs.sparkSession.sparkContext.broadcast(train(plain))
     return docs.mapInArrow(lambda it: _scan(it, model.value, overlap),
                            "id long, line int, family string, log_odds double, template_share double, text string"
