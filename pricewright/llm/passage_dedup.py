@@ -7,9 +7,12 @@ that name and form a run. Then:
 
 1. Names that occur once cannot lie in a repeated string; a bitmap of the others
    goes to all tasks.
-2. Runs with such a name are stored. Of equal runs only the first is compared
-   further; all later ones are repeats as a whole.
-3. Where one name has different runs, their strings are compared one by one.
+2. Of equal runs with such a name only the first is compared further; all later
+   ones are repeats as a whole.
+3. Where one name has different runs, their bytes go to one shard. Its suffix array,
+   made by induced sorting, brings equal strings together, and common prefixes of
+   neighbours tell them apart. A name with very many runs is spread over all tasks
+   by the hashes of its strings instead.
 """
 
 from __future__ import annotations
@@ -23,19 +26,28 @@ from pyspark.sql import functions as F
 
 from pricewright.llm import tokens
 from pricewright.llm.common import likely_members, read_table, settle
+from pricewright.llm.suffixes import share_prefix, suffix_array
 
 SPAN, GROUP = 100, 32  # bytes of a repeated string and of the groups that name it
 LONG = SPAN - GROUP + 1  # a run has more strings only if the byte group that names it recurs
-BITS = 27  # of the bitmap of repeated names: 16 MB
+BITS = 27  # of a bitmap of names or places: 16 MB
+SHARD = 1 << 22  # bytes sorted together
+CROWDED = 20_000  # runs of one name that are too many for a shard
 VALUES = np.random.default_rng(12).integers(1, 1 << 63, 256, np.uint64)
 
 
 def hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all strings of ``size`` bytes in ``data``."""
+    starts = np.arange(len(data) - size + 1)
+    return range_hashes(data, starts, starts + size)
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of data[start:end] for every range."""
     n = 1 << max(10, (len(data) + 1).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(VALUES[data] * tokens._powers(tokens.BASE, n)[:len(data)], out=sums[1:])
-    return tokens.mixed((sums[size:] - sums[:-size]) * tokens._powers(tokens.INVERSE, n)[:len(data) - size + 1])
+    return tokens.mixed((sums[ends] - sums[starts]) * tokens._powers(tokens.INVERSE, n)[starts] + (ends - starts).astype(np.uint64))
 
 
 def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,20 +72,81 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))], ["name"])
 
 
-def _repeated_runs(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _marked(values: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    at = (values & np.uint64((1 << BITS) - 1)).astype(np.int64)
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+
+
+def _repeated_runs(batches: Iterator[pa.RecordBatch], names_seen: np.ndarray, places: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Runs with a name in the first bitmap, identified by hashes; with a bitmap of
+    places, only the runs at those, and their bytes."""
     for batch in tokens.small(batches, 2):
         data, bounds = tokens.text_buffer(batch.column(2))
-        ids, keys, out = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
+        ids, keys = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+        parts, pieces = [], []
         for row, (a, b) in enumerate(zip(bounds, bounds[1:])):
             names, cuts = runs(data[a:b])
-            at = (names & np.uint64((1 << BITS) - 1)).astype(np.int64)
-            for i in np.flatnonzero((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1).tolist():
-                start, end = int(cuts[i]), int(cuts[i + 1])
-                out.append((int(names[i].view(np.int64)), ids[row], keys[row], start, end - start,
-                            data[a + start:a + end + SPAN - 1].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 6, (
-            pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            ["name", "id", "text_hash", "start", "n", "bytes"])
+            kept = np.flatnonzero(_marked(names, names_seen))
+            start, n = cuts[kept], cuts[kept + 1] - cuts[kept]
+            place = tokens.mixed(tokens.mixed(start.view(np.uint64) + np.uint64(1)) ^ ids[row:row + 1].view(np.uint64))
+            if places is not None:
+                kept = _marked(place, places)
+                pieces += [data[a + i:a + i + k + SPAN - 1].tobytes() for i, k in zip(start[kept].tolist(), n[kept].tolist())]
+                run = place = place[kept]
+                start, n, names = start[kept], n[kept], names[_marked(names, names_seen)][kept]
+            else:
+                names = names[kept]
+                run = range_hashes(data[a:b], start, start + n + SPAN - 1)
+            parts.append((names.view(np.int64), np.full(len(n), ids[row]), np.full(len(n), keys[row]), start, n,
+                          place.view(np.int64), run.view(np.int64)))
+        columns = [pa.array(np.concatenate(c)) for c in zip(*parts)] if parts else [pa.array([], pa.int64())] * 7
+        if places is not None:
+            columns[6] = pa.array(pieces, pa.binary())
+        yield pa.RecordBatch.from_arrays(columns, ["name", "id", "text_hash", "start", "n", "place",
+                                                   "run" if places is None else "bytes"])
+
+
+def _repeats(shard: pa.Table) -> pa.RecordBatch:
+    """Stretches of strings in a shard's runs that also start earlier."""
+    data, bounds = tokens.text_buffer(shard["bytes"].combine_chunks())
+    data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
+    ids, keys, start, n = (shard[c].to_numpy() for c in ("id", "text_hash", "start", "n"))
+    row = np.repeat(np.arange(len(n)), np.diff(bounds))
+    found = suffix_array(data, SPAN)
+    found = found[found - bounds[row[found]] < n[row[found]]]  # strings within a run
+    group = np.cumsum(~share_prefix(data, found, SPAN))
+    several = np.bincount(group, minlength=1)[group] > 1
+    found, group = found[several], group[several]
+    at = start[row[found]] + found - bounds[row[found]]
+    order = np.lexsort((at, ids[row[found]], group))
+    found, group, at = found[order], group[order], at[order]
+    first = np.searchsorted(group, group)
+    later = np.sort(found[(at != at[first]) | (ids[row[found]] != ids[row[found[first]]])])
+    begins = np.flatnonzero(np.diff(later, prepend=-2) > 1) if len(later) else later
+    begins = np.union1d(begins, np.flatnonzero(np.diff(row[later], prepend=-1))).astype(np.int64)
+    own, head = row[later[begins]], later[begins]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (
+        ids[own], keys[own], start[own] + head - bounds[own], np.diff(np.append(begins, len(later))))],
+        ["id", "text_hash", "start", "n"])
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats in runs sorted by name, as many whole names at a time as fill a shard."""
+    held, size = [], 0
+    for batch in batches:
+        for part in tokens.small(iter([batch]), 5):
+            held.append(part)
+            size += part.nbytes
+            if size > SHARD:
+                table = pa.Table.from_batches(held)
+                names = table["name"].to_numpy()
+                whole = int(np.searchsorted(names, names[-1]))
+                if whole:
+                    yield _repeats(table.slice(0, whole))
+                    held = table.slice(whole).to_batches()
+                    size = sum(b.nbytes for b in held)
+    if size:
+        yield _repeats(pa.Table.from_batches(held))
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +161,26 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["name", "id", "text_hash", "start", "string"])
 
 
+def _repeats_of_crowded(pieces: DataFrame) -> DataFrame:
+    """The repeats among runs whose names have very many, string by string."""
+    strings = settle(pieces.select("name", "id", "text_hash", "start", "bytes")
+                     .mapInArrow(_strings, "name long, id long, text_hash long, start long, string long"), "passage-strings")
+    earliest = (strings.groupBy("name", "string").agg(F.min(F.struct("id", "start")).alias("f"), F.count("*").alias("c"))
+                .where("c > 1").drop("c"))
+    return (strings.join(earliest, ["name", "string"]).where(F.struct("id", "start") > F.col("f"))
+            .select("id", "text_hash", "start", F.lit(1).cast("long").alias("n")))
+
+
+def _bitmap(values: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of the low bits of a column's values, of fixed size."""
+    place = F.col(column).bitwiseAND((1 << BITS) - 1) + 1
+    bitmap = np.zeros(1 << BITS - 3, np.uint8)
+    for row in (values.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator()):
+        bitmap[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+    return bitmap
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tokens.small(batches, 1):
         out = []
@@ -115,29 +208,23 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     last = F.lit((1 << 63) - 1)
     docs = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), last).alias("id"),
                        F.xxhash64(f"`{text_col}`").alias("text_hash"), F.col(f"`{text_col}`").alias("text"))
-    place = F.col("name").bitwiseAND((1 << BITS) - 1) + 1
-    bitmap = np.zeros(1 << BITS - 3, np.uint8)
-    for row in (docs.select("text").mapInArrow(_names, "name long").groupBy("name").count().where("count > 1")
-                .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator()):
-        bitmap[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
-    names = docs.sparkSession.sparkContext.broadcast(bitmap)
-    found = settle(docs.mapInArrow(lambda it: _repeated_runs(it, names.value),
-                                   "name long, id long, text_hash long, start long, n long, bytes binary")
-                   .withColumn("run", F.xxhash64("bytes")), "passage-runs")
-    first = settle(found.groupBy("name", "run").agg(F.min(F.struct("id", "start", "text_hash", "bytes")).alias("f")),
-                   "passage-first")
-    later = (found.select("name", "run", "id", "text_hash", "start", "n")
-             .join(first.select("name", "run", F.struct("f.id", "f.start").alias("f")), ["name", "run"])
+    context, columns = docs.sparkSession.sparkContext, "name long, id long, text_hash long, start long, n long, place long, "
+    repeated = docs.select("text").mapInArrow(_names, "name long").groupBy("name").count().where("count > 1")
+    names = context.broadcast(_bitmap(repeated, "name"))
+    found = settle(docs.mapInArrow(lambda it: _repeated_runs(it, names.value, None), columns + "run long"), "passage-runs")
+    first = settle(found.groupBy("name", "run").agg(F.min(F.struct("id", "start", "place", "n")).alias("f")), "passage-first")
+    later = (found.join(first.select("name", "run", F.struct("f.id", "f.start").alias("f")), ["name", "run"])
              .where(F.struct("id", "start") > F.col("f")).select("id", "text_hash", "start", "n"))
-    several = settle(first.groupBy("name").agg(F.count("*").alias("n"), F.max(F.length("f.bytes")).alias("size"))
-                     .where((F.col("n") > 1) | (F.col("size") >= SPAN + LONG)).select("name"), "passage-names")
-    strings = settle(first.join(several, "name", "left_semi").select("name", "f.id", "f.text_hash", "f.start", "f.bytes")
-                     .mapInArrow(_strings, "name long, id long, text_hash long, start long, string long"), "passage-strings")
-    earliest = settle(strings.groupBy("name", "string").agg(F.min(F.struct("id", "start")).alias("f"), F.count("*").alias("c"))
-                      .where("c > 1").drop("c"), "passage-earliest")
-    repeats = (strings.join(earliest, ["name", "string"]).where(F.struct("id", "start") > F.col("f"))
-               .select("id", "text_hash", "start", F.lit(1).cast("long").alias("n")))
+    several = settle(first.groupBy("name").agg(F.count("*").alias("runs"), F.max("f.n").alias("longest"))
+                     .where((F.col("runs") > 1) | (F.col("longest") > LONG)), "passage-names")
+    places = context.broadcast(_bitmap(first.join(several, "name", "left_semi").select("f.place"), "place"))
+    pieces = docs.mapInArrow(lambda it: _repeated_runs(it, names.value, places.value), columns + "bytes binary")
+    pieces = settle(likely_members(pieces.drop("place"), several.where(F.col("runs") > CROWDED).select("name"), "name"),
+                    "passage-pieces")
+    shards = pieces.where("not likely").repartition("name").sortWithinPartitions("name")
+    repeats = (shards.select("name", "id", "text_hash", "start", "n", "bytes")
+               .mapInArrow(_shards, "id long, text_hash long, start long, n long")
+               .unionByName(_repeats_of_crowded(pieces.where("likely"))))
     spans = settle(later.unionByName(repeats).groupBy(F.col("id").alias("s_id"), F.col("text_hash").alias("s_hash"))
                    .agg(F.collect_list(F.struct("start", "n")).alias("spans")), "passage-spans")
     marked = likely_members(docs, spans.select(F.col("s_hash").alias("text_hash")), "text_hash")

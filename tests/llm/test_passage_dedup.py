@@ -1,5 +1,6 @@
 from itertools import groupby
 
+import pyarrow as pa
 from pricewright.llm import passage_dedup
 from rows import SCHEMA, made_up_docs
 
@@ -26,3 +27,20 @@ def test_removed_bytes_equal_those_of_all_strings(spark):
     assert found == expected(docs) and len(got) == len(docs)
     assert sum(r.n_removed > 0 for r in got) > 20
     assert passage_dedup.drop_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_names_with_very_many_runs_and_small_shards(spark, monkeypatch):
+    docs = made_up_docs(150, seed=9)
+    table = spark.createDataFrame(docs, SCHEMA)
+    monkeypatch.setattr(passage_dedup, "CROWDED", 2)
+    got = passage_dedup.drop_repeated_passages(table).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected(docs)
+
+
+def test_shards_hold_whole_names(monkeypatch):
+    text = bytes(range(200))
+    rows = [(name, i, 0, 0, 101, text) for name in (1, 2, 3) for i in range(3)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["name", "id", "text_hash", "start", "n", "bytes"])
+    monkeypatch.setattr(passage_dedup, "SHARD", 500)
+    found = [r for b in passage_dedup._shards(batch.slice(i, 1) for i in range(9)) for r in b.to_pylist()]
+    assert found == [{"id": i, "text_hash": 0, "start": 0, "n": 101} for _ in range(3) for i in (1, 2)]
