@@ -100,7 +100,7 @@ def coerce_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
             ts = c if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else c.try_cast(target)
             out.append(F.date_trunc("second", ts).cast(target).alias(f.name))
         elif isinstance(target, integral):
-            d = c.try_cast("double")
+            d = c.try_cast("decimal(38,6)")
             out.append(F.when(d == F.floor(d), d).try_cast(target).alias(f.name))
         else:
             out.append(c.try_cast(target).alias(f.name))

@@ -54,25 +54,34 @@ def aligned(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str],
     return n.join(o, key, "inner")
 
 
+def diff_rows(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str] | None = None,
+              new_formats=None, old_formats=None) -> DataFrame:
+    """One row per compared key, with the array ``diffs`` of its differing cells: the
+    column name and both compared texts."""
+    cols = list(columns) if columns is not None else shared_columns(new, old, key)
+    a = aligned(new, old, key, cols, new_formats, old_formats)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_new.{c}").alias("new_value"),
+                               F.col(f"_old.{c}").alias("old_value")) for c in cols])
+    return a.select(key, F.filter(cells, lambda x: x["new_value"] != x["old_value"]).alias("diffs"))
+
+
 def diff_cells(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str] | None = None,
                new_formats=None, old_formats=None) -> DataFrame:
     """One row per differing (key, column): the column name and both compared texts."""
-    cols = list(columns) if columns is not None else shared_columns(new, old, key)
-    a = aligned(new, old, key, cols, new_formats, old_formats)
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("_pos"),
-                               F.col(f"_new.{c}").alias("new_value"), F.col(f"_old.{c}").alias("old_value"))
-                      for i, c in enumerate(cols)])
-    diffs = F.filter(cells, lambda x: x["new_value"] != x["old_value"])
-    return a.select(key, F.inline(diffs)).select(F.col(key).alias(key), "column", "new_value", "old_value")
-
-
-def diff_summary(new: DataFrame, old: DataFrame, key: str, diff: DataFrame) -> DataFrame:
-    """Shared keys (exactly once on both sides), differing keys and differing cells."""
-    shared = (folded(new, key, []).filter(F.col("_n") == 1).select(key)
-              .join(folded(old, key, []).filter(F.col("_n") == 1).select(key), key, "inner"))
-    shared_keys = shared.select(F.count(F.lit(1))).scalar()
-    return diff.agg(shared_keys.alias("shared_keys"), F.count_distinct(key).alias("differing_keys"),
-                    F.count(F.lit(1)).alias("differing_cells"))
+    return diff_rows(new, old, key, columns, new_formats, old_formats).select(key, F.inline("diffs"))
+
+
+def diff_counts() -> list[Column]:
+    """Totals over the rows of ``diff_rows``: shared keys (exactly once on both sides),
+    differing keys and differing cells."""
+    cells = F.size("diffs")
+    return [F.count(F.lit(1)).alias("shared_keys"), F.count_if(cells > 0).alias("differing_keys"),
+            F.coalesce(F.sum(cells), F.lit(0)).alias("differing_cells")]
+
+
+def diff_summary(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """Shared keys, differing keys and differing cells of two tables, in one row."""
+    return diff_rows(new, old, key).agg(*diff_counts())
 
 
 def key_coverage(new: DataFrame, old: DataFrame, key: str) -> DataFrame:

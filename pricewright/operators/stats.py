@@ -2,18 +2,19 @@
 
 Exact percentiles use Spark's ``percentile`` aggregate, whose buffer is a
 frequency map of distinct values, merged partially on the map side. Its size
-grows with the number of distinct values of a group, not with its row count,
-so a hot group with few distinct values (scores, prices in whole units) costs
-little memory.
+grows with the number of distinct values of a group, so they are for scores, which have
+few. Prices are counted per value first and their quantiles found in sorted order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.session import shared_dir
+
 
 def exact_median(c: Column) -> Column:
     """Interpolated median of non-NULL values (mean of the two middle values)."""
@@ -25,6 +26,48 @@ def exact_percentile(c: Column, p: float) -> Column:
     return F.percentile(c.cast("double"), F.lit(p))
 
 
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, points: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles per group of ``keys``, from a table that holds each
+    ``value`` of a group once, with its number of rows in ``n``.
+
+    Returns the keys, ``rows``, ``total``, ``least``, ``most`` and the array ``quantiles``.
+    The values of a group are sorted, which can spill, instead of held in memory."""
+    group = Window.partitionBy(*keys)
+    upto = F.sum("n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.withColumn("_end", upto).withColumn("_rows", F.sum("n").over(group))
+
+    def quantile(point: float) -> Column:
+        at = (F.col("_rows") - 1) * F.lit(float(point))
+        low, high = (F.max(F.when((i >= F.col("_end") - F.col("n")) & (i < F.col("_end")), F.col(value).cast("double")))
+                     for i in (F.floor(at), F.ceil(at)))
+        share = F.max(at - F.floor(at))
+        return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+
+    return placed.groupBy(*keys).agg(
+        F.sum("n").alias("rows"), F.sum(F.col(value) * F.col("n")).alias("total"), F.min(value).alias("least"),
+        F.max(value).alias("most"), F.array(*map(quantile, points)).alias("quantiles"))
+
+
+def running_totals(df: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Replace ``columns`` by their running totals over the whole table in ``order``.
+
+    The rows are dealt out in ranges of ``order``. Each range is summed up for itself
+    and starts from the totals of the ranges before it; only those totals, one row per
+    range, pass through the driver. Values of ``order`` should be unique."""
+    shared_dir(df.sparkSession)
+    ranges = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = ranges.groupBy("_range").agg(*[F.sum(c).alias(c) for c in columns]).orderBy("_range").collect()
+    starts, so_far = [], [0] * len(columns)
+    for row in sums:
+        starts.append((row["_range"], *so_far))
+        so_far = [a + (row[c] or 0) for a, c in zip(so_far, columns)]
+    earlier = df.sparkSession.createDataFrame(starts, "_range int" + "".join(f", _before_{c} long" for c in columns))
+    upto = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranges.join(F.broadcast(earlier), "_range")
+            .withColumns({c: F.col(f"_before_{c}") + F.sum(c).over(upto) for c in columns})
+            .select(*df.columns))
+
+
 def median_scalar(df: DataFrame, column: str, default: float | None) -> Column:
     """Table-wide median of ``column`` as a constant column, ``default`` if there
     are no values.

@@ -13,16 +13,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.text import clean_string, parse_amount, parse_date, strip_py
 from pricewright.operators.quality import Check, run_checks
+from pricewright.operators.stats import running_totals
 from pricewright.operators.upsert import dedupe_last, ingest_stats, upsert
 from pricewright.schemas import (FEED_AMOUNT_KEY, FEED_DATE_KEY, FEED_KEY_COLUMN, FEED_KEY_MAP,
                                  FEED_TARGET_COLUMNS, FEED_TARGET_SCHEMA)
-from pricewright.session import lake_root, new_version
-from pricewright.sources.feed import bad_responses, feed_elements
+from pricewright.session import lake_root, new_version, shared_dir
+from pricewright.sources.feed import bad_responses, feed_elements, with_rows
 from pricewright.sources.publish import publish, read_current
 from pricewright.sources.tables import read_table
 
@@ -241,28 +242,53 @@ def feed_batch_history(spark: SparkSession, root: str) -> DataFrame:
     after a response is the starting size plus all insertions so far.
     """
     responses, target = _inputs(spark, root)
-    mapped = mapped_batch(responses)
-    per_response = mapped.groupBy("response_id").agg(
-        F.count(F.lit(1)).alias("source"), F.count_if(F.col(KEY).isNull()).alias("skipped"),
-        F.count_distinct(KEY).alias("upserted"))
-    first_seen = (mapped.filter(F.col(KEY).isNotNull()).groupBy(KEY)
+    shared_dir(spark)
+    keys = (mapped_batch(responses).groupBy("response_id", KEY).agg(F.count(F.lit(1)).alias("elements"))
+            .checkpoint())
+    per_response = keys.groupBy("response_id").agg(
+        F.sum("elements").alias("source"), F.sum(F.when(F.col(KEY).isNull(), F.col("elements"))).alias("skipped"),
+        F.count(KEY).alias("upserted"))
+    first_seen = (keys.filter(F.col(KEY).isNotNull()).groupBy(KEY)
                   .agg(F.min("response_id").alias("response_id"))
                   .join(target.select(KEY), KEY, "left_anti"))
     inserted = first_seen.groupBy("response_id").agg(F.count(F.lit(1)).alias("inserted"))
-    start_rows = target.select(F.count(F.lit(1))).scalar()
-    # One row per landed response: a small, bounded table, so a running total
-    # over all of them in arrival order is cheap.
-    order = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (responses.select("response_id")
            .join(per_response, "response_id", "left").join(inserted, "response_id", "left")
            .fillna(0, ["source", "skipped", "upserted", "inserted"])
            .withColumn("duplicates", F.col("source") - F.col("skipped") - F.col("upserted"))
            .withColumn("updated", F.col("upserted") - F.col("inserted"))
-           .withColumn("target_rows", start_rows + F.sum("inserted").over(order)))
+           .withColumn("target_rows", F.col("inserted")))
+    out = running_totals(out, "response_id", ["target_rows"]).withColumn("target_rows", F.col("target_rows") + target.count())
     return out.select("response_id", "source", "skipped", "duplicates", "upserted", "inserted", "updated",
                       "target_rows")
 
 
+def coverage_gaps(responses: DataFrame) -> DataFrame:
+    """Unbroken runs of days that no usable response covers, from the first to the last
+    day that any response asked for, with the number of unusable responses that asked
+    for a day of the run. Responses whose range ends before it starts are ignored."""
+    asked = (with_rows(responses.filter("date_from <= date_to"))
+             .select("response_id", "date_from", "date_to", F.col("reason").isNull().alias("usable")))
+    day = F.explode(F.sequence("date_from", "date_to")).alias("day")
+    covered = asked.filter("usable").select("date_from", "date_to").distinct().select(day).distinct()
+    period = asked.agg(F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to")).select(day)
+    days = period.join(covered.withColumn("covered", F.lit(1)), "day", "left").fillna(0, ["covered"])
+    # Days without cover have as many covered days before them as their neighbours in the run.
+    missing = (running_totals(days.withColumn("run", F.col("covered").cast("long")), "day", ["run"])
+               .filter("covered = 0").select("day", "run"))
+    failed = (asked.filter("not usable").select("response_id", day).join(missing, "day")
+              .groupBy("run").agg(F.count_distinct("response_id").alias("failed_responses")))
+    return (missing.groupBy("run").agg(F.min("day").alias("gap_from"), F.max("day").alias("gap_to"),
+                                       F.count(F.lit(1)).cast("int").alias("days"))
+            .join(failed, "run", "left").fillna(0, ["failed_responses"])
+            .select("gap_from", "gap_to", "days", "failed_responses"))
+
+
+def feed_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges without a usable response, to request the report for them again."""
+    return coverage_gaps(read_table(spark, root, "feed_responses"))
+
+
 # --------------------------------------------------------- resumable ingestion
 
 def ingest_resumable(spark: SparkSession, responses: DataFrame, initial: DataFrame, lake: str,

@@ -75,4 +75,4 @@ def mart_incremental_merge(spark: SparkSession, root: str, lake: str | None = No
     # Written once: the fingerprints, the median and the merge all read it.
     rebuilt = publish(spark, rebuilt, lake, "silver", "contract_features")
     merged = merge_mart(published.select(*MART_COLUMNS), rebuilt)
-    return publish(spark, merged, lake, GOLD_LAYER, GOLD_TABLE, sort_within=[KEY])
+    return publish(spark, merged, lake, GOLD_LAYER, GOLD_TABLE, sort_within=[KEY, "contract_num"])

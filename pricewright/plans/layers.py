@@ -71,7 +71,7 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, colors: DataFrame, co
 def publish_gold(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame, lake: str) -> int:
     """Publish the mart; returns its number of rows."""
     return publish(spark, mart_from_bronze(bronze, colors, codes), lake, "gold", "contract_pricing",
-                   sort_within=["form_id"]).count()
+                   sort_within=["form_id", "contract_num"]).count()
 
 
 def publish_layers_from(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame,

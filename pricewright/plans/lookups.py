@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import years
 from pricewright.operators.eligibility import eligible
-from pricewright.operators.lookups import flatten_document, lookup_year_code
+from pricewright.operators.lookups import enrich_color, flatten_document, lookup_year_code
+from pricewright.plans.pricing import with_generic_year
 from pricewright.session import lake_root, new_version
 from pricewright.sources.csv import read_csv_text, write_csv
 from pricewright.sources.tables import read_table
@@ -40,6 +41,37 @@ def with_shape_year(df: DataFrame, docs: DataFrame, stamp: str = "year_stamp_hol
     return dated.withColumn("_shape", years.shape_decode(F.col(stamp), F.col("_listed_year"))).drop("_listed_year")
 
 
+def lookup_impact(contracts: DataFrame, current: tuple[DataFrame, DataFrame],
+                  planned: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Per brand, how many eligible contracts get another colour segment or product
+    year from the planned (colours, year codes) than from the current ones, and their
+    total price. A contract counts once, however many lookup entries match it."""
+    rows = contracts.transform(eligible).select("brand", "color", "product_year", "year_stamp_holo_dc", "actual_price")
+    for i, (colors, codes) in enumerate((current, planned)):
+        segment = F.coalesce(F.col("color_segment"), F.lit("Unknown"))
+        segments = (colors.groupBy(F.upper("brand").alias("brand"), F.upper("color").alias("color"))
+                    .agg(F.array_join(F.sort_array(F.collect_set(segment)), "\n").alias("color_segment")))
+        year_codes = codes.groupBy("shape_type", "letter").agg(F.min("year").alias("year"))
+        rows = (with_generic_year(enrich_color(rows, segments), year_codes)
+                .withColumn(f"_year{i}", F.coalesce("product_year_final", F.lit("Unknown")))
+                .withColumnRenamed("color_segment", f"_color{i}")
+                .drop("product_year_resolved", "product_year_final", "year_letter_final"))
+    color, year = F.col("_color0") != F.col("_color1"), F.col("_year0") != F.col("_year1")
+    return rows.groupBy(F.upper(F.trim("brand")).alias("brand")).agg(
+        F.count(F.lit(1)).alias("contracts"), F.count_if(color).alias("color_changed"), F.count_if(year).alias("year_changed"),
+        F.count_if(color | year).alias("changed"),
+        F.coalesce(F.sum(F.when(color | year, F.col("actual_price"))), F.lit(0)).alias("changed_amount"))
+
+
+def lookup_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What would change in gold if the lookup documents replaced the lookup tables;
+    nothing is published."""
+    docs = read_table(spark, root, "mapping_documents")
+    return lookup_impact(read_table(spark, root, "contract_records"),
+                         (read_table(spark, root, "color_segments"), read_table(spark, root, "year_codes")),
+                         (palette_rows(docs), year_code_rows(docs)))
+
+
 def flatten_palette(spark: SparkSession, root: str) -> DataFrame:
     """The palette document under ``root`` as (brand, color, color_segment) rows."""
     return palette_rows(read_table(spark, root, "mapping_documents"))

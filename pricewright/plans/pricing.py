@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricewright.functions import grading, years
 from pricewright.operators.eligibility import eligible, fill_unknown, priced
 from pricewright.operators.lookups import enrich_color, lookup_year_code
-from pricewright.operators.stats import exact_median, median_scalar, value_counts
+from pricewright.operators.stats import exact_median, median_scalar, quantiles_of_counts, value_counts
 from pricewright.schemas import MART_COLUMNS
 from pricewright.session import lake_root
 from pricewright.sources.publish import publish
@@ -122,7 +122,7 @@ def pricing_mart(spark: SparkSession, root: str, lake: str | None = None) -> Dat
     lake = lake or lake_root(spark)
     staged = publish(spark, mart_before_scores(*_tables(spark, root)), lake, "silver", "contract_features")
     gold = scored(staged, median_scalar(staged, "_score", grading.DEFAULT_MEDIAN_SCORE))
-    return publish(spark, gold, lake, "gold", "contract_pricing", sort_within=["form_id"])
+    return publish(spark, gold, lake, "gold", "contract_pricing", sort_within=["form_id", "contract_num"])
 
 
 # ------------------------------------------------------------------ reports
@@ -186,23 +186,22 @@ def monthly_volume(spark: SparkSession, root: str) -> DataFrame:
 def segment_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Price statistics of the mart per brand, condition segment and year segment."""
     m = mart(spark, root)
-    return (m.groupBy(F.upper(F.trim("brand")).alias("brand"), "condition_segment", "product_year_segment")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("estimate_amount").alias("total_amount"),
-                 F.min("estimate_amount").alias("min_amount"), F.max("estimate_amount").alias("max_amount"),
-                 exact_median(F.col("estimate_amount")).alias("median_amount"))
-            .withColumn("avg_amount", F.col("total_amount") / F.col("rows"))
-            .select("brand", "condition_segment", "product_year_segment", "rows", "total_amount",
-                    "avg_amount", "min_amount", "max_amount", "median_amount"))
+    keys = ["brand", "condition_segment", "product_year_segment"]
+    counts = (m.groupBy(F.upper(F.trim("brand")).alias("brand"), *keys[1:], "estimate_amount")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return quantiles_of_counts(counts, keys, "estimate_amount", [0.5]).select(
+        *keys, "rows", F.col("total").alias("total_amount"), (F.col("total") / F.col("rows")).alias("avg_amount"),
+        F.col("least").alias("min_amount"), F.col("most").alias("max_amount"), F.col("quantiles")[0].alias("median_amount"))
 
 
 def brand_model_price_median(spark: SparkSession, root: str) -> DataFrame:
     """Reference price per brand and model: exact quartiles of eligible actual prices."""
     c = read_table(spark, root, "contract_records").transform(eligible)
-    q = F.percentile(F.col("actual_price").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (c.groupBy(F.upper(F.trim("brand")).alias("brand"), F.upper(F.trim("model")).alias("model"))
-            .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
-            .select("brand", "model", "rows", F.col("_q")[1].alias("median_price"),
-                    F.col("_q")[0].alias("p25_price"), F.col("_q")[2].alias("p75_price")))
+    counts = (c.groupBy(F.upper(F.trim("brand")).alias("brand"), F.upper(F.trim("model")).alias("model"), "actual_price")
+              .agg(F.count(F.lit(1)).alias("n")))
+    q = F.col("quantiles")
+    return quantiles_of_counts(counts, ["brand", "model"], "actual_price", [0.25, 0.5, 0.75]).select(
+        "brand", "model", "rows", q[1].alias("median_price"), q[0].alias("p25_price"), q[2].alias("p75_price"))
 
 
 def price_realisation_by_grade(spark: SparkSession, root: str) -> DataFrame:

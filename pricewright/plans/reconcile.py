@@ -4,11 +4,11 @@ wide loan table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewright.operators.reconcile import (DIFF_COLUMNS, diff_cells, diff_summary,
+from pricewright.operators.reconcile import (DIFF_COLUMNS, diff_cells, diff_counts, diff_rows, diff_summary,
                                              key_coverage)
 from pricewright.plans.notebook import brand_rules_rows
 from pricewright.plans.pricing import mart
@@ -23,9 +23,18 @@ DIFF_SCHEMA = T.StructType([T.StructField("form_id", T.LongType()), T.StructFiel
                             T.StructField("old_value", T.StringType())])
 
 
-def write_report(spark: SparkSession, diff: DataFrame, path: str) -> DataFrame:
-    """Write a diff report as CSV with a header and an empty NULL marker; return it read back."""
+COUNT_SCHEMA = "shared_keys long, differing_keys long, differing_cells long"
+
+
+def write_report(spark: SparkSession, new: DataFrame, old: DataFrame, path: str) -> DataFrame:
+    """Write the differing cells of two tables as CSV with a header and an empty NULL
+    marker, and their counts, taken in the same pass, as JSON in ``_counts`` beside the
+    files. Returns the report read back."""
+    seen = Observation()
+    diff = diff_rows(new, old, KEY).observe(seen, *diff_counts()).select(KEY, F.inline("diffs"))
     write_csv(diff.select(*DIFF_COLUMNS), path, null_value="")
+    counts = [tuple(seen.get.get(name, 0) for name in ("shared_keys", "differing_keys", "differing_cells"))]
+    spark.createDataFrame(counts, COUNT_SCHEMA).coalesce(1).write.json(f"{path}/_counts")
     return read_csv(spark, path, DIFF_SCHEMA, null_value="")
 
 
@@ -42,19 +51,18 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_marts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Diff the two marts and write the report as CSV; returns the written report."""
     out = folder or f"{lake_root(spark)}/reports/reconcile_marts/{new_version()}"
-    return write_report(spark, marts_diff(spark, root), out)
+    return write_report(spark, mart(spark, root), brand_rules_rows(spark, root), out)
 
 
 def reconcile_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Diff a fresh mart against the last published snapshot and write the report."""
     out = folder or f"{lake_root(spark)}/reports/reconcile_snapshot/{new_version()}"
-    return write_report(spark, snapshot_diff(spark, root), out)
+    return write_report(spark, mart(spark, root), read_table(spark, root, "pricing_snapshot"), out)
 
 
 def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Shared keys, differing keys and differing cells of the two-mart reconciliation."""
-    new, old = mart(spark, root), brand_rules_rows(spark, root)
-    return diff_summary(new, old, KEY, diff_cells(new, old, KEY))
+    return diff_summary(mart(spark, root), brand_rules_rows(spark, root), KEY)
 
 
 def reconcile_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

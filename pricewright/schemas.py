@@ -185,6 +185,9 @@ FEED_TARGET_COLUMNS = [n for n, _ in FEED_TARGET_FIELDS]
 
 PRICING_SNAPSHOT_SCHEMA = MART_SCHEMA
 
+# Archive of the mart: whole tables, told apart by the day they were published.
+MART_VERSION_SCHEMA = _struct([("published_on", T.DateType()), *MART_FIELDS])
+
 # Table name -> schema, for the project's own Parquet tables.
 TABLE_SCHEMAS = {
     "contract_records": CONTRACT_SCHEMA,
@@ -195,4 +198,5 @@ TABLE_SCHEMAS = {
     "feed_responses": FEED_RESPONSE_SCHEMA,
     "feed_target": FEED_TARGET_SCHEMA,
     "pricing_snapshot": PRICING_SNAPSHOT_SCHEMA,
+    "mart_versions": MART_VERSION_SCHEMA,
 }

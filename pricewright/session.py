@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
+import threading
 import time
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Settings for large runs; callers pass them to ``SparkSession.builder.config``.
@@ -54,32 +57,35 @@ class RunLocked(RuntimeError):
 
 
 class run_lock:
-    """Exclusive lock for one job, as a marker file created atomically on the
-    shared file system (Hadoop ``createNewFile``). Only the run that created
-    the marker removes it; a marker left by a run that died must be cleared by
-    an operator, and the error says how old it is."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_locks/{name}.lock")
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._held = False
-
-    def _age_seconds(self) -> float | None:
-        try:
-            return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
-        except Exception:
-            return None
+    """Exclusive lock for one job, held by a marker file on the shared file system.
+
+    A live run renews its marker. One that was not renewed for ``lease`` seconds
+    belongs to a run that died: it stays where it is, and the next run takes the lock
+    with a marker of the next number. Of runs that try at once, one can create it."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, lease: float = 600):
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._folder = self._new_path(f"{folder}/_locks/{name}")
+        self._fs = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._lease, self._done = lease, threading.Event()
 
     def __enter__(self) -> "run_lock":
-        if not self._fs.createNewFile(self._path):
-            age = self._age_seconds()
-            held = f" for {age:.0f} s" if age is not None else ""
-            raise RunLocked(f"{self._path.toString()} is held by another run{held}")
-        self._held = True
+        self._fs.mkdirs(self._folder)
+        markers = {int(s.getPath().getName()): time.time() - s.getModificationTime() / 1000
+                   for s in self._fs.listStatus(self._folder)}
+        self._path = self._new_path(self._folder, str(max(markers, default=0) + 1))
+        if min(markers.values(), default=self._lease) < self._lease or not self._fs.createNewFile(self._path):
+            raise RunLocked(f"{self._folder.toString()} is held by another run")
+        self._renewal = threading.Thread(target=self._renew, daemon=True)
+        self._renewal.start()
         return self
 
+    def _renew(self) -> None:
+        while not self._done.wait(self._lease / 4):
+            with contextlib.suppress(Py4JError):  # tried again in time
+                self._fs.create(self._path, True).close()
+
     def __exit__(self, *exc) -> None:
-        if self._held:
-            self._fs.delete(self._path, False)
-            self._held = False
+        self._done.set()
+        self._renewal.join()
+        self._fs.delete(self._path, False)

@@ -84,7 +84,8 @@ class FeedStream:
         return self.state().select(*FEED_TARGET_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/quarantine")
+        schema = "response_id bigint, requested_at timestamp, reason string, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/quarantine")
 
 
 def start_feed_stream(responses: DataFrame, handler, folder: str, available_now: bool = True) -> StreamingQuery:
@@ -123,10 +124,14 @@ class DailyCountSink:
         if last is not None and last[0] >= _batch_version(batch_id):
             return
         keys = ["transfer_date", KEY]
-        old = self.pairs()
-        kept = old.join(updated.select(*keys), [old[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
-        publish(self.spark, kept.unionByName(updated.select(*keys, "elements")), self.folder, "state", "pairs",
-                register=False, version=_batch_version(batch_id))
+        updated = updated.persist()  # else the state would be worked out once per use
+        try:
+            old = self.pairs()
+            kept = old.join(updated.select(*keys), [old[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
+            publish(self.spark, kept.unionByName(updated.select(*keys, "elements")), self.folder, "state", "pairs",
+                    register=False, version=_batch_version(batch_id))
+        finally:
+            updated.unpersist()
 
     def counts(self) -> DataFrame:
         return self.pairs().groupBy("transfer_date").agg(F.count(F.lit(1)).alias("contracts"),

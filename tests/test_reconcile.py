@@ -58,7 +58,7 @@ def test_summary_and_coverage_agree(spark):
     new = pricing.mart(spark, root)
     old = spark.read.parquet(f"{root}/pricing_snapshot.parquet")
     d = diff_cells(new, old, "form_id")
-    s = diff_summary(new, old, "form_id", d).first()
+    s = diff_summary(new, old, "form_id").first()
     keys_new = {r.form_id for r in new.select("form_id").collect() if r.form_id is not None}
     keys_old = {r.form_id for r in old.select("form_id").collect() if r.form_id is not None}
     cov = {r.form_id: r.side for r in key_coverage(new, old, "form_id").collect()}
