@@ -31,8 +31,8 @@ from pricewright.llm.suffixes import share_prefix, suffix_array
 SPAN, GROUP = 100, 32  # bytes of a repeated string and of the groups that name it
 LONG = SPAN - GROUP + 1  # a run has more strings only if the byte group that names it recurs
 BITS = 27  # of a bitmap of names or places: 16 MB
-SHARD = 1 << 22  # bytes sorted together
-CROWDED = 20_000  # runs of one name that are too many for a shard
+SHARD = 1 << 20  # bytes sorted together; sorting takes over a hundred times that memory
+CROWDED = 5_000  # runs of one name that are too many for a shard
 VALUES = np.random.default_rng(12).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -134,7 +134,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats in runs sorted by name, as many whole names at a time as fill a shard."""
     held, size = [], 0
     for batch in batches:
-        for part in tokens.small(iter([batch]), 5):
+        for part in tokens.small(iter([batch]), 5, SHARD):
             held.append(part)
             size += part.nbytes
             if size > SHARD:
