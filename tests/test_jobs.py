@@ -232,6 +232,23 @@ def test_run_lock_is_exclusive(spark):
         pass
 
 
+def test_lock_of_a_dead_run_is_taken_over(spark):
+    import os
+
+    from pricewright.session import RunLocked, run_lock
+
+    folder = tempfile.mkdtemp()
+    os.makedirs(f"{folder}/_locks/job")
+    open(f"{folder}/_locks/job/1", "w").close()
+    with pytest.raises(RunLocked):
+        run_lock(spark, folder, "job").__enter__()
+    os.utime(f"{folder}/_locks/job/1", (0, 0))
+    with run_lock(spark, folder, "job"):
+        with pytest.raises(RunLocked):
+            run_lock(spark, folder, "job").__enter__()
+    assert "1" in os.listdir(f"{folder}/_locks/job")
+
+
 def test_publish_layers_can_fail_loudly(spark):
     root = data_dir("odd")
     results = {(r.check, r.column): r.passed for r in layers.publish_layers(spark, root, tempfile.mkdtemp()).collect()}
