@@ -4,25 +4,70 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.llm import quality
 
 
-def test_probabilities_follow_the_recursive_definition():
-    rng = np.random.default_rng(4)
-    counts = (rng.geometric(0.5, (3, quality.SYMBOLS)) - 1) * np.array([[1], [1], [0]])
-    seen = [Counter(counts.ravel().tolist())[k] for k in range(5)]
-    y = seen[1] / (seen[1] + 2 * seen[2])
-    cut = [0, 1 - 2 * y * seen[2] / seen[1], 2 - 3 * y * seen[3] / seen[2], 3 - 4 * y * seen[4] / seen[3]]
-    cut = [0, *(max(d, 0.1) for d in cut[1:])]
-    lower = quality.kneser_ney((counts > 0).sum(0))
-    got = quality.kneser_ney(counts)
-    for c in range(3):
-        total, freed = counts[c].sum(), sum(cut[min(n, 3)] for n in counts[c])
-        for w in range(quality.SYMBOLS):
-            want = max(counts[c, w] - cut[min(counts[c, w], 3)], 0) / total + freed / total * lower[w] if total else lower[w]
-            assert got[c, w] == pytest.approx(want)
-    assert got.sum(1) == pytest.approx(np.ones(3))
+def by_definition(trusted, text):
+    """Perplexity of a text of another document, from the recursive definition."""
+    def cuts(counts):
+        seen = [sum(n == k for n in counts.values()) for k in range(5)]
+        if not all(seen[1:]):
+            return [0, 0.5, 1.0, 1.5]
+        y = seen[1] / (seen[1] + 2 * seen[2])
+        return [0, *(min(max(k - (k + 1) * y * seen[k + 1] / seen[k], 0.1), k) for k in (1, 2, 3))]
+
+    def pairs_of(text):
+        return list(zip(["", *text.split()], [*text.split(), ""]))
+
+    pairs = Counter(p for t in trusted for p in pairs_of(t))
+    kinds = Counter(b for _, b in pairs)
+    of_pairs, of_words = cuts(pairs), cuts(kinds)
+
+    def word(w):
+        spare = sum(of_words[min(n, 3)] for n in kinds.values()) / len(pairs)
+        return max(kinds[w] - of_words[min(kinds[w], 3)], 0) / len(pairs) + spare / (len(kinds) + 1)
+
+    def probability(a, b):
+        after = [n for (x, _), n in pairs.items() if x == a]
+        if not after:
+            return word(b)
+        return (pairs[a, b] - of_pairs[min(pairs[a, b], 3)] + sum(of_pairs[min(n, 3)] for n in after) * word(b)) / sum(after)
+
+    return -sum(math.log(probability(*p)) for p in pairs_of(text))
+
+
+@pytest.mark.parametrize("common", [0, 40, 1 << 20])
+def test_probabilities_follow_the_recursive_definition(spark, monkeypatch, common):
+    monkeypatch.setattr(quality, "COMMON", common)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnopq", range(1, 18), k=rng.randint(1, 30))) for _ in range(40)] + ["a zz zz b"]
+    docs = spark.createDataFrame([(i, "en", 7, i < 25, t) for i, t in enumerate(texts)],
+                                 "id long, lang string, code long, trusted boolean, text string")
+    got = {r.id: r.surprise for r in quality._surprise(docs, quality.train(docs.where("trusted"))).collect()}
+    for i in range(25, 41):
+        assert got[i] == pytest.approx(by_definition(texts[:25], texts[i]), rel=1e-5)
+
+
+def test_words_of_scripts_without_spaces():
+    texts = ["It's 2 Größen.", "", "ไทย 中文!", "x"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bounds = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    assert np.diff(quality.words(data, bounds, 0, 4)[1]).tolist() == [6, 0, 6, 1]
+
+
+def test_junk_of_usual_letters_is_told_apart(spark):
+    """Made-up Russian and English: the junk has the same letters and word lengths."""
+    rng, docs = random.Random(3), []
+    for lang, letters in (("ru", "абвгдежзиклмнопрст"), ("en", "abcdefghijklmnopqr")):
+        known = ["".join(rng.choices(letters, k=6)) for _ in range(200)]
+        for i in range(150):
+            other = ["".join(rng.choices(letters, k=6)) for _ in range(80)]
+            docs.append((len(docs), lang, " ".join(other if i >= 120 else rng.choices(known, k=80)), i))
+    df = spark.createDataFrame(docs, "doc_id long, lang string, text string, i long")
+    rated = quality.text_quality(df, df.where("i < 100").select(F.col("doc_id").alias("id"))).collect()
+    assert {r.doc_id for r in rated if not r.kept} == {d[0] for d in docs if d[3] >= 120}
 
 
 def test_held_out_documents_are_told_apart(spark):
