@@ -70,6 +70,17 @@ def test_junk_of_usual_letters_is_told_apart(spark):
     assert {r.doc_id for r in rated if not r.kept} == {d[0] for d in docs if d[3] >= 120}
 
 
+def test_every_language_has_its_own_model(spark):
+    """Made-up words in 40 languages; the junk of each is good text of the next one."""
+    rng, docs = random.Random(9), []
+    known = [["".join(rng.choices("abcdefghijklmnopqr", k=6)) for _ in range(30)] for _ in range(40)]
+    for lang in range(40):
+        docs += [(len(docs) + i, f"l{lang}", " ".join(rng.choices(known[(lang + (i == 11)) % 40], k=60)), i) for i in range(12)]
+    df = spark.createDataFrame(docs, "doc_id long, lang string, text string, i long")
+    rated = quality.text_quality(df, df.where("i < 10").select(F.col("doc_id").alias("id"))).collect()
+    assert {r.doc_id for r in rated if not r.kept} == {d[0] for d in docs if d[3] == 11}
+
+
 def test_held_out_documents_are_told_apart(spark):
     """Invented prose against the same words with signs and capitals."""
     rng = random.Random(6)
