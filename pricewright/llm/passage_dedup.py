@@ -29,7 +29,6 @@ from pricewright.llm.common import likely_members, read_table, settle
 from pricewright.llm.suffixes import share_prefix, suffix_array
 
 SPAN, GROUP = 100, 32  # bytes of a repeated string and of the groups that name it
-LONG = SPAN - GROUP + 1  # a run has more strings only if the byte group that names it recurs
 BITS = 27  # of a bitmap of names or places: 16 MB
 SHARD = 1 << 20  # bytes sorted together; sorting takes over a hundred times that memory
 CROWDED = 5_000  # runs of one name that are too many for a shard
@@ -50,25 +49,33 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return tokens.mixed((sums[ends] - sums[starts]) * tokens._powers(tokens.INVERSE, n)[starts] + (ends - starts).astype(np.uint64))
 
 
-def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the runs of strings in one text, and the n+1 bounds of the runs."""
+def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the runs of strings in one text, the n+1 bounds of the runs, and
+    whether the byte group that names a run recurs in it: only then can the run
+    repeat a string in itself."""
     if len(data) < SPAN:
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
-    least, width, wanted = hashes(data, GROUP), 1, SPAN - GROUP + 1
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, bool)
+    groups, width, wanted = hashes(data, GROUP), 1, SPAN - GROUP + 1
+    least = groups
     while width * 2 <= wanted:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
     rest = wanted - width
     least = np.minimum(least[:-rest], least[rest:]) if rest else least
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[starts], np.append(starts, len(least))
+    names, cuts = least[starts], np.append(starts, len(least))
+    recurs, ordered = np.zeros(len(names), bool), np.sort(groups)
+    several = ordered[1:][ordered[1:] == ordered[:-1]]
+    for i in np.flatnonzero(np.isin(names, several)) if len(several) else ():
+        recurs[i] = np.count_nonzero(groups[cuts[i]:cuts[i + 1] + wanted - 1] == names[i]) > 1
+    return names, cuts, recurs
 
 
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tokens.small(batches, 0):
         data, bounds = tokens.text_buffer(batch.column(0))
         found = []
-        for names, cuts in (runs(data[a:b]) for a, b in zip(bounds, bounds[1:])):
-            found += [names, names[np.diff(cuts) > LONG]]  # a long run repeats strings in itself
+        for names, _, recurs in (runs(data[a:b]) for a, b in zip(bounds, bounds[1:])):
+            found += [names, names[recurs]]  # such a run can repeat strings by itself
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))], ["name"])
 
 
@@ -85,7 +92,7 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch], names_seen: np.ndarray, pl
         ids, keys = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
         parts, pieces = [], []
         for row, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            names, cuts = runs(data[a:b])
+            names, cuts, recurs = runs(data[a:b])
             kept = np.flatnonzero(_marked(names, names_seen))
             start, n = cuts[kept], cuts[kept + 1] - cuts[kept]
             place = tokens.mixed(tokens.mixed(start.view(np.uint64) + np.uint64(1)) ^ ids[row:row + 1].view(np.uint64))
@@ -93,17 +100,17 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch], names_seen: np.ndarray, pl
                 kept = _marked(place, places)
                 pieces += [data[a + i:a + i + k + SPAN - 1].tobytes() for i, k in zip(start[kept].tolist(), n[kept].tolist())]
                 run = place = place[kept]
-                start, n, names = start[kept], n[kept], names[_marked(names, names_seen)][kept]
+                start, n, names, recurs = start[kept], n[kept], names[_marked(names, names_seen)][kept], recurs[:0]
             else:
-                names = names[kept]
+                names, recurs = names[kept], recurs[kept]
                 run = range_hashes(data[a:b], start, start + n + SPAN - 1)
             parts.append((names.view(np.int64), np.full(len(n), ids[row]), np.full(len(n), keys[row]), start, n,
-                          place.view(np.int64), run.view(np.int64)))
-        columns = [pa.array(np.concatenate(c)) for c in zip(*parts)] if parts else [pa.array([], pa.int64())] * 7
+                          place.view(np.int64), run.view(np.int64), recurs))
+        columns = [pa.array(np.concatenate(c)) for c in zip(*parts)] if parts else [pa.array([], pa.int64())] * 7 + [pa.array([], pa.bool_())]
         if places is not None:
-            columns[6] = pa.array(pieces, pa.binary())
+            columns[6:] = [pa.array(pieces, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["name", "id", "text_hash", "start", "n", "place",
-                                                   "run" if places is None else "bytes"])
+                                                   *(["run", "recurs"] if places is None else ["bytes"])])
 
 
 def _repeats(shard: pa.Table) -> pa.RecordBatch:
@@ -211,12 +218,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     context, columns = docs.sparkSession.sparkContext, "name long, id long, text_hash long, start long, n long, place long, "
     repeated = docs.select("text").mapInArrow(_names, "name long").groupBy("name").count().where("count > 1")
     names = context.broadcast(_bitmap(repeated, "name"))
-    found = settle(docs.mapInArrow(lambda it: _repeated_runs(it, names.value, None), columns + "run long"), "passage-runs")
-    first = settle(found.groupBy("name", "run").agg(F.min(F.struct("id", "start", "place", "n")).alias("f")), "passage-first")
+    found = settle(docs.mapInArrow(lambda it: _repeated_runs(it, names.value, None), columns + "run long, recurs boolean"), "passage-runs")
+    first = settle(found.groupBy("name", "run").agg(F.min(F.struct("id", "start", "place", "recurs")).alias("f")), "passage-first")
     later = (found.join(first.select("name", "run", F.struct("f.id", "f.start").alias("f")), ["name", "run"])
              .where(F.struct("id", "start") > F.col("f")).select("id", "text_hash", "start", "n"))
-    several = settle(first.groupBy("name").agg(F.count("*").alias("runs"), F.max("f.n").alias("longest"))
-                     .where((F.col("runs") > 1) | (F.col("longest") > LONG)), "passage-names")
+    several = settle(first.groupBy("name").agg(F.count("*").alias("runs"), F.max("f.recurs").alias("recurs"))
+                     .where((F.col("runs") > 1) | F.col("recurs")), "passage-names")
     places = context.broadcast(_bitmap(first.join(several, "name", "left_semi").select("f.place"), "place"))
     pieces = docs.mapInArrow(lambda it: _repeated_runs(it, names.value, places.value), columns + "bytes binary")
     pieces = settle(likely_members(pieces.drop("place"), several.where(F.col("runs") > CROWDED).select("name"), "name"),

@@ -1,3 +1,4 @@
+import random
 from itertools import groupby
 
 import pyarrow as pa
@@ -29,6 +30,15 @@ def test_removed_bytes_equal_those_of_all_strings(spark):
     assert passage_dedup.drop_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_short_periodic_texts_lose_their_own_repeats(spark):
+    rng = random.Random(5)
+    docs = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=period)) * 171, *[None] * 5)
+            for i, period in enumerate([1, 2, 3, 5, 7, 11, 20, 30, 45, 60] * 8)]
+    docs = [(i, text[:101 + i * 69 // 79], *rest) for i, text, *rest in docs]
+    got = passage_dedup.drop_repeated_passages(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected(docs)
+
+
 def test_names_with_very_many_runs_and_small_shards(spark, monkeypatch):
     docs = made_up_docs(150, seed=9)
     table = spark.createDataFrame(docs, SCHEMA)
