@@ -1,15 +1,16 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Paragraphs (lines) are sparse sets of one-, two- and three-word hashes. A
+Paragraphs (lines, and wrapped lines joined) are sparse sets of one-, two- and three-word hashes. A
 logistic regression for each licence family is trained on notices made from
 templates and on paragraphs of the collection itself, which stand for "no
 licence". Held-out paragraphs calibrate how sure a family must be; below that a
 paragraph is unknown. What is predicted is confirmed by the share of a template's
-words that the paragraph has.
+words that the paragraph has, and by the words that tell licences apart.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,28 @@ TEMPLATES = {
     "mit": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a "
             "copy of this software and associated documentation files"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "lgpl": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons "
+                 "Attribution-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons "
+                 "Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "cc0": ["Released under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal."],
+    "epl": ["This program is made available under the terms of the Eclipse Public License 2.0."],
+    "isc": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any "
+            "purpose with or without fee is hereby granted"],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+#: Words that tell licences apart: a notice must have those of its template and no others.
+TELLING = [re.compile(p, re.I) for p in (
+    r"\bapache\b", r"\bbsd\b", r"(?-i:\bMIT\b)", r"\bisc\b", r"\bmozilla\b|\bmpl\b", r"\beclipse\b|\bepl\b", r"\bgnu\b|\b[al]?gpl\b",
+    r"\baffero\b|\bagpl\b", r"\blesser\b|\blibrary general\b|\blgpl\b", r"\bfree documentation\b", r"\bcc0\b",
+    r"\bcreative commons\b|\bcc[ -]by\b", r"\bnon-?commercial\b|\bby-nc\b", r"\bshare-?alike\b|\bby-(?:nc-)?sa\b",
+    r"\bno-?deriv\w*|\bby-(?:nc-)?nd\b")]
 FAMILIES = sorted(TEMPLATES)
 
 
@@ -79,25 +101,27 @@ def train(plain: list[str], each: int = 200, passes: int = 12, seed: int = 3) ->
     ``plain`` are paragraphs of the collection; those with words that only notices
     have count as unlabelled and are left out."""
     rng = np.random.default_rng(seed)
-    plain = [p for p in plain if p.strip() and "licen" not in p.lower() and "permi" not in p.lower()]
+    plain = [p for p in plain if p.strip() and not any(w in p.lower() for w in ("licen", "permi", "public domain"))
+             and not any(_telling(p))]
     texts, labels = _notices(rng, each)
     texts, labels = texts + plain, np.array(labels + [len(FAMILIES)] * len(plain))
     held_out = rng.random(len(texts)) < 0.25
     slots, rows = features(pa.array(texts, pa.string()))
     slots, rows = slots[np.argsort(rows, kind="stable")], np.sort(rows)
     cuts = np.searchsorted(rows, np.arange(len(texts) + 1))
-    weights, squares = np.zeros((len(FAMILIES), SLOTS + 1)), np.full((len(FAMILIES), SLOTS + 1), 1e-6)
+    weights, squares = np.zeros((len(FAMILIES) + 1, SLOTS + 1)), np.full((len(FAMILIES) + 1, SLOTS + 1), 1e-6)
     examples = np.flatnonzero(~held_out)
+    targets = np.column_stack([labels[:, None] == np.arange(len(FAMILIES)), labels < len(FAMILIES)])  # the last: any notice
     for _ in range(passes):  # steps over 128 paragraphs, with a rate for each weight
         for part in np.array_split(rng.permutation(examples), len(examples) // 128 + 1):
             counts = np.diff(cuts)[part]
             own = np.repeat(np.arange(len(part)), counts)
             seen = slots[np.arange(len(own)) + np.repeat(cuts[part] - np.cumsum(counts) + counts, counts)]
-            error = 1 / (1 + np.exp(-scores(seen, own, len(part), weights))) - (labels[part, None] == np.arange(len(FAMILIES)))
+            error = 1 / (1 + np.exp(-scores(seen, own, len(part), weights))) - targets[part]
             shares = error / np.maximum(counts, 1)[:, None] ** 0.5
             used, place = np.unique(seen, return_inverse=True)
             gradient = np.stack([np.append(np.bincount(place, shares[own, f], len(used)), error[:, f].sum())
-                                 for f in range(len(FAMILIES))])
+                                 for f in range(len(weights))])
             used = np.append(used, SLOTS)
             gradient += 1e-3 * weights[:, used]
             squares[:, used] += gradient ** 2
@@ -111,25 +135,54 @@ def _word_sets(texts: list[str]) -> list[set[int]]:
     return [set(tokens.word_hashes(data, bounds, i, i + 1)[0].tolist()) for i in range(len(texts))]
 
 
+def _telling(text: str) -> list[bool]:
+    return [bool(p.search(text)) for p in TELLING]
+
+
+def _paragraphs(text: str) -> Iterator[tuple[int, int, str]]:
+    """First line, last line and text of every line and of every stretch of wrapped lines joined."""
+    lines = text.split("\n")
+    yield from ((n, n, line) for n, line in enumerate(lines))
+    first = 0
+    for n, line in enumerate(lines):
+        if not (40 <= len(line) <= 120 and n + 1 < len(lines) and lines[n + 1].strip()):
+            if n > first:
+                yield first, n, " ".join(lines[first:n + 1])
+            first = n + 1
+
+
 def _scan(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, float], overlap: float) -> Iterator[pa.RecordBatch]:
     weights, least = model
-    templates = [_word_sets(TEMPLATES[f]) for f in FAMILIES]
+    templates = [(f, words, _telling(t)) for f in FAMILIES for t, words in zip(TEMPLATES[f], _word_sets(TEMPLATES[f]))]
     for batch in tokens.small(batches, 1):
         ids, out = batch.column(0).to_pylist(), []
-        lines = [(i, n, line) for i, t in enumerate(batch.column(1).to_pylist()) for n, line in enumerate((t or "").split("\n"))]
-        odds = scores(*features(pa.array([x[2] for x in lines], pa.string())), len(lines), weights)
+        lines = [(i, *p) for i, t in enumerate(batch.column(1).to_pylist()) for p in _paragraphs(t or "")]
+        odds = scores(*features(pa.array([x[3] for x in lines], pa.string())), len(lines), weights)
         for at in np.flatnonzero(odds.max(1) > least).tolist():
-            row, number, line = lines[at]
-            family, words = int(odds[at].argmax()), _word_sets([line])[0]
-            share = max(len(t & words) / len(t) for t in templates[family])
+            row, number, end, line = lines[at]
+            words, telling = _word_sets([line])[0], _telling(line)
+            shares = [(len(t & words) / len(t), told == telling, f) for f, t, told in templates]
+            share, _, family = max((x for x in shares if x[1] and x[0] >= overlap), default=(max(shares)[0], False, "unknown"))
             if share >= overlap / 3:
-                out.append((ids[row], number, FAMILIES[family] if share >= overlap else "unknown",
-                            float(odds[at].max()), share, line))
+                out.append((ids[row], number, family, float(odds[at].max()), share, line, row, end))
+        out = _best(out)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 6, (
             pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()))],
             ["id", "line", "family", "log_odds", "template_share", "text"])
 
 
+def _best(found: list[tuple]) -> list[tuple]:
+    """One notice for each line: a named family goes before an unknown one, then a
+    single line that has a name, or else the joined lines."""
+    taken, kept = set(), []
+    for x in sorted(found, key=lambda x: (x[2] == "unknown", (x[7] - x[1]) * (-1 if x[2] == "unknown" else 1))):
+        places = {(x[6], n) for n in range(x[1], x[7] + 1)}
+        if taken.isdisjoint(places):
+            taken |= places
+            kept.append(x)
+    return [x[:6] for x in sorted(kept, key=lambda x: (x[6], x[1]))]
+
+
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 500,
                     sample_lines: int = 5000, overlap: float = 0.6) -> DataFrame:
     """Paragraphs of every document that read like a licence notice.

@@ -17,3 +17,14 @@ def test_held_out_notices_are_found(spark):
     right = Counter(r.line == 1 and true.get(r.doc_id) == r.family for r in found)
     assert right[True] >= 0.95 * len(true) and right[False] <= 0.03 * len(true)
     assert licenses.license_notices(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_similar_licences_and_wrapped_lines(spark):
+    texts = {"lgpl": "This work is licensed under the GNU Lesser General Public License, version 3.",
+             "cc-by-sa": "Licensed under CC BY-SA 4.0.",
+             "unknown": "This work is licensed under the GNU Free Documentation License, version 3.",
+             "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+                    "that the following conditions\nare met:"}
+    docs = made_up_docs(300) + [(1000 + i, f"some words\n{t}\n\nmore", *[None] * 5) for i, t in enumerate(texts.values())]
+    found = licenses.license_notices(spark.createDataFrame(docs, SCHEMA)).where("doc_id >= 1000").collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1000 + i, 1, f) for i, f in enumerate(texts)]
