@@ -17,6 +17,8 @@ CHUNK = 1 << 19  # bytes handled together
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: Bytes between runs of ASCII letters, digits and characters outside ASCII.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
 
@@ -48,13 +50,18 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8), bounds
 
 
-def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for every span, letter case of A-Z ignored."""
+def _span_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For every span the sum of its byte values times powers of ``BASE``, letter case of A-Z ignored."""
     n = len(data) + 1
     size = 1 << max(10, n.bit_length())  # few sizes, so the powers are made once
     sums = np.zeros(n, np.uint64)
     np.cumsum(_byte_values()[data] * _powers(BASE, size)[:n - 1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
+    return (sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts]
+
+
+def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of data[start:end] for every span, letter case of A-Z ignored."""
+    return mixed(_span_sums(data, starts, ends) + (ends - starts).astype(np.uint64))
 
 
 def small(batches: Iterator[pa.RecordBatch], column: int, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
@@ -74,24 +81,48 @@ def row_chunks(bounds: np.ndarray, limit: int = CHUNK):
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all white-space words of rows ``first`` to ``last`` and the
-    last - first + 1 bounds of each row's words among them."""
-    lo, hi = int(bounds[first]), int(bounds[last])
-    part, cuts = data[lo:hi], bounds[first:last + 1] - lo
+def word_spans(part: np.ndarray, cuts: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in ``part``, whose rows have the bounds ``cuts``.
+    ``breaks`` tells for every byte whether it lies between words."""
     inside = np.zeros(len(part) + 1, bool)
-    inside[:-1] = ~SPACES[part]
+    inside[:-1] = ~breaks[part]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     rows = cuts[:-1][cuts[:-1] < cuts[1:]]
     begins[rows] = inside[rows]  # a word ends with its row
-    starts = np.flatnonzero(begins)
     stops = ~inside
     stops[0] = False
     stops[1:] &= inside[:-1]
     stops[rows[rows > 0]] = inside[rows[rows > 0] - 1]
     stops[len(part)] = len(part) > 0 and inside[len(part) - 1]
-    return spans_hash(part, starts, np.flatnonzero(stops)), np.searchsorted(starts, cuts)
+    return np.flatnonzero(begins), np.flatnonzero(stops)
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, first: int, last: int,
+                breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of rows ``first`` to ``last`` and the last - first + 1
+    bounds of each row's words among them. A long row is read in pieces, and a word
+    that lies in several is put together, so memory follows the number of words."""
+    lo, hi = int(bounds[first]), int(bounds[last])
+    sums, sizes, begins = [], [], []
+    for a in range(lo, hi, 2 * CHUNK):
+        part = data[a:min(a + 2 * CHUNK, hi)]
+        cuts = np.unique(np.clip(bounds[first:last + 1] - a, 0, len(part)))
+        starts, ends = word_spans(part, cuts, breaks)
+        value, size = _span_sums(part, starts, ends), ends - starts
+        goes_on = a > lo and not breaks[part[0]] and not breaks[data[a - 1]] and a not in bounds[first:last + 1]
+        if goes_on:
+            sums[-1][-1:] += value[:1] * np.uint64(pow(BASE, int(sizes[-1][-1]), 1 << 64))
+            sizes[-1][-1] += size[0]
+            value, size, starts = value[1:], size[1:], starts[1:]
+        if len(starts):
+            sums.append(value)
+            sizes.append(size)
+            begins.append(starts + a)
+    if not sums:
+        return np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64)
+    starts = np.concatenate(begins)
+    return mixed(np.concatenate(sums) + np.concatenate(sizes).astype(np.uint64)), np.searchsorted(starts, bounds[first:last + 1])
 
 
 def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
