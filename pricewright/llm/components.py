@@ -11,7 +11,7 @@ from pricewright.llm.common import settle
 def connected_components(links: DataFrame) -> DataFrame:
     """Per linked node: node and component (smallest node reachable).
 
-    ``links`` has the long columns a and b. Each round puts the nodes in another
+    ``links`` has the columns a and b, of any type that has an order. Each round puts the nodes in another
     random order, points every node at the first among itself and its neighbours, and
     merges them. That about halves the nodes of a chain, so the rounds grow with the
     logarithm of its length; no node's links ever have to meet in one task."""

@@ -33,7 +33,7 @@ WORDS = 5
 REGISTERS, BAND = 128, 4  # at 0.75 similarity all 32 bands differ for 5 of a million pairs
 B, RATE, TOP = 1.001, 20.0, (1 << 16) - 1  # base, rate and largest value of the registers
 BLOCK_DOCS, BLOCK_BYTES = 256, 16 << 20
-UNNUMBERED = 1 << 62  # documents without an id get node numbers from here on
+NODE = "struct<unnumbered: boolean, number: long>"  # a document: its id, or a hash of its text where it has none
 
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -71,7 +71,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(len(batch), -1)
         keys = tokens.mixed(rows ^ tokens.mixed(np.arange(1, rows.shape[1] + 1, dtype=np.uint64)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), rows.shape[1])),
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), rows.shape[1]))),
                                           pa.array(keys.ravel().view(np.int64))], ["node", "band"])
 
 
@@ -115,7 +115,7 @@ def link_matrix(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _link(table: pa.Table, percent: int) -> pa.Table:
     """Links of one group of documents, as one link from each to the first of its part."""
-    nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
+    nodes, sizes = table["node"].combine_chunks(), table["n_shingles"].to_numpy()
     sketch = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(len(nodes), -1)
     i, j = np.triu_indices(len(nodes), 1)
     near = np.minimum(sizes[i], sizes[j]) * 100 >= percent * np.maximum(sizes[i], sizes[j])
@@ -140,8 +140,8 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
             if (new == first).all():
                 break
             first = new
-    moved = first != np.arange(len(nodes))
-    return pa.table({"a": nodes[moved], "b": nodes[first[moved]]})
+    moved = np.flatnonzero(first != np.arange(len(nodes)))
+    return pa.table({"a": nodes.take(pa.array(moved)), "b": nodes.take(pa.array(first[moved]))})
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -154,15 +154,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kept (the id is that smallest one). Rows with the same id are one document;
     those without an id have component null unless linked to a numbered one, and
     then stay. Other columns are ignored; an empty table gives an empty result."""
-    node = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.xxhash64(f"`{text_col}`").bitwiseAND(UNNUMBERED - 1) + UNNUMBERED)
+    number = F.col(f"`{id_col}`").cast("long")
+    node = F.struct(number.isNull().alias("unnumbered"), F.coalesce(number, F.xxhash64(f"`{text_col}`")).alias("number"))
     texts = docs.select(node.alias("node"), F.col(f"`{text_col}`").alias("text"))
-    sketches = settle(texts.mapInArrow(_sketch, "node long, n_shingles long, set_key binary, registers binary"), "near-sketches")
+    sketches = settle(texts.mapInArrow(_sketch, f"node {NODE}, n_shingles long, set_key binary, registers binary"), "near-sketches")
     classes = settle(sketches.where("n_shingles > 0").groupBy("set_key").agg(
         F.min(F.struct("node", "n_shingles", "registers")).alias("c")).select("set_key", "c.*"), "near-classes")
-    bands = settle(classes.select("node", "registers").mapInArrow(_bands, "node long, band long")
+    bands = settle(classes.select("node", "registers").mapInArrow(_bands, f"node {NODE}, band long")
                    .groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z"), F.count("*").alias("n"))
                    .where("n > 1"), "near-bands")
-    more = (classes.select("node", "registers").mapInArrow(_bands, "node long, band long")
+    more = (classes.select("node", "registers").mapInArrow(_bands, f"node {NODE}, band long")
             .join(bands.where("n > 2").select("band", "a"), "band").select("a", F.col("node").alias("b")))
     family = connected_components(bands.select("a", F.col("z").alias("b")).unionByName(more))
 
@@ -179,7 +180,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     groups = (members.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(others))
               .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                       "node", "n_shingles", "registers", "text"))
-    links = groups.groupBy("component", "i", "j").applyInArrow(lambda t: _link(t, percent), "a long, b long")
+    links = groups.groupBy("component", "i", "j").applyInArrow(lambda t: _link(t, percent), f"a {NODE}, b {NODE}")
     joined = connected_components(links)
 
     # From class members to their representative, and on to its component.
@@ -188,7 +189,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select("set_key", F.coalesce("component", "first").alias("component")), "near-result")
     found = sketches.select("node", "n_shingles", "set_key").join(of_class, "set_key", "left").select(
         "node", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("node")).alias("component"))
-    number = {c: F.when(F.col(c) < UNNUMBERED, F.col(c)) for c in ("node", "component")}
+    number = {c: F.when(~F.col(c)["unnumbered"], F.col(c)["number"]) for c in ("node", "component")}
     return found.select(number["node"].alias(id_col), "n_shingles", number["component"].alias("component_id"),
                         number["node"].eqNullSafe(number["component"]).alias("kept"))
 

@@ -47,6 +47,13 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(docs) and len(got) == len(docs)
 
 
+def test_ids_of_all_sizes(spark):
+    ids = [-2 ** 63, -1, 0, 2 ** 62, 2 ** 62 + 1, 2 ** 63 - 1]
+    df = spark.createDataFrame([(i, f"{i % 2} b c d e f g") for i in ids] + [(None, "1 b c d e f g")], "doc_id long, text string")
+    got = {r.doc_id: (r.component_id, r.kept) for r in near_dedup.near_copies(df).collect()}
+    assert got == {i: (-1 if i % 2 else -2 ** 63, i in (-1, -2 ** 63)) for i in ids} | {None: (-1, False)}
+
+
 def test_rows_without_number_and_empty_tables(spark):
     text = "one two three four five six"
     df = spark.createDataFrame([(None, text), (4, text), (4, text), (None, None), (5, "")], "doc_id long, text string")
