@@ -31,6 +31,9 @@ BUCKETS = 10_000
 WORDS_AT_ONCE = 1 << 17
 LANES = 64  # longer entries are compared as a whole
 
+# The constants of xxHash.
+PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
+
 
 class Table(NamedTuple):
     """The slot of every occurrence; bucket and number of occurrences by slot."""
@@ -39,6 +42,33 @@ class Table(NamedTuple):
     counts: np.ndarray
 
 
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def xxhash64(text: bytes, lanes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The 64-bit xxHash of the ``size`` bytes from each start on, for all short
+    entries at once: whole lanes first, then half a lane, then single bytes."""
+    one, two, three, four, five = PRIMES
+    value = size.astype(np.uint64) + five
+    for k in (0, 8, 16):
+        more = np.flatnonzero(size >= k + 8)
+        value[more] = _turned(value[more] ^ _turned(lanes[starts[more] + k] * two, 31) * one, 27) * one + four
+    at = starts + (size & ~7)
+    more = np.flatnonzero(size & 4)
+    value[more] = _turned(value[more] ^ (lanes[at[more]] & np.uint64(0xFFFFFFFF)) * one, 23) * two + three
+    at = starts + (size & ~3)
+    for k in range(3):
+        more = np.flatnonzero((size & 3) > k)
+        value[more] = _turned(value[more] ^ (lanes[at[more] + k] & np.uint64(0xFF)) * five, 11) * one
+    value = (value ^ value >> np.uint64(33)) * two
+    value = (value ^ value >> np.uint64(29)) * three
+    value ^= value >> np.uint64(32)
+    for i in np.flatnonzero(size >= 32).tolist():
+        value[i] = xxh64_intdigest(text[starts[i]:starts[i] + size[i]])
+    return value
+
+
 def _equal(text: bytes, lanes: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Whether the ``size`` bytes from ``a`` on are those from ``b`` on."""
     same = np.ones(len(a), bool)
@@ -57,8 +87,8 @@ def intern(text: bytes, starts: np.ndarray, ends: np.ndarray, buckets: int = BUC
     """Enter text[start:end] of all occurrences in a table. Occurrences of one entry
     look at the same slots in step, so they end in one slot."""
     lanes = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))  # eight bytes from every place on
-    keys = np.fromiter((xxh64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
     size = ends - starts
+    keys = xxhash64(text, lanes, starts, size)
     last = (1 << (2 * len(starts)).bit_length()) - 1
     owner = np.full(last + 1, -1)
     slots, left = (keys & np.uint64(last)).astype(np.int64), np.arange(len(starts))

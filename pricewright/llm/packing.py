@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -29,6 +30,7 @@ from pricewright.llm.common import read_table, settle
 SIZE = 1024
 END_OF_TEXT = 2  # token after every document
 SPECIAL = "<|endoftext|>"  # one token, also where a text contains it
+LONG_SPACE = 50_000  # characters of white space in a row from which on the faster form may run out of stack
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -42,9 +44,19 @@ def _encoding(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+@cache
+def _tokenizer(folder: str):
+    """The same vocabulary in a slower form that also splits very long white space."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """The ids of a whole text and the end mark."""
     encoding, text = _encoding(folder), text or ""
+    if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        return np.array([*_tokenizer(folder).encode(text, add_special_tokens=False).ids, END_OF_TEXT], "<u4")
     ids = encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
     return np.array([*ids, END_OF_TEXT], "<u4")
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import xxhash
 from rows import SCHEMA, made_up_docs
 
 from pricewright.llm import importance
@@ -56,8 +57,17 @@ def test_odd_tables(spark):
     assert {r["rank"] for r in importance.draw_documents(df, df.limit(0), percent=0).collect()} == {None}
 
 
+def test_hashes_equal_those_of_the_library():
+    rng = np.random.default_rng(8)
+    text = rng.bytes(2000)
+    starts, size = rng.integers(0, 1900, 500), np.arange(500) % 70
+    lanes = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+    got = importance.xxhash64(text, lanes, starts, size)
+    assert got.tolist() == [xxhash.xxh64_intdigest(text[a:a + n]) for a, n in zip(starts, size)]
+
+
 def test_table_tells_entries_apart_whose_keys_clash(monkeypatch):
-    monkeypatch.setattr(importance, "xxh64_intdigest", lambda entry: len(entry) % 2)
+    monkeypatch.setattr(importance, "xxhash64", lambda text, lanes, starts, size: size.astype(np.uint64) % np.uint64(2))
     rng = np.random.default_rng(6)
     text = bytes(rng.choice(list(b"ab"), 3000))
     starts = rng.integers(0, 2800, 700)
