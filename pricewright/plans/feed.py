@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewright.functions.text import clean_string, parse_amount, parse_date, strip_py
 from pricewright.operators.quality import Check, run_checks
@@ -24,7 +25,8 @@ from pricewright.schemas import (FEED_AMOUNT_KEY, FEED_DATE_KEY, FEED_KEY_COLUMN
                                  FEED_TARGET_COLUMNS, FEED_TARGET_SCHEMA)
 from pricewright.session import lake_root, new_version, shared_dir
 from pricewright.sources.feed import bad_responses, feed_elements, with_rows
-from pricewright.sources.publish import publish, read_current
+from pricewright.sources.publish import (commit, current_parts, publish, read_current, read_folders, write_parts,
+                                         write_version)
 from pricewright.sources.tables import read_table
 
 KEY = "contract_no"
@@ -121,9 +123,10 @@ def feed_ingest(spark: SparkSession, root: str, lake: str | None = None) -> Data
 
 def feed_ingest_as_of(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 12, 31),
                       days: int = 2, lake: str | None = None) -> DataFrame:
-    """The daily run: only responses of the lookback window ending on ``as_of``."""
+    """The daily run: only responses of the lookback window ending on ``as_of``, and
+    only the transfer dates that they touch are rewritten."""
     responses, target = _inputs(spark, root)
-    return ingest(spark, window_responses(responses, as_of, days), target, lake or lake_root(spark))
+    return _ingest_anew(spark, window_responses(responses, as_of, days), target, lake or lake_root(spark))
 
 
 def feed_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -296,14 +299,16 @@ def ingest_resumable(spark: SparkSession, responses: DataFrame, initial: DataFra
     """Upsert responses in ascending id, ``batch_responses`` at a time, recording
     progress per response so that a stopped run resumes where it left off.
 
-    Each batch publishes a complete new target version and then records its
-    responses as done. A batch that was published but not recorded is applied
-    again on restart, which yields the same rows. ``max_batches`` bounds the
-    work of one run. Returns the current target.
+    Each batch rewrites the days it touches and then records its responses as done.
+    A batch that was published but not recorded is applied again on restart, which
+    changes nothing. ``max_batches`` bounds the work of one run. Returns the current
+    target.
     """
     layer = f"feed_resume/{name}"
     progress = f"{lake}/{layer}/_progress"
     done_schema = "response_id bigint, batch string"
+    if current_parts(spark, lake, layer, FEED_TABLE) is None:
+        lay_out_days(spark, initial, lake, layer)
     done_count = 0
     while max_batches is None or done_count < max_batches:
         try:
@@ -315,15 +320,11 @@ def ingest_resumable(spark: SparkSession, responses: DataFrame, initial: DataFra
         ids = [r[0] for r in pending.orderBy("response_id").limit(batch_responses).collect()]
         if not ids:
             break
-        state = read_current(spark, lake, layer, FEED_TABLE, FEED_TARGET_SCHEMA)
-        state = initial if state is None else state
-        part = responses.filter(F.col("response_id").isin(ids))
-        ingest(spark, part, state, lake, layer=layer, register=False)
+        ingest_days(spark, responses.filter(F.col("response_id").isin(ids)), lake, layer)
         spark.createDataFrame([(i, str(ids[-1])) for i in ids], done_schema).coalesce(1) \
             .write.mode("append").parquet(progress)
         done_count += 1
-    current = read_current(spark, lake, layer, FEED_TABLE, FEED_TARGET_SCHEMA)
-    return initial.select(*FEED_TARGET_COLUMNS) if current is None else current
+    return read_days(spark, lake, layer)
 
 
 def feed_resume_after_stop(spark: SparkSession, root: str, lake: str | None = None,
@@ -339,68 +340,61 @@ def feed_resume_after_stop(spark: SparkSession, root: str, lake: str | None = No
 
 # ----------------------------------------------------------- day-scoped upsert
 
-DAY_LOG_SCHEMA = "version string, day date, path string"
+#: A row of a target kept by day, with the element that wrote it (NULL for rows of the first layout).
+DAY_SCHEMA = T.StructType(FEED_TARGET_SCHEMA.fields + [T.StructField("_response_id", T.LongType()),
+                                                       T.StructField("_position", T.IntegerType())])
 
 
-def _day_folders(spark: SparkSession, table_path: str) -> list[tuple[dt.date | None, str]]:
-    """The folder of every day in the latest committed version of a day table."""
-    try:
-        log = spark.read.schema(DAY_LOG_SCHEMA).parquet(f"{table_path}/_days")
-    except AnalysisException:
-        return []
-    latest = log.agg(F.max("version")).first()[0]
-    return [(r.day, r.path) for r in log.filter(F.col("version") == latest).collect() if r.path]
+def lay_out_days(spark: SparkSession, target: DataFrame, lake: str, layer: str, table: str = FEED_TABLE,
+                 version: str | None = None) -> None:
+    """Publish ``target`` as a table with a folder for every transfer date."""
+    rows = target.select(*FEED_TARGET_COLUMNS, F.lit(None).cast("long").alias("_response_id"), F.lit(None).cast("int").alias("_position"))
+    days = current_parts(spark, lake, layer, table)
+    commit(spark, lake, [write_parts(spark, rows, lake, layer, table, "transfer_date", set(days[1]) if days else set(), [KEY],
+                                     version)])
 
 
-def _read_folders(spark: SparkSession, folders: list[tuple[dt.date | None, str]]) -> DataFrame:
-    paths = [path for _, path in folders]
-    rows = spark.read.schema(FEED_TARGET_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], FEED_TARGET_SCHEMA)
-    return rows.select(*FEED_TARGET_COLUMNS)
+def read_days(spark: SparkSession, lake: str, layer: str, table: str = FEED_TABLE) -> DataFrame:
+    """The published rows of a target kept by day."""
+    rows = read_current(spark, lake, layer, table, DAY_SCHEMA)
+    return (spark.createDataFrame([], DAY_SCHEMA) if rows is None else rows).select(*FEED_TARGET_COLUMNS)
 
 
-def read_days(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest committed rows of a day table."""
-    return _read_folders(spark, _day_folders(spark, table_path))
+def upsert_days(spark: SparkSession, batch: DataFrame, lake: str, layer: str, table: str = FEED_TABLE,
+                now: dt.datetime | None = None, version: str | None = None) -> int:
+    """Upsert a deduplicated batch into a target kept by day, rewriting only the days it
+    touches: those of its rows and those that its contracts leave.
 
-
-def replace_days(spark: SparkSession, rows: DataFrame, table_path: str, days: set[dt.date | None]) -> None:
-    """Replace the given ``days`` of a day table by ``rows``, all at once.
-
-    Each day's rows lie in a folder of their own. New folders are written beside
-    the old ones and count once a list of all current folders is stored, so readers
-    see the whole change or nothing of it, and a day without rows is no longer listed."""
-    version = new_version()
-    data = f"{table_path}/v={version}"
-    (rows.withColumn("day", F.col("transfer_date")).repartitionByRange("day", KEY).sortWithinPartitions("day", KEY)
-     .write.mode("errorifexists").partitionBy("day").parquet(data))
-    filled = [r[0] for r in rows.select("transfer_date").distinct().collect()]
-    folders = [(d, path) for d, path in _day_folders(spark, table_path) if d not in days]
-    folders += [(d, f"{data}/day={d or '__HIVE_DEFAULT_PARTITION__'}") for d in filled]
-    log = [(version, d, path) for d, path in folders] or [(version, None, None)]
-    spark.createDataFrame(log, DAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/_days")
-
-
-def ingest_days(spark: SparkSession, responses: DataFrame, table_path: str, now: dt.datetime | None = None) -> int:
-    """Upsert responses into the day table at ``table_path``, rewriting only the days
-    the batch touches: those of its rows and those that its contracts leave.
-
-    Returns the number of days rewritten (0 for an empty or wholly invalid batch)."""
+    An element does not replace a row that itself or a later element wrote, so batches
+    may come in any order, and a repeated one changes nothing. Returns the number of
+    days rewritten."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    folder = f"{table_path}/_batches/{new_version()}"
-    batch = dedupe_batch(mapped_batch(responses))
-    batch.write.mode("errorifexists").parquet(f"{folder}/new")
-    batch = spark.read.schema(batch.schema).parquet(f"{folder}/new")
-    folders = _day_folders(spark, table_path)
-    left = _read_folders(spark, folders).join(batch.select(KEY), KEY, "left_semi").select("transfer_date")
-    days = {r[0] for r in batch.select("transfer_date").unionByName(left).distinct().collect()}
+    folders = (current_parts(spark, lake, layer, table) or ("", {}))[1]
+    current = read_folders(spark, [path for path, _ in folders.values()], DAY_SCHEMA)
+    stored = current.select(KEY, F.col("transfer_date").alias("_left"), F.col("_response_id").alias("_rid"), F.col("_position").alias("_pos"))
+    newer = F.col("_rid").isNull() | (F.struct("response_id", "position") > F.struct("_rid", "_pos"))
+    incoming = (batch.join(stored.withColumn("_stored", F.lit(True)), KEY, "left").filter(newer)
+                .select(*BATCH_COLUMNS, F.lit(now).cast("timestamp").alias("ingested_at"), F.col("response_id").alias("_response_id"),
+                        F.col("position").alias("_position"), "_left", "_stored"))
+    # Written once: the days, the merge and its sorted write all read it.
+    incoming = write_version(spark, incoming, lake, layer, f"{table}_batches", register=False).frame
+    day = F.explode(F.array(F.struct(F.col("transfer_date").cast("string").alias("day"), F.lit(True).alias("real")),
+                            F.struct(F.col("_left").cast("string").alias("day"), F.col("_stored").alias("real")))).alias("d")
+    days = {r.day for r in incoming.select(day).select("d.*").filter("real").distinct().collect()}
     if days:
-        touched = _read_folders(spark, [(d, path) for d, path in folders if d in days])
-        merged(touched, batch, now).write.mode("errorifexists").parquet(f"{folder}/merged")
-        rebuilt = spark.read.schema(FEED_TARGET_SCHEMA).parquet(f"{folder}/merged").select(*FEED_TARGET_COLUMNS)
-        replace_days(spark, rebuilt, table_path, days)
+        touched = read_folders(spark, [path for day, (path, _) in folders.items() if day in days], DAY_SCHEMA)
+        rows = upsert(touched, incoming.select(*DAY_SCHEMA.fieldNames()), KEY)
+        commit(spark, lake, [write_parts(spark, rows, lake, layer, table, "transfer_date", days, [KEY], version)])
     return len(days)
 
 
+def ingest_days(spark: SparkSession, responses: DataFrame, lake: str, layer: str, table: str = FEED_TABLE,
+                now: dt.datetime | None = None) -> int:
+    """Upsert responses into a target kept by day; returns the number of days rewritten
+    (0 for an empty or wholly invalid batch)."""
+    return upsert_days(spark, dedupe_batch(mapped_batch(responses)), lake, layer, table, now)
+
+
 def feed_key_history(spark: SparkSession, root: str) -> DataFrame:
     """Every element with a contract number, in arrival terms (response id,
     position), with its transfer date and amount and whether it is the element
@@ -418,12 +412,16 @@ def feed_key_history(spark: SparkSession, root: str) -> DataFrame:
                     ((F.col("response_id") == F.col("_wr")) & (F.col("position") == F.col("_wp"))).alias("won")))
 
 
+def _ingest_anew(spark: SparkSession, responses: DataFrame, target: DataFrame, lake: str) -> DataFrame:
+    """Lay out ``target`` by day, upsert the responses and return the result."""
+    layer = f"feed_days/{new_version()}"
+    lay_out_days(spark, target, lake, layer)
+    ingest_days(spark, responses, lake, layer)
+    return read_days(spark, lake, layer)
+
+
 def feed_day_upsert(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """The day-scoped upsert end to end: the feed target is laid out as a day
     table, then every landed response is applied, rewriting only the days it
     touches. Ends equal to ``feed_ingest``."""
-    table = f"{lake or lake_root(spark)}/feed_days/{new_version()}"
-    responses, target = _inputs(spark, root)
-    replace_days(spark, target.select(*FEED_TARGET_COLUMNS), table, set())
-    ingest_days(spark, responses, table)
-    return read_days(spark, table)
+    return _ingest_anew(spark, *_inputs(spark, root), lake or lake_root(spark))

@@ -1,8 +1,8 @@
 """Checked publishing of the silver and gold layers, and the daily refresh.
 
-``publish_layers`` runs 13 data-quality checks over the staging rows and the
-mart. Only when all pass are the lookups and staging rows published to silver
-and the mart to gold; otherwise nothing changes. ``daily_refresh`` runs the
+``publish_layers`` writes new versions of the lookups, the staging rows and the mart,
+and runs 13 data-quality checks over them. Only when all pass are they published, all
+in one step; otherwise nothing changes. ``daily_refresh`` runs the
 bronze load and then the layers, one run at a time.
 """
 
@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewright.functions import grading
 from pricewright.operators.eligibility import conform_schema
-from pricewright.operators.quality import Check, QualityCheckFailed, run_checks
+from pricewright.operators.quality import Check, QualityCheckFailed, gate, run_checks
+from pricewright.operators.stats import median_scalar
 from pricewright.plans.bronze import extract_eligible, load_bronze_from
-from pricewright.plans.pricing import mart_from_bronze
+from pricewright.plans.pricing import scored, unscored
 from pricewright.schemas import BRONZE_SCHEMA
 from pricewright.session import lake_root, run_lock
-from pricewright.sources.publish import publish, read_current
+from pricewright.sources.publish import Written, commit, write_version
 from pricewright.sources.tables import read_table
 
 
@@ -41,10 +43,15 @@ def feature_checks() -> list[Check]:
 
 @dataclass
 class LayerRun:
-    """Outcome of one layer publication: the check results and whether it published."""
+    """Outcome of one build of the layers: the check results, whether all passed, and
+    the written versions, of which the last is the mart."""
     results: DataFrame
     passed: bool
-    gold_rows: int = 0
+    versions: list[Written]
+
+    @property
+    def gold_rows(self) -> int:
+        return self.versions[-1].rows if self.passed else 0
 
 
 def staging(bronze: DataFrame) -> DataFrame:
@@ -52,51 +59,48 @@ def staging(bronze: DataFrame) -> DataFrame:
     return bronze.transform(lambda d: conform_schema(d, BRONZE_SCHEMA))
 
 
-def check_layers(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame) -> LayerRun:
-    """Run the 13 checks over the staging rows and the mart; writes nothing."""
-    results = run_checks(staging(bronze), staging_checks()).unionByName(
-        run_checks(mart_from_bronze(bronze, colors, codes), feature_checks()))
+def build_layers(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame, lake: str) -> LayerRun:
+    """Write new versions of the lookups, the staging rows and the mart, and check them.
+
+    Nobody sees them before ``commit``, and what is checked is what gets published.
+    The mart's rules run once: its rows before scoring are stored, and the median and
+    the sorted mart are made from those."""
+    stage = write_version(spark, staging(bronze), lake, "silver", "stg_contract_records")
+    features = write_version(spark, unscored(stage.frame, colors, codes), lake, "silver", "contract_features")
+    median = median_scalar(features.frame, "_score", grading.DEFAULT_MEDIAN_SCORE)
+    gold = write_version(spark, scored(features.frame, median), lake, "gold", "contract_pricing",
+                         sort_within=["form_id", "contract_num"])
+    results = run_checks(stage.frame, staging_checks()).unionByName(run_checks(gold.frame, feature_checks()))
     # Thirteen small rows: materialise them once, so reporting and gating agree.
     rows = results.collect()
-    return LayerRun(spark.createDataFrame(rows, results.schema), all(r["passed"] for r in rows))
-
-
-def publish_silver(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame, lake: str) -> None:
-    """Publish the lookups and the staging rows."""
-    publish(spark, colors, lake, "silver", "color_segments")
-    publish(spark, codes, lake, "silver", "year_codes")
-    publish(spark, staging(bronze), lake, "silver", "stg_contract_records")
-
-
-def publish_gold(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame, lake: str) -> int:
-    """Publish the mart; returns its number of rows."""
-    return publish(spark, mart_from_bronze(bronze, colors, codes), lake, "gold", "contract_pricing",
-                   sort_within=["form_id", "contract_num"]).count()
+    lookups = [write_version(spark, colors, lake, "silver", "color_segments"),
+               write_version(spark, codes, lake, "silver", "year_codes")]
+    return LayerRun(spark.createDataFrame(rows, results.schema), all(r["passed"] for r in rows),
+                    [*lookups, stage, features, gold])
 
 
 def publish_layers_from(spark: SparkSession, bronze: DataFrame, colors: DataFrame, codes: DataFrame,
                         lake: str) -> LayerRun:
-    """Check staging and mart; publish lookups and staging to silver and the mart
-    to gold only when all 13 checks pass."""
-    run = check_layers(spark, bronze, colors, codes)
+    """Build lookups, staging and mart, and publish them together if all 13 checks pass."""
+    run = build_layers(spark, bronze, colors, codes, lake)
     if run.passed:
-        publish_silver(spark, bronze, colors, codes, lake)
-        run.gold_rows = publish_gold(spark, bronze, colors, codes, lake)
+        commit(spark, lake, run.versions)
     return run
 
 
-def publish_layers(spark: SparkSession, root: str, lake: str | None = None,
-                   raise_on_failure: bool = False) -> DataFrame:
-    """Run the layer checks over eligible contracts under ``root``; publish when all
-    pass. Returns the 13 check results; with ``raise_on_failure`` a failed check
-    raises after the results are computed (nothing is published either way)."""
+def report_layers(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Run the layer checks over eligible contracts under ``root`` and publish if all
+    pass. Returns the 13 check results, also when some failed and nothing was published."""
     bronze = extract_eligible(read_table(spark, root, "contract_records"))
-    run = publish_layers_from(spark, bronze, read_table(spark, root, "color_segments"),
-                              read_table(spark, root, "year_codes"), lake or lake_root(spark))
-    if raise_on_failure and not run.passed:
-        failed = [f"{r['check']}({r['column']})={r['failures']}" for r in run.results.collect() if not r["passed"]]
-        raise QualityCheckFailed("layer checks failed: " + ", ".join(failed))
-    return run.results
+    return publish_layers_from(spark, bronze, read_table(spark, root, "color_segments"),
+                               read_table(spark, root, "year_codes"), lake or lake_root(spark)).results
+
+
+def publish_layers(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """As ``report_layers``, but a failed check raises after the results are computed."""
+    results = report_layers(spark, root, lake)
+    gate(results)
+    return results
 
 
 STAGE_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructField("status", T.StringType()),
@@ -126,23 +130,23 @@ def daily_refresh(spark: SparkSession, root: str, lake: str | None = None, retri
     lake = lake or lake_root(spark)
     contracts, colors, codes = (read_table(spark, root, t) for t in ("contract_records", "color_segments", "year_codes"))
 
-    def load() -> int:
-        return load_bronze_from(spark, contracts, lake).count()
+    made: dict[str, DataFrame | LayerRun] = {}
 
-    def bronze() -> DataFrame:
-        return read_current(spark, lake, "bronze", "contract_records", BRONZE_SCHEMA)
+    def load() -> int:
+        made["bronze"] = load_bronze_from(spark, contracts, lake)
+        return made["bronze"].count()
 
     def check() -> int:
-        if not check_layers(spark, bronze(), colors, codes).passed:
-            raise QualityCheckFailed("layer checks failed")
+        # Of the version that this run has loaded, whatever was loaded since.
+        made["layers"] = build_layers(spark, made["bronze"], colors, codes, lake)
+        gate(made["layers"].results)
         return 13
 
     def gold() -> int:
-        _with_retries(lambda: publish_silver(spark, bronze(), colors, codes, lake), retries, wait_seconds)
-        return _with_retries(lambda: publish_gold(spark, bronze(), colors, codes, lake), retries, wait_seconds)
+        commit(spark, lake, made["layers"].versions)
+        return made["layers"].gold_rows
 
-    stages = {"bronze": lambda: _with_retries(load, retries, wait_seconds),
-              "checks": lambda: _with_retries(check, retries, wait_seconds), "gold": gold}
+    stages = {"bronze": load, "checks": check, "gold": gold}
     out: list[tuple[str, str, int]] = []
     with run_lock(spark, lake, "daily_refresh"):
         for stage, step in stages.items():
@@ -150,7 +154,7 @@ def daily_refresh(spark: SparkSession, root: str, lake: str | None = None, retri
                 out.append((stage, "skipped", 0))
                 continue
             try:
-                out.append((stage, "ok", step()))
+                out.append((stage, "ok", _with_retries(step, retries, wait_seconds)))
             except Exception:
                 logging.getLogger(__name__).exception("stage %s failed", stage)
                 out.append((stage, "failed", 0))

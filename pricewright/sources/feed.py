@@ -32,21 +32,24 @@ def is_json(body: Column) -> Column:
 def with_rows(responses: DataFrame) -> DataFrame:
     """Add ``rows`` (array of element maps, NULL when there is no rows array) and
     ``reason`` ('unparseable', 'no_rows', 'empty', or NULL for a usable response)."""
-    envelope = F.when(is_json(F.col("body")), F.from_json(F.col("body"), ENVELOPE_SCHEMA))
-    raw = envelope.getField("query_result").getField("data").getField("rows")
-    rows = F.transform(raw, lambda e: F.from_json(e, ELEMENT_SCHEMA))
-    reason = (F.when(raw.isNotNull() & (F.size(raw) > 0), F.lit(None).cast("string"))
+    # Columns of their own, so that validity and envelope are worked out once per body.
+    parsed = (responses.withColumn("_valid", is_json(F.col("body")))
+              .withColumn("_envelope", F.when(F.col("_valid"), F.from_json("body", ENVELOPE_SCHEMA))))
+    raw = F.col("_envelope.query_result.data.rows")
+    reason = (F.when(F.size(raw) > 0, F.lit(None).cast("string"))
               .when(raw.isNotNull(), F.lit("empty"))
-              .when(is_json(F.col("body")), F.lit("no_rows"))
+              .when(F.col("_valid"), F.lit("no_rows"))
               .otherwise(F.lit("unparseable")))
-    return responses.withColumn("rows", rows).withColumn("reason", reason)
+    rows = F.transform(raw, lambda e: F.from_json(e, ELEMENT_SCHEMA))
+    return parsed.withColumns({"rows": rows, "reason": reason}).drop("_valid", "_envelope")
 
 
 def feed_elements(responses: DataFrame) -> DataFrame:
     """One row per report element of every usable response, in arrival order:
     response columns, ``position`` (0-based index in the array) and ``fields``."""
-    parsed = with_rows(responses).filter(F.col("reason").isNull())
-    return parsed.select(*RESPONSE_COLUMNS, F.posexplode("rows").alias("position", "fields"))
+    # Responses without rows have no elements. Outer, as the plan would else look for rows before it parses.
+    elements = with_rows(responses).select(*RESPONSE_COLUMNS, F.posexplode_outer("rows").alias("position", "fields"))
+    return elements.filter(F.col("position").isNotNull())
 
 
 def bad_responses(responses: DataFrame) -> DataFrame:

@@ -1,96 +1,73 @@
 """Continuous feed upsert and running per-day counts over landed responses.
 
-The upsert keeps, next to each target row, the (response id, position) of the
-element that wrote it, so micro-batches may arrive in any order and the last
-arrival still wins. Each micro-batch publishes a complete new state version
-whose id is the batch id; a re-run of a batch that was already committed is
-skipped, so every response applies exactly once in effect. Responses with no
-usable rows are quarantined, not fatal.
+Both keep their keyed state in the stream and pass on only the keys that a
+micro-batch changed. Those are merged into a table kept by transfer date, of which
+only the touched days are rewritten. A micro-batch that was already committed is
+skipped, so every response applies exactly once in effect. Responses with no usable
+rows are quarantined by a stream of their own.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.text import clean_string, parse_date
-from pricewright.plans.feed import BATCH_COLUMNS, KEY, dedupe_batch, mapped_batch
-from pricewright.schemas import FEED_DATE_KEY, FEED_KEY_COLUMN, FEED_TARGET_COLUMNS, FEED_TARGET_SCHEMA
+from pricewright.plans.feed import FEED_TABLE, KEY, dedupe_batch, lay_out_days, mapped_batch, read_days, upsert_days
+from pricewright.schemas import FEED_DATE_KEY, FEED_KEY_COLUMN
 from pricewright.session import lake_root, new_version
 from pricewright.sources.feed import bad_responses, feed_elements
-from pricewright.sources.publish import current_version, publish, read_current
+from pricewright.sources.publish import commit, current_parts, read_current, read_folders, write_parts
 from pricewright.sources.tables import read_table
 from pricewright.streaming.sources import stream_table
 
-STATE_SCHEMA = T.StructType(FEED_TARGET_SCHEMA.fields + [T.StructField("_response_id", T.LongType()),
-                                                         T.StructField("_position", T.IntegerType())])
-
 
 def _batch_version(batch_id: int) -> str:
     return f"{batch_id:015d}"
 
 
-class FeedStream:
-    """The ``foreachBatch`` handler and reader of one streamed feed target."""
+class KeyedSink:
+    """Merges the changed keys of each micro-batch into the table ``table`` of
+    ``folder``, once for each batch (for ``foreachBatch``)."""
+    table = ""
 
-    def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
-        self.spark, self.folder, self.initial = spark, folder, initial
-        self.layer = "state"
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
-    def state(self) -> DataFrame:
-        s = read_current(self.spark, self.folder, self.layer, "contracts", STATE_SCHEMA)
-        if s is not None:
-            return s
-        return (self.initial.select(*FEED_TARGET_COLUMNS)
-                .withColumn("_response_id", F.lit(None).cast("bigint"))
-                .withColumn("_position", F.lit(None).cast("int")))
+    def merge(self, updated: DataFrame, version: str) -> None:
+        raise NotImplementedError
 
-    def __call__(self, responses: DataFrame, batch_id: int) -> None:
-        last = current_version(self.spark, self.folder, self.layer, "contracts")
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        last = current_parts(self.spark, self.folder, "state", self.table)
         if last is not None and last[0] >= _batch_version(batch_id):
             return  # already applied
-        # The micro-batch feeds the quarantine and the merge; parse it once.
-        responses = responses.persist()
+        updated = updated.persist()  # else the state would be worked out once per use
         try:
-            self._apply(responses, batch_id)
+            self.merge(updated, _batch_version(batch_id))
         finally:
-            responses.unpersist()
-
-    def _apply(self, responses: DataFrame, batch_id: int) -> None:
-        (bad_responses(responses).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{self.folder}/quarantine"))
-        now = dt.datetime.now(dt.timezone.utc)
-        batch = dedupe_batch(mapped_batch(responses))
-        state = self.state()
-        incoming = batch.select(*BATCH_COLUMNS, F.lit(now).cast("timestamp").alias("ingested_at"),
-                                F.col("response_id").alias("_in_rid"), F.col("position").alias("_in_pos"))
-        current = state.select(KEY, F.col("_response_id").alias("_cur_rid"), F.col("_position").alias("_cur_pos"))
-        # A batch element wins unless the stored row came from a later element.
-        winners = (incoming.join(current, KEY, "left")
-                   .filter(F.col("_cur_rid").isNull()
-                           | (F.struct("_in_rid", "_in_pos") >= F.struct("_cur_rid", "_cur_pos")))
-                   .select(*FEED_TARGET_COLUMNS, F.col("_in_rid").alias("_response_id"),
-                           F.col("_in_pos").alias("_position")))
-        new_state = state.join(winners.select(KEY), KEY, "left_anti").unionByName(winners)
-        publish(self.spark, new_state, self.folder, self.layer, "contracts", partition_by=["transfer_date"],
-                sort_within=[KEY], register=False, version=_batch_version(batch_id))
+            updated.unpersist()
+
+
+class FeedSink(KeyedSink):
+    """The streamed feed target: the latest element of every contract number."""
+    table = FEED_TABLE
+
+    def merge(self, updated: DataFrame, version: str) -> None:
+        upsert_days(self.spark, updated, self.folder, "state", version=version)
 
     def target(self) -> DataFrame:
-        return self.state().select(*FEED_TARGET_COLUMNS)
+        return read_days(self.spark, self.folder, "state")
 
     def quarantined(self) -> DataFrame:
-        schema = "response_id bigint, requested_at timestamp, reason string, batch_id bigint"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/quarantine")
+        return self.spark.read.schema("response_id bigint, requested_at timestamp, reason string").parquet(f"{self.folder}/quarantine")
 
 
-def start_feed_stream(responses: DataFrame, handler, folder: str, available_now: bool = True) -> StreamingQuery:
-    """Start a checkpointed stream of responses through ``handler`` (``foreachBatch``)."""
-    writer = responses.writeStream.foreachBatch(handler).option("checkpointLocation", f"{folder}/_checkpoint")
+def start_stream(rows: DataFrame, sink: KeyedSink, name: str, available_now: bool = True) -> StreamingQuery:
+    """Start a checkpointed stream that passes changed keys to ``sink``."""
+    writer = (rows.writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", f"{sink.folder}/_checkpoint/{name}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -98,44 +75,42 @@ def start_feed_stream(responses: DataFrame, handler, folder: str, available_now:
 def feed_stream_upsert(spark: SparkSession, root: str, lake: str | None = None, name: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every landed response into the feed target and return the target."""
-    folder = f"{lake or lake_root(spark)}/stream/feed_upsert/{name or new_version()}"
-    handler = FeedStream(spark, folder, read_table(spark, root, "feed_target"))
-    q = start_feed_stream(stream_table(spark, root, "feed_responses", max_files_per_trigger=max_files_per_trigger),
-                          handler, folder)
-    q.awaitTermination()
-    return handler.target()
-
-
-PAIR_SCHEMA = "transfer_date date, contract_no string, elements bigint"
-
-
-class DailyCountSink:
-    """Merges updated (transfer_date, contract_no) element counts into a keyed table."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-
-    def pairs(self) -> DataFrame:
-        p = read_current(self.spark, self.folder, "state", "pairs", T._parse_datatype_string(PAIR_SCHEMA))
-        return p if p is not None else self.spark.createDataFrame([], PAIR_SCHEMA)
-
-    def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        last = current_version(self.spark, self.folder, "state", "pairs")
-        if last is not None and last[0] >= _batch_version(batch_id):
+    sink = FeedSink(spark, f"{lake or lake_root(spark)}/stream/feed_upsert/{name or new_version()}")
+    if current_parts(spark, sink.folder, "state", FEED_TABLE) is None:
+        lay_out_days(spark, read_table(spark, root, "feed_target"), sink.folder, "state",
+                     version="0")  # before that of any micro-batch
+    responses = stream_table(spark, root, "feed_responses", max_files_per_trigger=max_files_per_trigger)
+    queries = [start_stream(dedupe_batch(mapped_batch(responses)), sink, "target"),
+               bad_responses(responses).writeStream.format("parquet").option("path", f"{sink.folder}/quarantine")
+               .option("checkpointLocation", f"{sink.folder}/_checkpoint/quarantine").trigger(availableNow=True).start()]
+    for query in queries:
+        query.awaitTermination()
+    return sink.target()
+
+
+PAIR_SCHEMA = T.StructType([T.StructField("transfer_date", T.DateType()), T.StructField(KEY, T.StringType()),
+                            T.StructField("elements", T.LongType())])
+
+
+class DailyCountSink(KeyedSink):
+    """Element counts by (transfer_date, contract_no)."""
+    table = "pairs"
+
+    def merge(self, updated: DataFrame, version: str) -> None:
+        folders = (current_parts(self.spark, self.folder, "state", self.table) or ("", {}))[1]
+        days = {r[0] for r in updated.select(F.col("transfer_date").cast("string")).distinct().collect()}
+        if not days:
             return
-        keys = ["transfer_date", KEY]
-        updated = updated.persist()  # else the state would be worked out once per use
-        try:
-            old = self.pairs()
-            kept = old.join(updated.select(*keys), [old[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
-            publish(self.spark, kept.unionByName(updated.select(*keys, "elements")), self.folder, "state", "pairs",
-                    register=False, version=_batch_version(batch_id))
-        finally:
-            updated.unpersist()
+        old = read_folders(self.spark, [path for day, (path, _) in folders.items() if day in days], PAIR_SCHEMA)
+        same = [old[k].eqNullSafe(updated[k]) for k in ("transfer_date", KEY)]
+        rows = old.join(updated, same, "left_anti").unionByName(updated.select(*old.columns))
+        commit(self.spark, self.folder, [write_parts(self.spark, rows, self.folder, "state", self.table, "transfer_date",
+                                                     days, [KEY], version)])
 
     def counts(self) -> DataFrame:
-        return self.pairs().groupBy("transfer_date").agg(F.count(F.lit(1)).alias("contracts"),
-                                                         F.sum("elements").alias("elements"))
+        pairs = read_current(self.spark, self.folder, "state", self.table, PAIR_SCHEMA)
+        return ((self.spark.createDataFrame([], PAIR_SCHEMA) if pairs is None else pairs).groupBy("transfer_date")
+                .agg(F.count(F.lit(1)).alias("contracts"), F.sum("elements").alias("elements")))
 
 
 def daily_pair_counts(responses: DataFrame) -> DataFrame:
@@ -152,14 +127,10 @@ def feed_stream_daily_counts(spark: SparkSession, root: str, lake: str | None =
     """Running distinct contracts and elements per transfer date over streamed responses.
 
     The per-pair counts live in the stream's checkpointed state (no watermark, so
-    late elements update their own date); each micro-batch merges the updated
-    pairs into a keyed table.
+    late elements update their own date); each micro-batch rewrites the dates of the
+    pairs that it updates.
     """
-    folder = f"{lake or lake_root(spark)}/stream/feed_daily_counts/{name or new_version()}"
-    sink = DailyCountSink(spark, folder)
-    stream = daily_pair_counts(stream_table(spark, root, "feed_responses",
-                                            max_files_per_trigger=max_files_per_trigger))
-    writer = (stream.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True))
-    writer.start().awaitTermination()
+    sink = DailyCountSink(spark, f"{lake or lake_root(spark)}/stream/feed_daily_counts/{name or new_version()}")
+    responses = stream_table(spark, root, "feed_responses", max_files_per_trigger=max_files_per_trigger)
+    start_stream(daily_pair_counts(responses), sink, "pairs").awaitTermination()
     return sink.counts()

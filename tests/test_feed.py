@@ -14,6 +14,7 @@ import pytest
 from pricewright.plans import feed
 from pricewright.schemas import FEED_KEY_MAP, FEED_TARGET_COLUMNS
 from pricewright.sources.feed import bad_responses, feed_elements
+from pricewright.sources.publish import current_parts
 
 from conftest import data_dir
 
@@ -205,15 +206,16 @@ def test_resume_after_stop_matches_full_run(spark):
 
 
 def test_day_scoped_upsert_matches_full_ingest(spark):
-    root = data_dir("sf0.01")
-    table = tempfile.mkdtemp() + "/target"
-    feed.replace_days(spark, spark.read.parquet(f"{root}/feed_target.parquet"), table, set())
+    root, lake = data_dir("sf0.01"), tempfile.mkdtemp()
+    feed.lay_out_days(spark, spark.read.parquet(f"{root}/feed_target.parquet"), lake, "t")
     responses = spark.read.parquet(f"{root}/feed_responses.parquet")
     cut = sorted(r.response_id for r in responses.select("response_id").collect())[40]
-    feed.ingest_days(spark, responses.filter(f"response_id < {cut}"), table)
-    assert feed.ingest_days(spark, responses.filter(f"response_id >= {cut}"), table) > 0
+    late, early = (responses.filter(f"response_id {sign} {cut}") for sign in (">=", "<"))
+    # In any order, and repeats change nothing.
+    assert feed.ingest_days(spark, late, lake, "t") > 0 and feed.ingest_days(spark, early, lake, "t") > 0
+    assert feed.ingest_days(spark, late, lake, "t") == 0
     cols = FEED_TARGET_COLUMNS[:-1]
-    got = Counter(tuple(norm(x) for x in r) for r in feed.read_days(spark, table).select(*cols).collect())
+    got = Counter(tuple(norm(x) for x in r) for r in feed.read_days(spark, lake, "t").select(*cols).collect())
     want = Counter(tuple(norm(x) for x in r) for r in feed.feed_ingest(spark, root).select(*cols).collect())
     assert got == want
 
@@ -226,15 +228,19 @@ def response(spark, number, rows):
 
 
 def test_contract_that_leaves_a_day_empty_is_kept_once(spark):
-    table = tempfile.mkdtemp() + "/target"
-    feed.ingest_days(spark, response(spark, 1, [("A", "2025-03-01"), ("B", "2025-03-02"), ("C", None)]), table)
-    first = {r.contract_no: r.ingested_at for r in feed.read_days(spark, table).collect()}
-    assert feed.ingest_days(spark, response(spark, 2, [("A", "2025-03-05")]), table) == 2
-    rows = feed.read_days(spark, table).collect()
+    lake = tempfile.mkdtemp()
+    feed.ingest_days(spark, response(spark, 1, [("A", "2025-03-01"), ("B", "2025-03-02"), ("C", None)]), lake, "t")
+    first = {r.contract_no: r.ingested_at for r in feed.read_days(spark, lake, "t").collect()}
+    kept = current_parts(spark, lake, "t", "contracts")[1]
+    assert feed.ingest_days(spark, response(spark, 2, [("A", "2025-03-05")]), lake, "t") == 2
+    rows = feed.read_days(spark, lake, "t").collect()
     assert sorted((r.contract_no, str(r.transfer_date)) for r in rows) == [("A", "2025-03-05"), ("B", "2025-03-02"),
                                                                            ("C", "None")]
     assert {r.contract_no: r.ingested_at for r in rows}["B"] == first["B"]
-    assert feed.ingest_days(spark, response(spark, 3, []), table) == 0
+    assert feed.ingest_days(spark, response(spark, 3, []), lake, "t") == 0
+    now = current_parts(spark, lake, "t", "contracts")[1]
+    assert set(now) == {"2025-03-05", "2025-03-02", None}
+    assert all(now[day] == kept[day] for day in ("2025-03-02", None))  # untouched days keep their files
 
 
 def test_only_whole_json_texts_are_read(spark):

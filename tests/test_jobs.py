@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.operators.quality import QualityCheckFailed
 from pricewright.plans import bronze, incremental, layers, lookups, pricing, profiles
 from pricewright.schemas import MART_SCHEMA
-from pricewright.sources.publish import current_path, publish, read_current
+from pricewright.sources.publish import commit, current_parts, current_path, publish, read_current, write_version
 
 from conftest import data_dir, rows_of
 
@@ -109,7 +109,7 @@ def test_daily_refresh_reports_stages(spark, clean_root, monkeypatch):
         calls.append(args)
         raise OSError("disk full")
 
-    monkeypatch.setattr(layers, "publish_gold", broken)
+    monkeypatch.setattr(layers, "commit", broken)
     failed = stages(layers.daily_refresh(spark, clean_root, lake, wait_seconds=0))
     assert failed == [good[0], ("checks", "ok", 13), ("gold", "failed", 0)] and len(calls) == 3
     assert current_path(spark, lake, "gold", "contract_pricing") == published
@@ -249,9 +249,33 @@ def test_lock_of_a_dead_run_is_taken_over(spark):
     assert "1" in os.listdir(f"{folder}/_locks/job")
 
 
-def test_publish_layers_can_fail_loudly(spark):
-    root = data_dir("odd")
-    results = {(r.check, r.column): r.passed for r in layers.publish_layers(spark, root, tempfile.mkdtemp()).collect()}
-    if not all(results.values()):
-        with pytest.raises(QualityCheckFailed):
-            layers.publish_layers(spark, root, tempfile.mkdtemp(), raise_on_failure=True)
+def test_failed_checks_fail_the_job(spark):
+    lake = tempfile.mkdtemp()
+    results = layers.report_layers(spark, data_dir("odd"), lake).collect()
+    assert len(results) == 13 and not all(r.passed for r in results)
+    with pytest.raises(QualityCheckFailed):
+        layers.publish_layers(spark, data_dir("odd"), lake)
+    assert current_parts(spark, lake, "silver", "color_segments") is None
+
+
+def test_layers_are_built_from_the_bronze_rows_of_the_same_run(spark, clean_root, monkeypatch):
+    lake = tempfile.mkdtemp()
+    build, more = layers.build_layers, spark.read.parquet(f"{clean_root}/contract_records.parquet")
+
+    def interrupted(*args):
+        bronze.load_bronze_from(spark, more.union(more), lake)  # another load, which would fail the checks
+        return build(*args)
+
+    monkeypatch.setattr(layers, "build_layers", interrupted)
+    done = stages(layers.daily_refresh(spark, clean_root, lake, wait_seconds=0))
+    assert [s[1] for s in done] == ["ok"] * 3
+    gold = read_current(spark, lake, "gold", "contract_pricing", MART_SCHEMA)
+    assert rows_of(gold) == rows_of(pricing.mart(spark, clean_root))
+
+
+def test_tables_are_published_together(spark):
+    lake, one, two = tempfile.mkdtemp(), spark.range(3), spark.range(5)
+    written = [write_version(spark, df, lake, "t", name, register=False) for name, df in (("a", one), ("b", two))]
+    assert current_parts(spark, lake, "t", "a") is None
+    commit(spark, lake, written)
+    assert [read_current(spark, lake, "t", name, one.schema).count() for name in "ab"] == [3, 5]

@@ -1,5 +1,6 @@
 """Streaming jobs: results equal the batch jobs, across restarts and late files."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.plans import bronze, feed, pricing
 from pricewright.schemas import FEED_TARGET_COLUMNS, MART_COLUMNS
+from pricewright.sources.publish import current_parts
 from pricewright.streaming import bronze as bronze_stream
 from pricewright.streaming import feed as feed_stream
 from pricewright.streaming import mart as mart_stream
@@ -53,15 +55,26 @@ def test_feed_stream_restarts_and_matches_batch(spark):
     assert strip_time(out.collect(), cols) == strip_time(feed.feed_ingest(spark, src).collect(), cols)
 
 
-def test_feed_stream_batch_applies_once(spark):
-    src = data_dir("sf0.01")
-    folder = tempfile.mkdtemp(prefix="lake-")
-    handler = feed_stream.FeedStream(spark, folder, spark.read.parquet(f"{src}/feed_target.parquet"))
-    responses = spark.read.parquet(f"{src}/feed_responses.parquet")
-    handler(responses, 0)
-    first = handler.target().collect()
-    handler(responses, 0)
-    assert strip_time(handler.target().collect(), FEED_TARGET_COLUMNS) == strip_time(first, FEED_TARGET_COLUMNS)
+def test_micro_batches_apply_once_and_leave_other_days_alone(spark):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    sink = feed_stream.FeedSink(spark, lake)
+    rows = "contract_no string, response_id long, position int, " + ", ".join(
+        f"{c} {'double' if c == 'approved_amount' else 'date' if c == 'transfer_date' else 'string'}" for c in feed.BATCH_COLUMNS[1:])
+
+    def changed(number, response, day):
+        values = {"contract_no": number, "response_id": response, "position": 0, "transfer_date": dt.date(2025, 1, day)}
+        return spark.createDataFrame([values], rows)
+
+    sink(changed("A", 5, 1), 0)
+    sink(changed("B", 5, 2), 1)
+    before = current_parts(spark, lake, "state", "contracts")
+    sink(changed("C", 9, 3), 1)  # a batch of that number is in already
+    sink(changed("B", 5, 2), 2)  # nothing new
+    assert current_parts(spark, lake, "state", "contracts") == before
+    sink(changed("B", 6, 3), 3)
+    after = current_parts(spark, lake, "state", "contracts")[1]
+    assert set(after) == {"2025-01-01", "2025-01-03"} and after["2025-01-01"] == before[1]["2025-01-01"]
+    assert sorted((r.contract_no, r.transfer_date.day) for r in sink.target().collect()) == [("A", 1), ("B", 3)]
 
 
 def test_feed_stream_daily_counts(spark):
