@@ -19,22 +19,32 @@ def tables(spark, root):
     return [spark.read.parquet(f"{root}/{t}.parquet") for t in ("contract_records", "color_segments", "year_codes")]
 
 
-def test_incremental_merge_equals_full_rebuild(spark):
-    root = data_dir()
-    lake = tempfile.mkdtemp()
-    merged = incremental.mart_incremental_merge(spark, root, lake)
-    assert rows_of(merged) == rows_of(pricing.mart(spark, root))
-    again = incremental.mart_incremental_merge(spark, root, lake)
-    assert rows_of(again) == rows_of(merged)
-
-
-def test_merge_keeps_unchanged_forms_and_restates_scores(spark):
+def test_refresh_builds_changed_forms_only(spark, monkeypatch):
     c, colors, codes = tables(spark, data_dir())
-    full = pricing.build_pricing_mart(c, colors, codes)
-    # Published gold built from part of the forms only, with other scores.
-    half = pricing.build_pricing_mart(c.filter(F.col("form_id") % 2 == 0), colors, codes)
-    merged = incremental.merge_mart(half, pricing.mart_before_scores(c, colors, codes))
-    assert rows_of(merged) == rows_of(full)
+    lake, built, rules = tempfile.mkdtemp(), [], incremental.unscored
+    monkeypatch.setattr(incremental, "unscored", lambda rows, *lookups: built.append(
+        {r.form_id for r in rows.select("form_id").distinct().collect()}) or rules(rows, *lookups))
+
+    def check(contracts, colors, forms):
+        got = incremental.refresh_mart(spark, bronze.extract_eligible(contracts), colors, codes, lake)
+        assert rows_of(got) == rows_of(pricing.build_pricing_mart(contracts, colors, codes))
+        assert built.pop() == forms and not built
+
+    usable = bronze.extract_eligible(c).select("form_id").distinct()
+    everything = {r.form_id for r in usable.collect()}
+    dear, gone, twice, moved = (r.form_id for r in usable.where("form_id IS NOT NULL").orderBy("form_id").limit(4).collect())
+    check(c, colors, everything)
+    check(c, colors, set())
+    form = F.col("form_id")
+    now = (c.filter(~form.eqNullSafe(gone)).unionAll(c.filter(form == twice))
+           .withColumn("actual_price", F.when(form == dear, 10 ** 6).otherwise(F.col("actual_price")))
+           .withColumns({"hardware": F.when(form == moved, F.lit("Gold")).otherwise(F.col("hardware")),
+                         "material": F.when(form == moved, F.lit(None)).otherwise(F.col("material"))}))
+    check(now, colors, {dear, twice, moved})
+    other = now.withColumns({"hardware": F.when(form == moved, F.lit(None)).otherwise(F.col("hardware")),
+                             "material": F.when(form == moved, F.lit("Gold")).otherwise(F.col("material"))})
+    check(other, colors, {moved})  # the same value in another column
+    check(other, colors.limit(5), everything - {gone})
 
 
 def test_publish_layers_gate(spark):
@@ -71,15 +81,6 @@ def test_bronze_refuses_empty_extract_and_keeps_previous(spark):
     assert kept.count() == first.count()
 
 
-def test_merge_sees_a_value_that_moves_between_columns(spark):
-    rebuilt = pricing.mart_before_scores(*tables(spark, data_dir())).limit(20)
-    before = rebuilt.withColumn("hardware", F.lit("Gold")).withColumn("material", F.lit(None).cast("string"))
-    after = before.withColumn("material", F.col("hardware")).withColumn("hardware", F.lit(None).cast("string"))
-    published = before.withColumns({"condition_score": F.lit(1.0), "condition_segment": F.lit("x")})
-    merged = incremental.merge_mart(published, after)
-    assert {(r.hardware, r.material) for r in merged.collect()} == {(None, "Gold")}
-
-
 @pytest.fixture
 def clean_root(spark):
     """Tables whose contracts pass every check."""
