@@ -3,7 +3,7 @@
 Exact percentiles use Spark's ``percentile`` aggregate, whose buffer is a
 frequency map of distinct values, merged partially on the map side. Its size
 grows with the number of distinct values of a group, so they are for scores, which have
-few. Prices are counted per value first and their quantiles found in sorted order.
+few. Quantiles of prices are found by counting them in ever narrower ranges.
 """
 
 from __future__ import annotations
@@ -26,26 +26,68 @@ def exact_percentile(c: Column, p: float) -> Column:
     return F.percentile(c.cast("double"), F.lit(p))
 
 
-def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, points: Sequence[float]) -> DataFrame:
+def _place(histogram: Column, rank: Column) -> Column:
+    """The bucket in which the value of that rank lies, and its rank there."""
+    start = F.struct(rank.cast("long").alias("at"), F.lit(None).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
+
+    def step(found: Column, bucket: Column) -> Column:
+        def state(at: Column, of: Column) -> Column:
+            return F.struct(at.alias("at"), of["low"].alias("low"), of["high"].alias("high"))
+        return (F.when(found["low"].isNotNull(), found).when(found["at"] < bucket["n"], state(found["at"], bucket))
+                .otherwise(state(found["at"] - bucket["n"], found)))
+
+    return F.aggregate(histogram, start, step)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, points: Sequence[float],
+                        buckets: int = 1024) -> DataFrame:
     """Exact interpolated quantiles per group of ``keys``, from a table that holds each
-    ``value`` of a group once, with its number of rows in ``n``.
+    ``value`` (a whole number) of a group once, with its number of rows in ``n``.
 
     Returns the keys, ``rows``, ``total``, ``least``, ``most`` and the array ``quantiles``.
-    The values of a group are sorted, which can spill, instead of held in memory."""
-    group = Window.partitionBy(*keys)
-    upto = F.sum("n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = counts.withColumn("_end", upto).withColumn("_rows", F.sum("n").over(group))
-
-    def quantile(point: float) -> Column:
-        at = (F.col("_rows") - 1) * F.lit(float(point))
-        low, high = (F.max(F.when((i >= F.col("_end") - F.col("n")) & (i < F.col("_end")), F.col(value).cast("double")))
-                     for i in (F.floor(at), F.ceil(at)))
-        share = F.max(at - F.floor(at))
+    Values are counted in ranges, of which only the one that holds a wanted rank is
+    divided further. So the values of a group are never sorted or held together, and
+    three passes settle a billion different ones. NULL values do not count."""
+    shared_dir(counts.sparkSession)
+    counts = counts.filter(F.col(value).isNotNull()).select(*keys, value, "n").checkpoint()  # read in every pass
+    v = F.col(value).cast("long")
+
+    def histograms(rows: DataFrame, group: Sequence[str], low: Column, high: Column) -> DataFrame:
+        bucket = F.floor((v - low) / (F.floor((high - low) / buckets) + 1)).alias("bucket")
+        return (rows.groupBy(*group, bucket).agg(F.sum("n").alias("n"), F.min(v).alias("low"), F.max(v).alias("high"),
+                                                 F.sum(v * F.col("n")).alias("sum"))
+                .groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("bucket", "n", "low", "high"))).alias("histogram"),
+                                     F.sum("n").alias("rows"), F.sum("sum").alias("total"), F.min("low").alias("least"),
+                                     F.max("high").alias("most")))
+
+    least, most = counts.agg(F.min(v), F.max(v)).first()
+    of_group = ["rows", "total", "least", "most"]
+    spots = [((F.col("rows") - 1) * F.lit(float(p))) for p in points]
+    ranks = F.array(*(F.struct(F.lit(i).alias("rank"), _place(F.col("histogram"), near(spot)).alias("found"))
+                      for i, (spot, near) in enumerate((s, f) for s in spots for f in (F.floor, F.ceil))))
+    found = (histograms(counts, keys, F.lit(least).cast("long"), F.lit(most).cast("long"))
+             .select(*keys, *of_group, F.inline(ranks)).select(*keys, *of_group, "rank", "found.*").checkpoint())
+    settled = found.filter("low = high")
+    while not (wide := found.filter("low < high")).isEmpty():
+        named = wide.withColumnsRenamed({k: f"_{k}" for k in keys})
+        inside = v.between(F.col("low"), F.col("high"))
+        for k in keys:
+            inside &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        columns = [*of_group, "rank", "at", "low", "high"]
+        parts = counts.join(named, inside).select(*keys, F.struct(*columns).alias("of"), value, "n")
+        found = (histograms(parts, [*keys, "of"], F.col("of.low"), F.col("of.high"))
+                 .select(*keys, *(f"of.{c}" for c in [*of_group, "rank"]), _place(F.col("histogram"), F.col("of.at")).alias("found"))
+                 .select(*keys, *of_group, "rank", "found.*").checkpoint())
+        settled = settled.unionByName(found.filter("low = high"))
+
+    def quantile(i: int) -> Column:
+        low, high = (F.max(F.when(F.col("rank") == 2 * i + k, F.col("low"))).cast("double") for k in (0, 1))
+        spot = (F.max("rows") - 1) * F.lit(float(points[i]))
+        share = spot - F.floor(spot)
         return F.when(low == high, low).otherwise((1 - share) * low + share * high)
 
-    return placed.groupBy(*keys).agg(
-        F.sum("n").alias("rows"), F.sum(F.col(value) * F.col("n")).alias("total"), F.min(value).alias("least"),
-        F.max(value).alias("most"), F.array(*map(quantile, points)).alias("quantiles"))
+    return settled.groupBy(*keys).agg(*(F.max(c).alias(c) for c in of_group),
+                                      F.array(*map(quantile, range(len(points)))).alias("quantiles"))
 
 
 def running_totals(df: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:

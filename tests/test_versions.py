@@ -5,6 +5,7 @@ import json
 import statistics
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,21 @@ def test_running_totals_and_quantiles(spark):
     assert tuple(got["a"])[1:5] == (6, 28, 1, 9) and got[None].quantiles == [5.0, 5.0]
 
 
+@pytest.mark.parametrize("buckets", [3, 1024])
+def test_quantiles_equal_those_of_sorted_values(spark, buckets):
+    rng = np.random.default_rng(1)
+    groups = {"wide": rng.integers(-10 ** 12, 10 ** 12, 500), "narrow": rng.integers(10, 14, 301), None: rng.integers(0, 9999, 40),
+              "one": np.array([7]), "far apart": np.array([0, 0, 0, 10 ** 15])}
+    rows = [(k, int(v), int(n)) for k, values in groups.items() for v, n in zip(*np.unique(values, return_counts=True))]
+    counts = spark.createDataFrame([*rows, ("one", None, 5)], "k string, v long, n long")
+    points = [0.0, 0.25, 0.5, 0.9]
+    got = {r.k: r for r in quantiles_of_counts(counts, ["k"], "v", points, buckets).collect()}
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        assert tuple(got[k])[1:5] == (len(values), values.sum(), values.min(), values.max())
+        assert np.allclose(got[k].quantiles, np.quantile(values, points), rtol=1e-12)
+
+
 def test_lookups_without_change_have_no_impact(spark):
     root = data_dir("odd")
     contracts, colors, codes = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("contract_records", "color_segments", "year_codes"))
