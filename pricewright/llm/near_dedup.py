@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import tokens
-from pricewright.llm.common import likely_members, read_table, settle, without
+from pricewright.llm.common import likely_members, passing_tables, read_table, settle, without
 from pricewright.llm.components import connected_components
 
 WORDS = 5
@@ -197,8 +197,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def keep_one_near_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """The documents, with all their columns, without those that ``near_copies``
     links to one with a smaller id."""
-    gone = settle(near_copies(docs, id_col, text_col, percent).where(~F.col("kept") & F.col(id_col).isNotNull())
-                  .select(F.col(id_col).alias("gone")).distinct(), "near-gone")
+    with passing_tables(docs.sparkSession):
+        gone = settle(near_copies(docs, id_col, text_col, percent).where(~F.col("kept") & F.col(id_col).isNotNull())
+                      .select(F.col(id_col).alias("gone")).distinct(), "near-gone", lasting=True)
     return without(docs, gone, id_col)
 
 

@@ -13,6 +13,9 @@ those that the model lacks count nothing:
   context to unseen pairs;
 * a known pair adds what it has over an unseen pair of the same words.
 
+Pairs that occur once in the trusted texts shape the discounts but are not part of the
+model: there are more of them than of all others, and they say little.
+
 The commonest entries of the model go to all tasks, and the other ones are joined to
 the documents that may hold them. A trusted document is judged by the counts of the
 others. A document is kept while its perplexity is at most a high quantile of the
@@ -31,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import tokens
-from pricewright.llm.common import likely_members, read_table, settle, without
+from pricewright.llm.common import likely_members, passing_tables, read_table, settle, without
 
 PRIOR = 20  # words of average text that every document is taken to have besides its own
 COMMON = 1 << 20  # entries of the model that all tasks hold; the others are joined
@@ -53,9 +56,10 @@ class Model(NamedTuple):
     languages: DataFrame
 
     def sizes(self) -> DataFrame:
-        """Key and number of occurrences of every entry."""
+        """Key and number of occurrences of every entry. One occurrence of a pair does not
+        count, so that a trusted document does not keep pairs in the model that occur once elsewhere."""
         return self.words.select(F.col("word").alias("key"), F.col("total").alias("n")).unionByName(
-            self.pairs.selectExpr(PAIR_KEY, "n"))
+            self.pairs.selectExpr(PAIR_KEY, "n - 1 AS n"))
 
     def gains(self, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Key, gain in log probability and occurrences of the entries that ``wanted``
@@ -64,7 +68,8 @@ class Model(NamedTuple):
                                  .alias("gain"), F.col("total").alias("n"))
         both = (wanted(self.pairs.selectExpr("*", PAIR_KEY)).join(self.words.select(F.col("word").alias("first"), "left"), "first")
                 .join(self.words.select(F.col("word").alias("second"), "p"), "second").join(self.languages, "code")
-                .select("key", F.log1p((F.col("n") - _cut("n", "p")) / (F.col("left") * F.col("p"))).alias("gain"), "n"))
+                .select("key", F.log1p((F.col("n") - _cut("n", "p")) / (F.col("left") * F.col("p"))).alias("gain"),
+                        (F.col("n") - 1).alias("n")))
         return wanted(lone).unionByName(both)
 
 
@@ -157,11 +162,12 @@ def train(trusted: DataFrame) -> Model:
     languages = settle(languages.withColumn("least", spare / (F.col("all_words") + 1)), "quality-languages")
     after = counted.groupBy(F.col("first").alias("word")).agg(
         F.count_if(F.col("n") == 1).alias("c1"), F.count_if(F.col("n") == 2).alias("c2"), F.count_if(F.col("n") > 2).alias("c3"))
-    left = sum(F.col(f"c{k}") * F.col(f"p_cut{k}") for k in (1, 2, 3))  # occurrences left to unseen pairs
+    # Occurrences left to pairs that the model lacks, among them all that occur once.
+    left = F.col("c1") + F.col("c2") * F.col("p_cut2") + F.col("c3") * F.col("p_cut3")
     known = settle(before.join(after, "word").join(languages, "code").select(
         "word", "total", left.alias("left"), ((F.col("kinds") - _cut("kinds", "w")) / F.col("all_pairs") + F.col("least")).alias("p"),
         "least"), "quality-known")
-    return Model(counted, known, languages)
+    return Model(counted.where("n > 1"), known, languages)
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -268,10 +274,11 @@ def text_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
     rated = _surprise(marked.where("not likely").drop("likely").withColumn("trusted", F.lit(False)).unionByName(likely), model)
     usual = rated.where("trusted and length > 0").groupBy("code").agg((F.sum("surprise") / F.sum("length")).alias("usual"))
     perplexity = F.exp((F.col("surprise") + PRIOR * F.col("usual")) / (F.col("length") + PRIOR))
-    rated = rated.join(usual, "code", "left").select("id", "lang", "code", "trusted", F.coalesce(perplexity, F.lit(1.0)).alias("perplexity"))
+    rated = rated.join(usual, "code", "left").select(
+        "id", "lang", "code", "trusted", "length", F.coalesce(perplexity, F.lit(1.0)).alias("perplexity"))
     cut = F.percentile_approx("perplexity", quantile, 100_000) * margin
-    limits = settle(rated.where("trusted").join(usual, "code", "left_semi").groupBy("code").agg(cut.alias("threshold")),
-                    "quality-thresholds")
+    limits = settle(rated.where("trusted").groupBy("code").agg(cut.alias("threshold"), F.max("length").alias("longest"))
+                    .where("longest > 0").drop("longest"), "quality-thresholds")
     threshold = F.coalesce("threshold", F.lit(float("inf")))
     return rated.join(limits, "code", "left").select(F.col("id").alias(id_col), "lang", "perplexity", threshold.alias("threshold"),
                                                      (F.col("perplexity") <= threshold).alias("kept"))
@@ -285,9 +292,10 @@ def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_good_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The documents, with all their columns, that ``text_quality`` keeps. Of rows
     with one id all stay if one does."""
-    rated = text_quality(docs, trusted_ids).where("doc_id is not null")
-    gone = settle(rated.groupBy(F.col("doc_id").alias("gone")).agg(F.max("kept").alias("kept"))
-                  .where("not kept").select("gone"), "quality-gone")
+    with passing_tables(docs.sparkSession):
+        rated = text_quality(docs, trusted_ids).where("doc_id is not null")
+        gone = settle(rated.groupBy(F.col("doc_id").alias("gone")).agg(F.max("kept").alias("kept"))
+                      .where("not kept").select("gone"), "quality-gone", lasting=True)
     return without(docs, gone, "doc_id")
 
 

@@ -33,7 +33,8 @@ def by_definition(trusted, text):
         after = [n for (x, _), n in pairs.items() if x == a]
         if not after:
             return word(b)
-        return (pairs[a, b] - of_pairs[min(pairs[a, b], 3)] + sum(of_pairs[min(n, 3)] for n in after) * word(b)) / sum(after)
+        held = pairs[a, b] - of_pairs[min(pairs[a, b], 3)] if pairs[a, b] > 1 else 0
+        return (held + sum(of_pairs[min(n, 3)] if n > 1 else 1 for n in after) * word(b)) / sum(after)
 
     return -sum(math.log(probability(*p)) for p in pairs_of(text))
 
