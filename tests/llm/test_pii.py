@@ -1,4 +1,6 @@
+import random
 import re
+import time
 
 from pricewright.llm import pii
 from rows import SCHEMA, made_up_docs
@@ -38,3 +40,39 @@ def test_redaction_replaces_spans_only(spark):
     texts = {r.doc_id: r.text for r in pii.redact(pii.personal_data(df)).collect()}
     assert texts == {1: "Ü <email>, <ip>!", 2: "", 3: "plain words"}
     assert pii.personal_data(df.limit(0)).collect() == []
+
+
+def test_trees_add_what_strict_patterns_miss(spark):
+    """Numbers and addresses here are made up."""
+    rng = random.Random(2)
+
+    def d(n):
+        return "".join(rng.choices("123456789", k=n))
+
+    learnt = [(i, f"text before {rng.choice(['call', 'and', 'the'])} +1 ({d(3)}) 555-{d(4)} or ab.{d(2)}@mail{d(1)}.example.com, more")
+              for i in range(400)]
+    missed = {"address": [f"name{d(1)} [at] example [dot] com", f"x.y{d(2)} (at) host (dot) example (dot) org"],
+              "number": [f"{d(3)}-{d(3)}-{d(4)}", f"{d(3)}-{d(2)}-{d(4)}", f"0{d(2)} {d(7)}", f"({d(3)}) {d(3)}-{d(4)}"]}
+    plain = [d(10), d(8), "2024-01-15", "3 250 125 975", "1234567.89", "9 apples @ 3.50", "plain words"]
+    docs, want = list(learnt), {}
+    for kind, values in missed.items():
+        for value in values:
+            want[len(docs)] = [(3, pii.KINDS.index(kind), 3 + len(value))]
+            docs.append((len(docs), f"Ü: {value} x"))
+    for value in plain:
+        want[len(docs)] = []
+        docs.append((len(docs), f"Ü: {value} x"))
+    got = {r.doc_id: r for r in pii.personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {i: [tuple(s) for s in got[i].spans] for i in want} == want
+    assert all(len(got[i].base) == 2 and got[i].spans == got[i].base for i, _ in learnt)
+
+
+def test_many_matches_in_one_text_take_time_in_proportion(spark):
+    def seconds(n):
+        df = spark.createDataFrame([(1, "1.2.3.4 and 10.20.30.40 " * n)], "doc_id long, text string")
+        start = time.time()
+        assert pii.scan(df, "doc_id", "text").selectExpr("size(base) AS n", "size(loose) AS m").first().n == 2 * n
+        return time.time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 12 * max(seconds(10_000), 1)
