@@ -37,6 +37,13 @@ def test_pieces_join_to_the_documents_and_fill_sequences(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_very_long_white_space_is_encoded():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_000_000 + "b", "a " + "\n" * 60_000 + " b" * 30_000):
+        got = packing.token_ids(text, os.environ["TOKENIZER_DIR"])
+        assert got.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 30), min_size=13, max_size=13))
 def test_plans_use_every_piece_once_and_never_overfill(counts):
