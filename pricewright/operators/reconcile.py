@@ -4,19 +4,21 @@ Only keys present exactly once on both sides are compared, over the columns
 both sides share. Cells are compared as text: NULL reads as '' and surrounding
 white space is stripped, so NULL equals '' while 97 and 97.0 differ.
 
-Keys are first folded per side with a partially merged aggregate (count and
-one row), so a key repeated many times is reduced before any shuffle; the
-join then sees at most one row per key and side.
+Digests come first: each side is reduced to one digest per key, and these are joined.
+The text of cells is then read for differing keys only, so equal rows are never shuffled
+in full. Both tables are read twice for that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.text import strip_py
+from pricewright.session import shared_dir
 
 DIFF_COLUMNS = ["form_id", "column", "new_value", "old_value"]
 
@@ -26,14 +28,20 @@ def default_text(c: Column) -> Column:
     return F.coalesce(strip_py(c.cast("string")), F.lit(""))
 
 
-def folded(df: DataFrame, key: str, columns: Sequence[str],
-           formats: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
-    """One row per non-NULL key: its row count ``_n`` and the compared text of one
-    of its rows in ``_row``."""
+def compared_text(df: DataFrame, key: str, columns: Sequence[str],
+                  formats: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """The key and the compared text of ``columns``, for rows that have a key."""
     formats = formats or {}
-    cells = F.struct(*[formats.get(c, default_text)(F.col(c)).alias(c) for c in columns])
     return (df.filter(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.any_value(cells).alias("_row")))
+            .select(key, F.struct(*[formats.get(c, default_text)(F.col(c)).alias(c) for c in columns]).alias("row")))
+
+
+def single_digests(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Keys of ``compared_text`` found exactly once, with a digest of 128 bits."""
+    # Two whole numbers rather than text, so that the aggregation can hash instead of sort.
+    return (rows.select(key, F.xxhash64(F.lit(0), "row").alias("a"), F.xxhash64(F.lit(1), "row").alias("b"))
+            .groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max("a").alias("a"), F.max("b").alias("b"))
+            .filter("n = 1").select(key, F.struct("a", "b").alias(name)))
 
 
 def common_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
@@ -46,42 +54,50 @@ def shared_columns(new: DataFrame, old: DataFrame, key: str) -> list[str]:
     return [c for c in new.columns if c != key and c in old.columns]
 
 
-def aligned(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str],
-            new_formats=None, old_formats=None) -> DataFrame:
-    """Keys present exactly once on both sides, with both sides' compared text."""
-    n = folded(new, key, columns, new_formats).filter(F.col("_n") == 1).select(key, F.col("_row").alias("_new"))
-    o = folded(old, key, columns, old_formats).filter(F.col("_n") == 1).select(key, F.col("_row").alias("_old"))
-    return n.join(o, key, "inner")
+@dataclass(frozen=True)
+class Differences:
+    """Outcome of a comparison: keys found exactly once on both sides, how many of them
+    differ, and one row per differing cell with its column name and both texts."""
+
+    shared_keys: int
+    differing_keys: int
+    cells: DataFrame
 
 
-def diff_rows(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str] | None = None,
-              new_formats=None, old_formats=None) -> DataFrame:
-    """One row per compared key, with the array ``diffs`` of its differing cells: the
-    column name and both compared texts."""
+def differences(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str] | None = None,
+                new_formats=None, old_formats=None, broadcast_keys: int = 1_000_000) -> Differences:
+    """Compare two tables on ``key``. The digests are compared now, the cells when read.
+
+    Up to ``broadcast_keys`` differing keys are sent to every task, which picks their rows
+    where they are read; more are joined by a shuffle."""
+    shared_dir(new.sparkSession)
     cols = list(columns) if columns is not None else shared_columns(new, old, key)
-    a = aligned(new, old, key, cols, new_formats, old_formats)
+    n, o = compared_text(new, key, cols, new_formats), compared_text(old, key, cols, old_formats)
+    keys = (single_digests(n, key, "_new").join(single_digests(o, key, "_old"), key)
+            .select(key, (F.col("_new") != F.col("_old")).alias("differs")).checkpoint())
+    shared, differing = keys.agg(F.count(F.lit(1)), F.count_if("differs")).first()
+    wanted = keys.filter("differs").select(key)
+    wanted = F.broadcast(wanted) if differing <= broadcast_keys else wanted.hint("merge")
+    pairs = (n.join(wanted, key, "left_semi").withColumnRenamed("row", "_new")
+             .join(o.join(wanted, key, "left_semi").withColumnRenamed("row", "_old"), key))
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_new.{c}").alias("new_value"),
                                F.col(f"_old.{c}").alias("old_value")) for c in cols])
-    return a.select(key, F.filter(cells, lambda x: x["new_value"] != x["old_value"]).alias("diffs"))
+    return Differences(shared, differing, pairs.select(
+        key, F.inline(F.filter(cells, lambda x: x["new_value"] != x["old_value"]))))
 
 
 def diff_cells(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str] | None = None,
                new_formats=None, old_formats=None) -> DataFrame:
     """One row per differing (key, column): the column name and both compared texts."""
-    return diff_rows(new, old, key, columns, new_formats, old_formats).select(key, F.inline("diffs"))
-
-
-def diff_counts() -> list[Column]:
-    """Totals over the rows of ``diff_rows``: shared keys (exactly once on both sides),
-    differing keys and differing cells."""
-    cells = F.size("diffs")
-    return [F.count(F.lit(1)).alias("shared_keys"), F.count_if(cells > 0).alias("differing_keys"),
-            F.coalesce(F.sum(cells), F.lit(0)).alias("differing_cells")]
+    return differences(new, old, key, columns, new_formats, old_formats).cells
 
 
 def diff_summary(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """Shared keys, differing keys and differing cells of two tables, in one row."""
-    return diff_rows(new, old, key).agg(*diff_counts())
+    found = differences(new, old, key)
+    return found.cells.agg(F.lit(found.shared_keys).cast("long").alias("shared_keys"),
+                           F.lit(found.differing_keys).cast("long").alias("differing_keys"),
+                           F.count(F.lit(1)).alias("differing_cells"))
 
 
 def key_coverage(new: DataFrame, old: DataFrame, key: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewright.operators.reconcile import (DIFF_COLUMNS, diff_cells, diff_counts, diff_rows, diff_summary,
-                                             key_coverage)
+from pricewright.operators.reconcile import DIFF_COLUMNS, diff_cells, diff_summary, differences, key_coverage
 from pricewright.plans.notebook import brand_rules_rows
 from pricewright.plans.pricing import mart
 from pricewright.schemas import MART_COLUMNS
@@ -28,12 +27,11 @@ COUNT_SCHEMA = "shared_keys long, differing_keys long, differing_cells long"
 
 def write_report(spark: SparkSession, new: DataFrame, old: DataFrame, path: str) -> DataFrame:
     """Write the differing cells of two tables as CSV with a header and an empty NULL
-    marker, and their counts, taken in the same pass, as JSON in ``_counts`` beside the
-    files. Returns the report read back."""
-    seen = Observation()
-    diff = diff_rows(new, old, KEY).observe(seen, *diff_counts()).select(KEY, F.inline("diffs"))
-    write_csv(diff.select(*DIFF_COLUMNS), path, null_value="")
-    counts = [tuple(seen.get.get(name, 0) for name in ("shared_keys", "differing_keys", "differing_cells"))]
+    marker, and their counts as JSON in ``_counts`` beside the files. Returns the report
+    read back."""
+    found, seen = differences(new, old, KEY), Observation()
+    write_csv(found.cells.observe(seen, F.count(F.lit(1)).alias("cells")).select(*DIFF_COLUMNS), path, null_value="")
+    counts = [(found.shared_keys, found.differing_keys, seen.get.get("cells", 0))]
     spark.createDataFrame(counts, COUNT_SCHEMA).coalesce(1).write.json(f"{path}/_counts")
     return read_csv(spark, path, DIFF_SCHEMA, null_value="")
 
@@ -100,5 +98,3 @@ def reconcile_sources(spark: SparkSession, root: str) -> DataFrame:
     tz = spark.conf.get("spark.sql.session.timeZone")
     return diff_cells(read_table(spark, root, "contract_records"), read_table(spark, root, "loan_records"), KEY,
                       SOURCE_COLUMNS, old_formats={"transaction_date": _utc_text(tz)})
-
-
