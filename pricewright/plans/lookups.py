@@ -147,3 +147,26 @@ def color_lookup_misses(spark: SparkSession, root: str) -> DataFrame:
     misses = c.join(keys,
                     (F.col("brand_key") == F.col("_b")) & (F.col("color_key") == F.col("_c")), "left_anti")
     return misses.groupBy("brand_key", "color_key").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def code_evidence(contracts: DataFrame, codes: DataFrame) -> DataFrame:
+    """The year that contracts with a typed-in year suggest for each stamp shape and letter,
+    beside the year that the lookup gives.
+
+    Stamps that name a year themselves are no evidence. The most frequent year is the
+    likely one, on a tie the earliest."""
+    stamp, year = years.stamp_clean(F.col("year_stamp_holo_dc")), F.trim("product_year")
+    pair = ["shape_type", "letter"]
+    seen = (contracts.filter(year.rlike(r"^(19|20)[0-9]{2}\z") & years.stamp_explicit_year(stamp).isNull())
+            .groupBy(years.stamp_shape(stamp).alias("shape_type"), years.stamp_letter(stamp).alias("letter"), year.cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n")).dropna(subset=pair)
+            .groupBy(*pair).agg(F.sum("n").alias("contracts"), F.max(F.struct("n", (-F.col("year")).alias("year"))).alias("likely")))
+    listed = codes.groupBy(*pair).agg(F.min("year").alias("lookup_year"))
+    return seen.join(listed, pair, "full").select(
+        *pair, F.coalesce("contracts", F.lit(0)).alias("contracts"), (-F.col("likely.year")).alias("likely_year"),
+        F.coalesce("likely.n", F.lit(0)).alias("likely_contracts"), "lookup_year")
+
+
+def year_code_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """What the source contracts say about the year-code lookup."""
+    return code_evidence(read_table(spark, root, "contract_records"), read_table(spark, root, "year_codes"))
