@@ -4,8 +4,8 @@ Paragraphs (lines, and wrapped lines joined) are sparse sets of one-, two- and t
 logistic regression for each licence family is trained on notices made from
 templates and on paragraphs of the collection itself, which stand for "no
 licence". Held-out paragraphs calibrate how sure a family must be; below that a
-paragraph is unknown. What is predicted is confirmed by the share of a template's
-words that the paragraph has, and by the words that tell licences apart.
+paragraph is no notice. The family with the best odds is confirmed if the paragraph has most
+words of one of its templates and the words that tell its licence apart; else it is unknown.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +57,37 @@ TEMPLATES = {
             "purpose with or without fee is hereby granted"],
     "unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+#: Names and SPDX identifiers of the families, as they stand in headers and short statements.
+NAMES = {
+    "apache": ["Apache License", "Apache License, Version 2.0", "Apache-2.0"], "bsd": ["BSD License", "BSD-3-Clause", "BSD-2-Clause"],
+    "cc-by": ["Creative Commons Attribution 4.0", "CC-BY-4.0"], "cc-by-nc": ["Creative Commons Attribution-NonCommercial 4.0", "CC-BY-NC-4.0"],
+    "gpl": ["GNU General Public License", "GPL v2", "GPLv3", "GPL-3.0-or-later", "GPL-2.0-only"], "mit": ["MIT License", "MIT License (MIT)", "MIT"],
+    "mpl": ["Mozilla Public License", "MPL-2.0"], "agpl": ["GNU Affero General Public License", "AGPL v3", "AGPL-3.0-or-later", "AGPL-3.0-only"],
+    "lgpl": ["GNU Lesser General Public License", "LGPL v3", "LGPL-3.0-or-later", "LGPL-2.1-only"],
+    "cc-by-sa": ["Creative Commons Attribution-ShareAlike 4.0", "CC-BY-SA-4.0"], "cc-by-nd": ["Creative Commons Attribution-NoDerivatives 4.0", "CC-BY-ND-4.0"],
+    "cc-by-nc-sa": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "CC-BY-NC-SA-4.0"],
+    "cc-by-nc-nd": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "CC-BY-NC-ND-4.0"], "cc0": ["CC0 1.0 Universal", "CC0-1.0"],
+    "epl": ["Eclipse Public License", "EPL-2.0"], "isc": ["ISC License", "ISC"], "unlicense": ["The Unlicense", "Unlicense"],
+}
+#: Statements in which such names stand.
+FRAMES = ["{}", "SPDX-License-Identifier: {}", "The {}", "License: {}", "Released under the {}.", "Distributed under the {}", "Licensed under the terms of the {}"]
 #: Words that tell licences apart: a notice must have those of its template and no others.
 TELLING = [re.compile(p, re.I) for p in (
-    r"\bapache\b", r"\bbsd\b", r"(?-i:\bMIT\b)", r"\bisc\b", r"\bmozilla\b|\bmpl\b", r"\beclipse\b|\bepl\b", r"\bgnu\b|\b[al]?gpl\b",
-    r"\baffero\b|\bagpl\b", r"\blesser\b|\blibrary general\b|\blgpl\b", r"\bfree documentation\b", r"\bcc0\b",
+    r"\bapache\b", r"\bbsd\b", r"(?-i:\bMIT\b)", r"\bisc\b", r"\bmozilla\b|\bmpl\b", r"\beclipse\b|\bepl\b", r"\bgnu\b|\b[al]?gpl(?:v\d)?\b",
+    r"\baffero\b|\bagpl(?:v\d)?\b", r"\blesser\b|\blibrary general\b|\blgpl(?:v\d)?\b", r"\bunlicense\b", r"\bfree documentation\b", r"\bcc0\b",
     r"\bcreative commons\b|\bcc[ -]by\b", r"\bnon-?commercial\b|\bby-nc\b", r"\bshare-?alike\b|\bby-(?:nc-)?sa\b",
     r"\bno-?deriv\w*|\bby-(?:nc-)?nd\b")]
 FAMILIES = sorted(TEMPLATES)
 
 
+def _plain_words(texts: pa.Array) -> pa.Array:
+    """Texts without punctuation, so that a name reads the same in brackets or before a full stop."""
+    return pc.replace_substring_regex(texts, r"[^\pL\pM\pN]+", " ")
+
+
 def features(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of all paragraphs and the paragraph of each."""
-    data, bounds = tokens.text_buffer(paragraphs)
+    data, bounds = tokens.text_buffer(_plain_words(paragraphs))
     slots, rows = [], []
     for first, last in tokens.row_chunks(bounds):
         words = tokens.word_hashes(data, bounds, first, last)
@@ -85,12 +105,16 @@ def scores(slots: np.ndarray, rows: np.ndarray, n: int, weights: np.ndarray) ->
 
 
 def _notices(rng: np.random.Generator, each: int) -> tuple[list[str], list[int]]:
-    """Template notices, varied by dropping words."""
+    """Notices of every family: half from templates, varied by dropping words, half names in frames."""
     texts, labels = [], []
     for label, family in enumerate(FAMILIES):
         for i in range(each):
-            kept = [w for w in TEMPLATES[family][i % len(TEMPLATES[family])].split() if rng.random() > 0.05 * (i % 3)]
-            texts.append(" ".join(kept))
+            if i % 2:
+                text = FRAMES[i // 2 % len(FRAMES)].format(NAMES[family][rng.integers(len(NAMES[family]))])
+            else:
+                words = TEMPLATES[family][i // 2 % len(TEMPLATES[family])].split()
+                text = " ".join(w for w in words if rng.random() > 0.05 * (i // 2 % 3))
+            texts.append(text)
             labels.append(label)
     return texts, labels
 
@@ -131,7 +155,7 @@ def train(plain: list[str], each: int = 200, passes: int = 12, seed: int = 3) ->
 
 
 def _word_sets(texts: list[str]) -> list[set[int]]:
-    data, bounds = tokens.text_buffer(pa.array(texts, pa.string()))
+    data, bounds = tokens.text_buffer(_plain_words(pa.array(texts, pa.string())))
     return [set(tokens.word_hashes(data, bounds, i, i + 1)[0].tolist()) for i in range(len(texts))]
 
 
@@ -153,7 +177,8 @@ def _paragraphs(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _scan(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, float], overlap: float) -> Iterator[pa.RecordBatch]:
     weights, least = model
-    templates = [(f, words, _telling(t)) for f in FAMILIES for t, words in zip(TEMPLATES[f], _word_sets(TEMPLATES[f]))]
+    templates = {f: [(words, _telling(t)) for t, words in zip(texts, _word_sets(texts))]
+                 for f in FAMILIES for texts in [TEMPLATES[f] + NAMES[f]]}
     for batch in tokens.small(batches, 1):
         ids, out = batch.column(0).to_pylist(), []
         lines = [(i, *p) for i, t in enumerate(batch.column(1).to_pylist()) for p in _paragraphs(t or "")]
@@ -161,9 +186,12 @@ def _scan(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, float], ov
         for at in np.flatnonzero(odds.max(1) > least).tolist():
             row, number, end, line = lines[at]
             words, telling = _word_sets([line])[0], _telling(line)
-            shares = [(len(t & words) / len(t), told == telling, f) for f, t, told in templates]
-            share, _, family = max((x for x in shares if x[1] and x[0] >= overlap), default=(max(shares)[0], False, "unknown"))
-            if share >= overlap / 3:
+            family = FAMILIES[int(odds[at, :-1].argmax())]
+            shares = [(len(t & words) / len(t), told == telling) for t, told in templates[family]]
+            share = max((x for x, same in shares if same and x >= overlap), default=None)
+            if share is None:
+                family, share = "unknown", max(len(t & words) / len(t) for f in FAMILIES for t, _ in templates[f][:len(TEMPLATES[f])])
+            if share >= overlap / 2:
                 out.append((ids[row], number, family, float(odds[at].max()), share, line, row, end))
         out = _best(out)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 6, (
@@ -190,9 +218,9 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Up to ``sample_lines`` paragraphs of ``sample_docs`` documents serve as examples of
     other text (those with the smallest hashes). Returns one row per notice: ``id_col``, line
     (from 0), family, log_odds, template_share and text. The family is "unknown"
-    where no template shares ``overlap`` of its words; with less than a third of
-    that it is no notice. Null and empty texts have no
-    notices; other columns are ignored; an empty table gives an empty result."""
+    where the text has less than ``overlap`` of the words of every template of the family that the
+    classifier names; with less than half of that for all families it is no notice. Repeated rows
+    have their notices each. Null and empty texts have no notices; other columns are ignored; an empty table gives an empty result."""
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sample = docs.where("text is not null").orderBy(F.xxhash64("id", "text")).limit(sample_docs)
     lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) != ''")
