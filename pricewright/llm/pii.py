@@ -264,10 +264,14 @@ def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _count_of(spans: str, kind: str) -> Column:
+    # The condition takes one argument: a second one would be the place in the array.
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: confirmed spans by kind, their digest, and all spans to redact."""
     found_data = personal_data(read_table(spark, sf_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-              for k in range(len(PATTERNS))]
+    counts = [_count_of("base", kind).alias(f"n_{kind}") for kind in PATTERNS]
     return found_data.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
                              _listed("spans").alias("spans"))

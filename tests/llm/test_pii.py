@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 import time
@@ -35,6 +36,18 @@ def test_strict_spans_equal_the_plain_patterns(spark):
     assert sum(len(r.base) for r in got) > 50 and len(got) == len(docs)
 
 
+def test_documents_are_counted_by_kind(spark, tmp_path):
+    """Addresses and numbers here are made up."""
+    texts = {1: "a@b.c and d@e.f, 10.0.0.1", 2: "+1 (555) 010-9999, x@y.z, 1.2.3.4, 5.6.7.8, 4111 1111 1111 1111", 3: None, 4: "1.2.3.4"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in pii.document_personal_data(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in got.items()} == {
+        1: (2, 1, 0, 0), 2: (1, 2, 1, 1), 3: (0, 0, 0, 0), 4: (0, 1, 0, 0)}
+    for i, text in texts.items():
+        listed = ",".join(f"{pii.KINDS[k]}:{start}:{end}" for start, k, end in expected(text))
+        assert got[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_redaction_replaces_spans_only(spark):
     df = spark.createDataFrame([(1, "Ü x@y.de, 10.0.0.1!"), (2, None), (3, "plain words")], "doc_id long, text string")
     texts = {r.doc_id: r.text for r in pii.redact(pii.personal_data(df)).collect()}
