@@ -7,12 +7,14 @@ import math
 import re
 import tempfile
 from collections import Counter
+from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from pricewright.plans import feed
-from pricewright.schemas import FEED_KEY_MAP, FEED_TARGET_COLUMNS
+from pricewright.schemas import FEED_KEY_MAP, FEED_TARGET_COLUMNS, FEED_TARGET_SCHEMA
 from pricewright.sources.feed import bad_responses, feed_elements
 from pricewright.sources.publish import current_parts
 
@@ -243,6 +245,20 @@ def test_contract_that_leaves_a_day_empty_is_kept_once(spark):
     assert all(now[day] == kept[day] for day in ("2025-03-02", None))  # untouched days keep their files
 
 
+def test_resumed_batches_are_merged_once_a_run(spark):
+    lake, empty = tempfile.mkdtemp(), spark.createDataFrame([], FEED_TARGET_SCHEMA)
+    responses = reduce(DataFrame.union, (response(spark, i, [("A", f"2025-03-0{i}"), (f"K{i}", "2025-03-01")]) for i in range(1, 7)))
+
+    def run(max_batches=None):
+        rows = feed.ingest_resumable(spark, responses, empty, lake, "t", 1, max_batches).collect()
+        return sorted((r.contract_no, r.transfer_date.day) for r in rows)
+
+    assert run(2) == [("A", 2), ("K1", 1), ("K2", 1)]
+    assert run() == run() == [("A", 6), *((f"K{i}", 1) for i in range(1, 7))]
+    versions = spark.read.parquet(f"{lake}/_commits").filter("layer = 'feed_resume/t' AND table = 'contracts'")
+    assert versions.select("version").distinct().count() == 3  # the first layout and one for each run with new responses
+
+
 def test_only_whole_json_texts_are_read(spark):
     usable = '{"query_result": {"data": {"rows": [1, {"a": "x"}]}}}'
     # Deliberately damaged bodies, made up for this test.
