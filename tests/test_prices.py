@@ -44,6 +44,12 @@ def test_earlier_prices_match_a_search_of_all_rows(spark):
     assert got == {i: (*before(r, False), *before(r, True)) for i, r in enumerate(rows)}
 
 
+def test_earlier_prices_take_no_more_work_for_more_days(spark):
+    rows = [("A", "x", dt.date(2025, 1, d), d * d) for d in range(1, 6)]
+    got = {r.form_id: (r.brand_rows, r.model_median) for r in earlier_prices(gold(spark, rows), 100_000_000).collect()}
+    assert got == {0: (0, None), 1: (1, 1), 2: (2, 2.5), 3: (3, 4), 4: (4, 6.5)}
+
+
 def test_year_code_evidence(spark):
     stamps = [("a", " 2001 "), ("[A]", "2002"), ("A", "2001"), ("A", "2002"), ("A", "201"), ("A", "20011"), ("A", "2001\n"), ("A 1999", "2001"), ("12", "2001"),
               (None, "2001"), ("b circle", "1980"), ("Q", None)]
