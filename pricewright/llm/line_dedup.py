@@ -3,8 +3,8 @@
 A first pass over the texts builds two Bloom filters of line keys: one for keys
 seen once and one for keys seen in a second document. A second pass tests every
 line against the second filter, so only suspected repeats are shuffled. Those
-are confirmed by their full key, and every line but those of the smallest
-document id goes.
+are confirmed by a 128-bit digest of their full key, so a long line costs no more
+than a short one, and every line but those of the smallest document id goes.
 
 The filters have a fixed size (``filter_bits``; about ten bits for each distinct
 line keep false alarms rare). A fuller filter only lets more lines through to
@@ -14,6 +14,7 @@ the exact step; it never changes the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -92,13 +93,13 @@ def repeat_filter(docs: DataFrame, text_col: str, bits: int) -> np.ndarray:
     parts = docs.select(text_col).mapInArrow(lambda it: _fill(it, bits), "segment int, once binary, twice binary")
     merged = parts.repartition("segment").mapInArrow(_merge, "segment int, twice binary")
     packed = np.zeros(bits // 8, np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():  # as large as the filter; merged by all tasks at once
         packed[row.segment * SEGMENT // 8:(row.segment + 1) * SEGMENT // 8] = np.frombuffer(row.twice, np.uint8)
     return packed
 
 
 def _suspects(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Lines whose key the filter knows: id, text_hash, key and its line numbers."""
+    """Lines whose key the filter knows: id, text_hash, digest of the key and its line numbers."""
     bits = len(packed) * 8
     for batch in tokens.small(batches, 2):
         ids, hashes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -117,7 +118,7 @@ def _suspects(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator
             hit = np.flatnonzero(((packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(1)).tolist()
             yield pa.RecordBatch.from_arrays([
                 pa.array([ids[owner[i]] for i in hit], pa.int64()), pa.array([hashes[owner[i]] for i in hit], pa.int64()),
-                pa.array([keys[i] for i in hit], pa.binary()), pa.array([lines[i] for i in hit], pa.list_(pa.int32()))],
+                pa.array([blake2b(keys[i], digest_size=16).digest() for i in hit], pa.binary()), pa.array([lines[i] for i in hit], pa.list_(pa.int32()))],
                 ["id", "text_hash", "key", "lines"])
 
 

@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewright.llm import line_dedup
@@ -37,3 +39,12 @@ def test_rows_without_number_or_with_the_same_number(spark):
     got = sorted((str(r.doc_id), r.text) for r in line_dedup.drop_repeated_lines(df).collect())
     assert got == [("5", line), ("5", line), ("7", "x"), ("None", "")]
     assert line_dedup.drop_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_long_lines_are_compared_by_short_digests():
+    texts = ["x" * 50_000 + "\nshort", "  " + "X" * 50_000]
+    rows = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([3, 4]), pa.array(texts)], ["id", "text_hash", "text"])
+    known = np.full(line_dedup.SEGMENT // 8, 255, np.uint8)
+    found = [row for batch in line_dedup._suspects(iter([rows]), known) for row in batch.to_pylist()]
+    assert [(r["id"], r["lines"]) for r in found] == [(1, [0]), (2, [0])]
+    assert found[0]["key"] == found[1]["key"] and len(found[0]["key"]) == 16
