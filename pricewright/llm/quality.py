@@ -38,6 +38,7 @@ from pricewright.llm.common import likely_members, passing_tables, read_table, s
 
 PRIOR = 20  # words of average text that every document is taken to have besides its own
 COMMON = 1 << 20  # entries of the model that all tasks hold; the others are joined
+FLUSH = 1 << 20  # word pairs that a task puts together
 BITS = 27  # of a bitmap of entries: 16 MB
 EDGE = np.uint64(0x5851F42D4C957F2D)  # the word before the first and after the last one
 
@@ -119,14 +120,33 @@ def _pair_key(first, second):
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every word the distinct words after it, each with its number of times."""
+    def lists(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        codes, one, two = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((two, one))
+        codes, one, two = codes[order], one[order], two[order]
+        at = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])[:len(one)])
+        times = np.diff(np.append(at, len(one))).astype(np.int32)
+        codes, one, two = codes[at], one[at], two[at]
+        heads = np.flatnonzero(np.concatenate([[True], one[1:] != one[:-1]])[:len(one)])
+        bounds = pa.array(np.append(heads, len(one)).astype(np.int32))
+        return pa.RecordBatch.from_arrays([
+            pa.array(codes[heads]), pa.array(one[heads].view(np.int64)), pa.ListArray.from_arrays(bounds, pa.array(two.view(np.int64))),
+            pa.ListArray.from_arrays(bounds, pa.array(times))], ["code", "first", "second", "n"])
+
+    held, size = [], 0
     for batch in tokens.small(batches, 1):
         codes = batch.column(0).to_numpy(zero_copy_only=False)
         data, bounds = tokens.text_buffer(batch.column(1))
         for first, last in tokens.row_chunks(bounds):
             one, two, row = pairs(data, bounds, first, last, codes[first:last])
-            _, at, n = np.unique(_pair_key(one, two), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                codes[first:last][row[at]], one[at].view(np.int64), two[at].view(np.int64), n)], ["code", "first", "second", "n"])
+            held.append((codes[first:last][row], one, two))
+            size += len(one)
+            if size >= FLUSH:
+                yield lists(held)
+                held, size = [], 0
+    if held:
+        yield lists(held)
 
 
 def _tally(n: str, name: str) -> list[Column]:
@@ -149,7 +169,9 @@ def _cut(n: str, name: str) -> Column:
 
 def train(trusted: DataFrame) -> Model:
     """The model of the texts in ``trusted`` (code of the language, text)."""
-    counted = settle(trusted.select("code", "text").mapInArrow(_count, "code long, first long, second long, n long")
+    # Lists travel by their first word, which is then sent once and not with every pair.
+    lists = trusted.select("code", "text").mapInArrow(_count, "code long, first long, second array<long>, n array<int>")
+    counted = settle(lists.repartition("first").selectExpr("code", "first", "inline(arrays_zip(second, n))")
                      .groupBy("code", "first", "second").agg(F.sum("n").alias("n")), "quality-pairs")
     before = counted.groupBy("code", F.col("second").alias("word")).agg(F.count("*").alias("kinds"), F.sum("n").alias("total"))
     before = settle(before, "quality-words")
@@ -233,18 +255,26 @@ def _score(batches: Iterator[pa.RecordBatch], common: Common) -> Iterator[pa.Rec
                 ["id", "lang", "code", "trusted", "length", "gain", "keys", "times"])
 
 
-def _surprise(docs: DataFrame, model: Model) -> DataFrame:
-    """Words of every text and minus its log probability; null without a model of its language."""
+def _scores(docs: DataFrame, model: Model) -> tuple[DataFrame, Column]:
+    """What ``_score`` finds, by row, and the condition for entries that are still to be joined."""
     common, other = _common(model)
     held = docs.sparkSession.sparkContext.broadcast(common)
     scores = settle(docs.select("id", "lang", "code", "trusted", "text").mapInArrow(
         lambda it: _score(it, held.value), "id long, lang string, code long, trusted boolean, length long, gain double, "
                                            "keys array<long>, times array<int>")
         .withColumn("row", F.monotonically_increasing_id()), "quality-scores")
+    held.destroy()  # every executor has it in memory and on disk
+    return scores, other
+
+
+def _surprise(docs: DataFrame, model: Model) -> DataFrame:
+    """Words of every text and minus its log probability; null without a model of its language."""
+    scores, other = _scores(docs, model)
     own = F.when(F.col("trusted"), F.col("times")).otherwise(0)
     rest = F.greatest(F.col("n") - own, F.lit(0)) / F.col("n")
     asked = scores.select(F.explode("keys").alias("key"))
-    others = model.gains(lambda rows: likely_members(rows.where(other), asked, "key").where("likely").drop("likely"))
+    others = settle(model.gains(lambda rows: likely_members(rows.where(other), asked, "key").where("likely").drop("likely")),
+                    "quality-others")
     more = (scores.select("row", "trusted", F.explode(F.arrays_zip("keys", "times")).alias("e"))
             .select("row", "trusted", F.col("e.keys").alias("key"), F.col("e.times").alias("times")).join(others, "key")
             .groupBy("row").agg(F.sum(F.log1p(F.expm1("gain") * rest) * F.col("times")).alias("more")))
@@ -254,6 +284,19 @@ def _surprise(docs: DataFrame, model: Model) -> DataFrame:
         (-F.col("length") * F.col("unknown") - F.col("gain") - F.coalesce("more", F.lit(0.0))).alias("surprise")), "quality-surprise")
 
 
+def _with_trust(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """``docs`` with the column ``trusted``. One bitmap knows the trusted ids and another
+    one the ids that the first takes for trusted by mistake, so that ids are shuffled
+    but no texts, besides those of the few documents that are in both."""
+    known = likely_members(docs, trusted_ids, "id").withColumnRenamed("likely", "known")
+    mistaken = settle(known.where("known").select("id").join(trusted_ids, "id", "left_anti").distinct(), "quality-mistaken")
+    marked = likely_members(known, mistaken, "id")
+    found = trusted_ids.select("id", F.lit(True).alias("found"))
+    return (marked.where("not (known and likely)").select(*docs.columns, F.col("known").alias("trusted"))
+            .unionByName(marked.where("known and likely").join(found, "id", "left")
+                         .select(*docs.columns, F.coalesce("found", F.lit(False)).alias("trusted"))))
+
+
 def text_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  lang_col: str = "lang", quantile: float = 0.998, margin: float = 1.1) -> DataFrame:
     """Perplexity of every document and whether it is kept.
@@ -267,11 +310,8 @@ def text_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
     ignored; an empty table gives an empty result."""
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"),
                        F.xxhash64(F.col(f"`{lang_col}`")).alias("code"), F.col(f"`{text_col}`").alias("text"))
-    trusted_ids = trusted_ids.where(F.col("id").isNotNull()).select("id", F.lit(True).alias("trusted")).distinct()
-    marked = likely_members(docs, trusted_ids, "id")
-    likely = marked.where("likely").drop("likely").join(trusted_ids, "id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    model = train(likely.where("trusted"))
-    rated = _surprise(marked.where("not likely").drop("likely").withColumn("trusted", F.lit(False)).unionByName(likely), model)
+    docs = _with_trust(docs, trusted_ids.where(F.col("id").isNotNull()).select("id").distinct())
+    rated = _surprise(docs, train(docs.where("trusted")))
     usual = rated.where("trusted and length > 0").groupBy("code").agg((F.sum("surprise") / F.sum("length")).alias("usual"))
     perplexity = F.exp((F.col("surprise") + PRIOR * F.col("usual")) / (F.col("length") + PRIOR))
     rated = rated.join(usual, "code", "left").select(

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,24 @@ def test_without_trusted_documents_or_rows(spark):
     none = spark.createDataFrame([], "id long")
     assert [r.kept for r in quality.text_quality(df, none).collect()] == [True]
     assert quality.text_quality(df.limit(0), none).collect() == []
+
+
+def test_texts_stay_where_they_are_when_trust_is_looked_up(spark, monkeypatch):
+    docs = spark.createDataFrame([(i if i % 7 else None, f"text {i}") for i in range(300)], "id long, text string")
+    trusted = spark.range(0, 1000, 3)
+
+    def check():
+        got = quality._with_trust(docs, trusted).collect()
+        assert sorted(r.text for r in got) == sorted(f"text {i}" for i in range(300))
+        assert {r.text for r in got if r.trusted} == {f"text {i}" for i in range(300) if i % 7 and i % 3 == 0}
+
+    check()
+    # A bitmap that takes everything for a member: the exact step decides.
+    monkeypatch.setattr(quality, "likely_members", lambda rows, keys, key: rows.withColumn("likely", F.lit(True)))
+    check()
+
+
+def test_pairs_travel_in_one_list_for_each_first_word():
+    rows = pa.RecordBatch.from_arrays([pa.array([7] * 50), pa.array(["a b a c a b"] * 50)], ["code", "text"])
+    found = [row for batch in quality._count(iter([rows])) for row in batch.to_pylist()]
+    assert sorted(sorted(r["n"]) for r in found) == [[50], [50], [50, 50], [50, 100]]
