@@ -1,7 +1,9 @@
 import hashlib
 import string
 from collections import defaultdict
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from pricewright.llm import exact_dedup
@@ -43,3 +45,13 @@ def test_one_row_stays_of_rows_that_repeat_in_full(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string")
     assert sorted((r.doc_id is None, r.doc_id) for r in exact_dedup.keep_one_copy(df).collect()) == [(False, 1), (False, 2)]
     assert exact_dedup.keep_one_copy(df.limit(0)).collect() == []
+
+
+def test_no_state_store_stays_open(spark):
+    """An open store has a folder of its own among the session's local files."""
+    def opened():
+        return set(Path(SparkFiles.getRootDirectory()).parent.parent.glob("*/StateStoreId*"))
+
+    before = opened()
+    assert exact_dedup.exact_copies(spark.createDataFrame(made_up_docs(20), SCHEMA)).count() == 29
+    assert opened() <= before
